@@ -100,13 +100,13 @@ def report_as_record(report: DataFrame) -> DataFrame:
                          F.col("total_train_travel_records"))
 
 
-def record_as_report(stored: DataFrame) -> DataFrame:
-    """Flatten stored report rows back to the flat report columns."""
+def record_as_report(stored: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Flatten stored report rows back to the flat report columns (plus ``keep``)."""
     cols = [F.col("total_train_travel_records")]
     cols += [F.col("missing_values")[c].alias(f"missing_{c}") for c in TRAINS.required]
     cols += [F.col("duplicate_records"), F.col("anomalies")[DATE_ANOMALY].alias(DATE_ANOMALY),
              F.col("anomalies")[TIME_ANOMALY].alias(TIME_ANOMALY), F.col("data_quality_generation_time")]
-    return stored.select(*cols)
+    return stored.select(*cols, *(keep or []))
 
 
 def hourly_quality_report(events: DataFrame, spec: FeedSpec = TRAINS) -> DataFrame:
