@@ -28,15 +28,17 @@ def recency_order(df: DataFrame, time_col: str = "kafkaMessageTimestamp") -> lis
     return [F.col(n).desc_nulls_last() for n in names]
 
 
-def latest_per_key(events: DataFrame, key: str = KEY, order: list[Column] | None = None) -> DataFrame:
+def latest_per_key(events: DataFrame, key: str | list[str] = KEY, order: list[Column] | None = None) -> DataFrame:
     """Keep the newest row of every key.
 
     ``row_number() == 1`` over a key window lets Catalyst insert a
     ``WindowGroupLimit`` on both sides of the shuffle, so each map task ships at
     most one row per key: a hot key (all unparsable messages share one) is
-    reduced before it moves.
+    reduced before it moves. ``key`` may be several columns; nulls in a key
+    column form their own group.
     """
-    w = Window.partitionBy(key).orderBy(*(order or recency_order(events)))
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(*(order or recency_order(events)))
     return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
