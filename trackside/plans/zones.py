@@ -4,8 +4,8 @@
 * quality: one report row per run, counters stored as maps;
 * standard: the typed current state, one row per ``trainTravelId``, created or merged.
 
-A run reads its input once: the topic scan is pinned to the files present at
-the start and the decoded messages are persisted for the run's three writes.
+A run reads its input once: the topic scan is pinned to the files present when
+it was read, and the decoded messages are persisted for the run's three writes.
 Writes go landing first, then quality, then standard, and any failed write
 raises (nothing is logged and swallowed).
 """
@@ -25,7 +25,7 @@ from trackside.operators.quality import quality_report, record_as_report, report
 from trackside.operators.standardize import KEY, standardize_events
 from trackside.operators.upsert import upsert, upsert_newer_wins
 from trackside.plans.store import Table
-from trackside.sources.topic import decode_envelope, pin
+from trackside.sources.topic import decode_envelope
 
 
 class Zones:
@@ -82,7 +82,7 @@ def three_zone_run(zones: Zones, topic: DataFrame, run_time: _dt.datetime, spec:
     Returns the standard table as read back after the run.
     """
     run_id = run_id or new_run_id(run_time)
-    messages = decode_envelope(pin(topic), keep_position=True).persist(StorageLevel.MEMORY_AND_DISK)
+    messages = decode_envelope(topic, keep_position=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_landing(zones, messages, run_id)
         events = stop_events(messages, spec, positions=True)

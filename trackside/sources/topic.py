@@ -11,20 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trackside.feeds import ENVELOPE
 
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None, ranges: dict | None = None,
-               fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Bounded scan of one topic.
+               fmt: str = "parquet", options: dict | None = None, spread: bool = True) -> DataFrame:
+    """Bounded scan of one topic, pinned to the data present when it is called.
 
     ``ranges`` maps a partition number to ``(start, end)`` offsets, start
     inclusive and end exclusive, either of them ``None`` for open. Partitions
     without a range are read whole. Offsets and partitions are plain column
     predicates, so on Parquet they reach the scan as pushed filters and row
     groups outside the range are skipped.
+
+    Offline, the folder's files are listed once here, so later appends to the
+    topic do not leak into actions that run afterwards: every table a run
+    writes reflects the same input. (On Kafka, pass ``endingOffsets`` in
+    ``options`` to pin the end.) With ``spread``, a scan with fewer partitions
+    than the cluster's default parallelism is spread over it before the
+    CPU-heavy JSON parsing; a large scan is left as it is.
     """
     if fmt == "kafka":
         reader = spark.read.format("kafka").options(**(options or {}))
@@ -32,10 +38,20 @@ def read_topic(spark: SparkSession, path: str, topic: str | None = None, ranges:
         df = reader.load()
     else:
         df = spark.read.format(fmt).options(**(options or {})).load(path)
+        files = df.inputFiles()
+        if files:
+            df = spark.read.format(fmt).options(**(options or {})).load(files)
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
     if topic is not None:
         df = df.where(F.col("topic") == F.lit(topic))
-    return df.where(offset_range_filter(ranges))
+    df = df.where(offset_range_filter(ranges))
+    return spread_narrow(df) if spread else df
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the default parallelism when it has fewer partitions than that."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def offset_range_filter(ranges: dict | None) -> Column:
@@ -54,20 +70,6 @@ def offset_range_filter(ranges: dict | None) -> Column:
     return inside | ~listed
 
 
-def pin(df: DataFrame) -> DataFrame:
-    """Fix a file-backed topic scan to the files that exist now.
-
-    Later appends to the topic folder do not leak into an action that runs
-    afterwards, so every table written by one run reflects the same input.
-    """
-    files = df.inputFiles()
-    if not files:
-        return df
-    spark = df.sparkSession
-    pinned = spark.read.parquet(*files)
-    return pinned.select(*df.columns) if set(df.columns) <= set(pinned.columns) else df
-
-
 def decode_text(col) -> Column:
     """UTF-8 text of a binary value; invalid byte sequences become U+FFFD, null stays null."""
     c = F.col(col) if isinstance(col, str) else col
@@ -124,9 +126,3 @@ def _next_offset(spark: SparkSession, path: str) -> int:
         raise
     return 0 if top is None else int(top) + 1
 
-
-def empty_topic(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ENVELOPE)
-
-
-BINARY = T.BinaryType()
