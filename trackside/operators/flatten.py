@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.feeds import FeedSpec, TRAINS
+from trackside.functions.json import field, with_document
 
 # Helper columns carried for deterministic tie-breaks, dropped from public output.
 PARTITION = "_partition"
@@ -22,9 +23,9 @@ HELPERS = (PARTITION, OFFSET, POSITION)
 
 
 def parse_documents(messages: DataFrame, spec: FeedSpec = TRAINS, text_col: str | None = None) -> DataFrame:
-    """Add a ``_doc`` struct column holding the parsed document."""
+    """Add the parsed document ``_doc`` and its validity flag ``_doc_ok``."""
     text = text_col or spec.text_column
-    return messages.withColumn("_doc", F.from_json(F.col(text), spec.document))
+    return with_document(messages, F.col(text), spec.document, "_doc")
 
 
 def stop_events(messages: DataFrame, spec: FeedSpec = TRAINS, positions: bool = False,
@@ -40,12 +41,12 @@ def stop_events(messages: DataFrame, spec: FeedSpec = TRAINS, positions: bool =
     use = spec.narrowed(columns) if columns is not None else spec
     parsed = parse_documents(messages, use)
     back = {v: k for k, v in use.renames.items()}
-    parents = [F.col("_doc." + back.get(name, name)).alias(name) for name in use.parent_fields]
+    parents = [field("_doc", back.get(name, name)).alias(name) for name in use.parent_fields]
     carry = [F.col(use.time_column)]
     if positions:
         carry += [F.col("partition").alias(PARTITION), F.col("offset").alias(OFFSET)]
     exploded = parsed.select(*parents, *carry,
-                             F.posexplode_outer("_doc." + use.array_field).alias(POSITION, "_elem"))
+                             F.posexplode_outer(field("_doc", use.array_field)).alias(POSITION, "_elem"))
     elems = [F.col("_elem." + name).alias(name) for name in use.element_fields]
     keep = list(use.parent_fields) + [use.time_column]
     helpers = [PARTITION, OFFSET, POSITION] if positions else []

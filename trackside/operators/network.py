@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackside.feeds import FeedSpec, TRAINS
+from trackside.functions.json import field, with_document
 
 
 def _codes(messages: DataFrame, spec: FeedSpec = TRAINS) -> DataFrame:
     schema = T.StructType([T.StructField(spec.array_field, T.ArrayType(
         T.StructType([T.StructField("stationShortCode", T.StringType())])))])
-    doc = F.from_json(F.col(spec.text_column), schema)
-    return messages.select(F.transform(doc[spec.array_field], lambda r: r["stationShortCode"]).alias("codes"))
+    parsed = with_document(messages, F.col(spec.text_column), schema, "_doc")
+    return parsed.select(F.transform(field("_doc", spec.array_field), lambda r: r["stationShortCode"]).alias("codes"))
 
 
 def station_graph(messages: DataFrame, spec: FeedSpec = TRAINS) -> tuple[DataFrame, DataFrame]:

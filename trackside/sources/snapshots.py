@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trackside.feeds import TRAINS, FeedSpec
 from trackside.functions.formats import utc_date
+from trackside.functions.json import document, with_document
 from trackside.operators.messages import is_json_object
 from trackside.sources.topic import decode_text
 
@@ -81,6 +82,6 @@ def encode_documents(messages: DataFrame, spec: FeedSpec = TRAINS) -> DataFrame:
     """
     text = decode_text("value")
     objs = messages.select("partition", "offset", text.alias("_t")).where(is_json_object(F.col("_t")))
-    doc = F.from_json(F.col("_t"), spec.document)
-    return objs.select("partition", "offset",
-                       F.to_json(doc, {"ignoreNullFields": "false"}).cast("binary").alias("value"))
+    parsed = with_document(objs, F.col("_t"), spec.document, "_doc")
+    return parsed.select("partition", "offset", F.to_json(document("_doc", spec.document),
+                                                          {"ignoreNullFields": "false"}).cast("binary").alias("value"))
