@@ -104,3 +104,272 @@ STANDARD_CTE = STOP_EVENTS_CTE + f""", keyed AS (
 ), passed AS (
   SELECT * FROM std WHERE actualTime IS NOT NULL AND differenceInMinutes IS NOT NULL
 )"""
+
+# Run order inside a (trainNumber, departureDate) run: scheduled time (unknown last),
+# arrivals before departures, then trainTravelId.
+_TYPE_RANK = "CASE WHEN type = 'ARRIVAL' THEN 0 WHEN type = 'DEPARTURE' THEN 1 ELSE 2 END"
+_RUN_ORDER = f"scheduledTime ASC NULLS LAST, {_TYPE_RANK}, trainTravelId"
+_RUN_KEY = f"{{'t': coalesce(epoch_us(scheduledTime), 9223372036854775807), 'k': {_TYPE_RANK}, 'id': trainTravelId}}"
+_RUNS = "trainNumber IS NOT NULL AND departureDate IS NOT NULL"
+
+
+def _sql(text: str) -> str:
+    return " ".join(text.split())
+
+
+ROW_COUNT_SQL = _sql(STOP_EVENTS_CTE + "\nSELECT CAST(count(*) AS BIGINT) AS total_train_travel_records FROM events")
+
+MISSING_COUNTS_SQL = _sql(STOP_EVENTS_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS missing FROM events"
+    for c in TRAINS.required))
+
+DUPLICATE_KEYS_SQL = _sql(STOP_EVENTS_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS duplicate_records FROM (
+  SELECT 1 FROM events GROUP BY trainNumber, stationShortCode, scheduledTime, type HAVING count(*) > 1)""")
+
+SCHEDULED_TIME_ERRORS_SQL = _sql(STOP_EVENTS_CTE + f"""
+SELECT CAST(count(*) FILTER (WHERE {time_error('scheduledTime')}) AS BIGINT) AS errors FROM events""")
+
+DEPARTURE_DATE_ERRORS_SQL = _sql(STOP_EVENTS_CTE + f"""
+SELECT CAST(count(*) FILTER (WHERE {date_error('departureDate')}) AS BIGINT) AS errors FROM events""")
+
+_COUNTERS = f"""count(*) AS n,
+  count(*) FILTER (WHERE trainNumber IS NULL) AS m1, count(*) FILTER (WHERE departureDate IS NULL) AS m2,
+  count(*) FILTER (WHERE scheduledTime IS NULL) AS m3, count(*) FILTER (WHERE stationShortCode IS NULL) AS m4,
+  count(*) FILTER (WHERE type IS NULL) AS m5,
+  count(*) FILTER (WHERE {date_error('departureDate')}) AS de, count(*) FILTER (WHERE {time_error('scheduledTime')}) AS te"""
+_TOTALS = """CAST(coalesce(sum(n), 0) AS BIGINT) AS total_train_travel_records,
+  CAST(coalesce(sum(m1), 0) AS BIGINT) AS missing_trainNumber, CAST(coalesce(sum(m2), 0) AS BIGINT) AS missing_departureDate,
+  CAST(coalesce(sum(m3), 0) AS BIGINT) AS missing_scheduledTime, CAST(coalesce(sum(m4), 0) AS BIGINT) AS missing_stationShortCode,
+  CAST(coalesce(sum(m5), 0) AS BIGINT) AS missing_type, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_records,
+  CAST(coalesce(sum(de), 0) AS BIGINT) AS departureTime_format_errors,
+  CAST(coalesce(sum(te), 0) AS BIGINT) AS arrivalTime_format_errors"""
+
+QUALITY_REPORT_SQL = _sql(STOP_EVENTS_CTE + f"""
+SELECT {_TOTALS}, TIMESTAMP '2026-03-17 00:00:00' AS data_quality_generation_time
+FROM (SELECT {_COUNTERS} FROM events GROUP BY trainNumber, stationShortCode, scheduledTime, type)""")
+
+HOURLY_QUALITY_SQL = _sql(STOP_EVENTS_CTE + f"""
+SELECT window_start, {_TOTALS}
+FROM (SELECT date_trunc('hour', kafkaMessageTimestamp) AS window_start, {_COUNTERS}
+      FROM events GROUP BY 1, trainNumber, stationShortCode, scheduledTime, type)
+GROUP BY window_start""")
+
+DEPARTURE_DATES_SQL = _sql(STOP_EVENTS_CTE + f"""
+SELECT departureDate, {strict_date('departureDate')} AS parsed, CAST(count(*) AS BIGINT) AS stop_events
+FROM events GROUP BY departureDate""")
+
+STOP_TIMES_SQL = _sql(STOP_EVENTS_CTE + "\nSELECT column_name, raw, " + strict_time("raw") + """ AS parsed,
+  CAST(count(*) AS BIGINT) AS stop_events FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, \"{c}\" AS raw FROM events WHERE \"{c}\" IS NOT NULL"
+    for c in TRAINS.time_columns) + ") GROUP BY column_name, raw")
+
+TRAVEL_IDS_SQL = _sql(STOP_EVENTS_CTE + f"""
+SELECT CAST(part AS INTEGER) AS "partition", off AS "offset", CAST(pos AS INTEGER) AS position,
+  concat_ws('_', CAST(trainNumber AS VARCHAR), stationShortCode, scheduledTime, type) AS key_text,
+  {_KEY} AS trainTravelId FROM events""")
+
+DELAY_BY_STATION_SQL = _sql(STANDARD_CTE + """
+SELECT stationShortCode, type, CAST(count(*) AS BIGINT) AS stops, avg(differenceInMinutes) AS avg_delay_minutes,
+  max(differenceInMinutes) AS max_delay_minutes
+FROM passed WHERE stationShortCode IS NOT NULL AND type IS NOT NULL GROUP BY stationShortCode, type""")
+
+PUNCTUALITY_SQL = _sql(STANDARD_CTE + """
+SELECT operatorShortCode, departureDate, CAST(count(*) AS BIGINT) AS arrivals,
+  CAST(count(*) FILTER (WHERE differenceInMinutes <= 3) AS BIGINT) AS on_time,
+  count(*) FILTER (WHERE differenceInMinutes <= 3) / count(*) AS on_time_share
+FROM passed WHERE type = 'ARRIVAL' AND operatorShortCode IS NOT NULL AND departureDate IS NOT NULL
+GROUP BY operatorShortCode, departureDate""")
+
+CANCELLATIONS_SQL = _sql(STANDARD_CTE + f"""
+SELECT departureDate, trainCategory, CAST(count(*) AS BIGINT) AS runs,
+  CAST(count(*) FILTER (WHERE run_cancelled) AS BIGINT) AS cancelled_runs,
+  CAST(sum(r) AS BIGINT) AS "rows", CAST(sum(c) AS BIGINT) AS cancelled_rows
+FROM (SELECT departureDate, trainCategory, trainNumber, count(*) AS r, count(*) FILTER (WHERE cancelled) AS c,
+             bool_or(coalesce(trainCancelled, false)) AS run_cancelled
+      FROM std WHERE {_RUNS} GROUP BY departureDate, trainCategory, trainNumber)
+GROUP BY departureDate, trainCategory""")
+
+STATION_HOURLY_SQL = _sql(STANDARD_CTE + """
+SELECT stationShortCode, date_trunc('hour', scheduledTime) AS hour,
+  CAST(count(*) FILTER (WHERE type = 'ARRIVAL') AS BIGINT) AS arrivals,
+  CAST(count(*) FILTER (WHERE type = 'DEPARTURE') AS BIGINT) AS departures,
+  CAST(count(*) FILTER (WHERE cancelled) AS BIGINT) AS cancelled
+FROM std WHERE stationShortCode IS NOT NULL AND scheduledTime IS NOT NULL GROUP BY 1, 2""")
+
+RUN_SUMMARY_SQL = _sql(STANDARD_CTE + f"""
+SELECT trainNumber, departureDate, CAST(count(*) AS BIGINT) AS "rows", min(scheduledTime) AS first_scheduled,
+  max(scheduledTime) AS last_scheduled,
+  CAST(count(*) FILTER (WHERE actualTime IS NOT NULL AND differenceInMinutes IS NOT NULL) AS BIGINT) AS passed,
+  max(differenceInMinutes) FILTER (WHERE actualTime IS NOT NULL AND differenceInMinutes IS NOT NULL) AS max_delay,
+  arg_max(differenceInMinutes, {_RUN_KEY}) FILTER (WHERE actualTime IS NOT NULL AND differenceInMinutes IS NOT NULL)
+    AS final_delay
+FROM std WHERE {_RUNS} GROUP BY trainNumber, departureDate""")
+
+DELAY_PROPAGATION_SQL = _sql(STANDARD_CTE + f"""
+SELECT trainTravelId, trainNumber, departureDate, stationShortCode, type, scheduledTime, differenceInMinutes,
+  differenceInMinutes - lag(differenceInMinutes) OVER (PARTITION BY trainNumber, departureDate ORDER BY {_RUN_ORDER})
+    AS delay_change
+FROM passed WHERE {_RUNS}""")
+
+TOP_DELAYED_SQL = _sql(STANDARD_CTE + f"""
+SELECT departureDate, CAST(rank AS INTEGER) AS rank, trainNumber, max_delay FROM (
+  SELECT departureDate, trainNumber, max_delay,
+         row_number() OVER (PARTITION BY departureDate ORDER BY max_delay DESC, trainNumber ASC) AS rank
+  FROM (SELECT departureDate, trainNumber, max(differenceInMinutes) AS max_delay FROM passed WHERE {_RUNS}
+        GROUP BY departureDate, trainNumber))
+WHERE rank <= 10""")
+
+TRAIN_POSITIONS_SQL = _sql(STANDARD_CTE + f"""
+SELECT trainNumber, departureDate, last.stationShortCode AS stationShortCode, last.type AS type,
+  last.actualTime AS actualTime, last.differenceInMinutes AS differenceInMinutes, last.o = run_end AS finished
+FROM (SELECT trainNumber, departureDate,
+        arg_max({{'o': {_RUN_KEY}, 'stationShortCode': stationShortCode, 'type': type, 'actualTime': actualTime,
+                 'differenceInMinutes': differenceInMinutes}}, {_RUN_KEY})
+          FILTER (WHERE actualTime IS NOT NULL AND differenceInMinutes IS NOT NULL) AS last,
+        max({_RUN_KEY}) AS run_end
+      FROM std WHERE {_RUNS} GROUP BY trainNumber, departureDate)
+WHERE last IS NOT NULL""")
+
+DWELL_TIMES_SQL = _sql(STANDARD_CTE + f"""
+SELECT trainNumber, departureDate, stationShortCode, scheduledTime AS scheduled_arrival,
+  CAST(floor(epoch(dep.s) - epoch(scheduledTime)) AS BIGINT) AS scheduled_dwell_seconds,
+  CASE WHEN actualTime IS NOT NULL AND dep.a IS NOT NULL
+       THEN CAST(floor(epoch(dep.a) - epoch(actualTime)) AS BIGINT) END AS actual_dwell_seconds
+FROM (SELECT *, first_value(CASE WHEN type = 'DEPARTURE' THEN {{'s': scheduledTime, 'a': actualTime}} END IGNORE NULLS)
+        OVER (PARTITION BY trainNumber, departureDate, stationShortCode ORDER BY {_RUN_ORDER}
+              ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS dep
+      FROM std WHERE {_RUNS} AND stationShortCode IS NOT NULL AND scheduledTime IS NOT NULL
+        AND type IN ('ARRIVAL', 'DEPARTURE'))
+WHERE type = 'ARRIVAL' AND dep IS NOT NULL""")
+
+SEGMENT_TIMES_SQL = _sql(STANDARD_CTE + f"""
+SELECT stationShortCode AS from_station, nxt.st AS to_station, CAST(count(*) AS BIGINT) AS segments,
+  avg((epoch(nxt.s) - epoch(scheduledTime)) / 60.0) AS avg_scheduled_minutes,
+  avg(CASE WHEN actualTime IS NOT NULL AND nxt.a IS NOT NULL THEN (epoch(nxt.a) - epoch(actualTime)) / 60.0 END)
+    AS avg_actual_minutes
+FROM (SELECT *, lead({{'t': type, 'st': stationShortCode, 's': scheduledTime, 'a': actualTime}})
+        OVER (PARTITION BY trainNumber, departureDate ORDER BY {_RUN_ORDER}) AS nxt
+      FROM std WHERE {_RUNS})
+WHERE type = 'DEPARTURE' AND nxt.t = 'ARRIVAL' AND stationShortCode IS NOT NULL AND scheduledTime IS NOT NULL
+  AND nxt.st IS NOT NULL AND nxt.s IS NOT NULL
+GROUP BY 1, 2""")
+
+DELAY_CONSISTENCY_SQL = _sql(STANDARD_CTE + f"""
+SELECT DISTINCT trainTravelId, reason FROM (
+  SELECT trainTravelId, 'difference_mismatch' AS reason FROM passed
+  WHERE scheduledTime IS NOT NULL AND abs(differenceInMinutes - (epoch(actualTime) - epoch(scheduledTime)) / 60.0) > 1
+  UNION ALL
+  SELECT trainTravelId, 'time_goes_back' AS reason FROM (
+    SELECT trainTravelId, actualTime,
+           lag(actualTime) OVER (PARTITION BY trainNumber, departureDate ORDER BY {_RUN_ORDER}) AS prev
+    FROM passed WHERE {_RUNS})
+  WHERE actualTime < prev)""")
+
+ANOMALOUS_DELAYS_SQL = _sql(STANDARD_CTE + """
+SELECT trainTravelId, stationShortCode, differenceInMinutes, station_mean, station_std,
+  (differenceInMinutes - station_mean) / station_std AS z
+FROM passed JOIN (SELECT stationShortCode AS s, avg(differenceInMinutes) AS station_mean,
+                         stddev_pop(differenceInMinutes) AS station_std, count(*) AS n
+                  FROM passed WHERE stationShortCode IS NOT NULL GROUP BY 1) ON stationShortCode = s
+WHERE n >= 30 AND station_std > 0 AND (differenceInMinutes - station_mean) / station_std > 3""")
+
+STATION_DETAILS_SQL = _sql(STANDARD_CTE + """
+SELECT trainTravelId, stationShortCode, stationUICCode, station_name, latitude, longitude,
+  CASE WHEN station_uic_code IS NOT NULL AND stationShortCode IS NOT NULL
+       THEN stationShortCode = station_short_code END AS code_matches
+FROM std LEFT JOIN stations ON stationUICCode = station_uic_code""")
+
+UNKNOWN_STATIONS_SQL = _sql(STOP_EVENTS_CTE + """
+SELECT stationShortCode, CAST(count(*) AS BIGINT) AS stop_events, CAST(count(DISTINCT trainNumber) AS BIGINT) AS trains
+FROM events WHERE stationShortCode IS NOT NULL
+  AND stationShortCode NOT IN (SELECT station_short_code FROM stations WHERE station_short_code IS NOT NULL)
+GROUP BY stationShortCode""")
+
+KEY_COLLISIONS_SQL = _sql(STANDARD_CTE + """
+SELECT trainTravelId, CAST(count(*) AS BIGINT) AS tuples, CAST(sum(n) AS BIGINT) AS stop_events FROM (
+  SELECT trainTravelId, count(*) AS n FROM keyed
+  GROUP BY trainTravelId, trainNumber, departureDate, stationShortCode, scheduledTime, type)
+GROUP BY trainTravelId HAVING count(*) > 1""")
+
+RESCHEDULED_SQL = _sql(STANDARD_CTE + """
+, runs AS (
+  SELECT * FROM keyed WHERE trainNumber IS NOT NULL AND departureDate IS NOT NULL
+), last_msg AS (
+  SELECT DISTINCT trainNumber, departureDate, first_value(part) OVER w AS lp, first_value(off) OVER w AS lo
+  FROM runs WINDOW w AS (PARTITION BY trainNumber, departureDate ORDER BY kafkaMessageTimestamp DESC, part DESC, off DESC)
+), in_last AS (
+  SELECT DISTINCT r.trainNumber, r.departureDate, r.trainTravelId FROM runs r
+  JOIN last_msg l ON r.trainNumber = l.trainNumber AND r.departureDate = l.departureDate AND r.part = l.lp AND r.off = l.lo
+)
+SELECT k.trainNumber, k.departureDate, k.trainTravelId, min(stationShortCode) AS stationShortCode, min(type) AS type,
+  min(scheduledTime) AS scheduledTime
+FROM runs k
+WHERE stationShortCode IS NOT NULL AND scheduledTime IS NOT NULL AND type IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM in_last i WHERE i.trainNumber = k.trainNumber AND i.departureDate = k.departureDate
+                  AND i.trainTravelId = k.trainTravelId)
+GROUP BY 1, 2, 3""")
+
+VERSION_REGRESSIONS_SQL = _sql(STOP_EVENTS_CTE + """
+SELECT CAST(part AS INTEGER) AS "partition", off AS "offset", kafkaMessageTimestamp, trainNumber, departureDate, version,
+  max_prior_version
+FROM (SELECT *, max(version) OVER (PARTITION BY trainNumber, departureDate ORDER BY kafkaMessageTimestamp, part, off
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_version
+      FROM (SELECT DISTINCT part, off, kafkaMessageTimestamp, trainNumber, departureDate, version FROM events
+            WHERE trainNumber IS NOT NULL AND departureDate IS NOT NULL))
+WHERE version IS NOT NULL AND version < max_prior_version""")
+
+OFFSET_GAPS_SQL = _sql("""
+SELECT "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM (SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev
+      FROM (SELECT DISTINCT "partition", "offset" FROM train_messages))
+WHERE "offset" > prev + 1""")
+
+LATE_MESSAGES_SQL = _sql("""
+SELECT "partition", "offset", timezone('UTC', ts) AS "timestamp",
+  CAST(floor((epoch_us(prior) - epoch_us(ts)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM (SELECT "partition", "offset", ts, max(ts) OVER (PARTITION BY "partition" ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM (SELECT "partition", "offset", max("timestamp") AS ts FROM train_messages GROUP BY 1, 2))
+WHERE epoch_us(prior) - epoch_us(ts) > 600000000""")
+
+DUPLICATE_MESSAGES_SQL = _sql("""
+SELECT sha1(value) AS value_sha1, CAST(count(*) AS BIGINT) AS "rows",
+  CAST(count(DISTINCT ("partition", "offset")) AS BIGINT) AS positions,
+  timezone('UTC', min("timestamp")) AS first_time, timezone('UTC', max("timestamp")) AS last_time
+FROM train_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1""")
+
+TOPIC_SCAN_SQL = _sql("""
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM train_messages WHERE topic = 'live-trains'""")
+
+DECODE_TOPIC_SQL = _sql("""
+SELECT decode(value) AS jsonValue, timezone('UTC', "timestamp") AS kafkaMessageTimestamp FROM train_messages""")
+
+COMPACTED_LANDING_SQL = _sql("""
+SELECT DISTINCT decode(value) AS jsonValue, timezone('UTC', "timestamp") AS kafkaMessageTimestamp FROM train_messages""")
+
+ROUND_TRIP_SQL = _sql("""SELECT key, value, timezone('UTC', "timestamp") AS "timestamp" FROM train_messages""")
+
+QUARANTINE_SQL = _sql("""
+SELECT CAST("partition" AS INTEGER) AS "partition", "offset", timezone('UTC', "timestamp") AS kafkaMessageTimestamp,
+  decode(value) AS raw_value,
+  CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 THEN 'empty'
+       WHEN NOT json_valid(decode(value)) THEN 'invalid_json' ELSE 'not_object' END AS reason
+FROM train_messages
+WHERE value IS NULL OR octet_length(value) = 0 OR NOT json_valid(decode(value))
+   OR json_type(CASE WHEN json_valid(decode(value)) THEN CAST(decode(value) AS JSON) END) <> 'OBJECT'""")
+
+SAMPLE_DOCUMENT_SQL = _sql("""
+SELECT CAST("partition" AS INTEGER) AS "partition", "offset", decode(value) AS document
+FROM (SELECT DISTINCT "partition", "offset", value FROM train_messages
+      WHERE value IS NOT NULL AND json_valid(decode(value))
+        AND json_type(CASE WHEN json_valid(decode(value)) THEN CAST(decode(value) AS JSON) END) = 'OBJECT')
+ORDER BY "partition", "offset" LIMIT 1""")
+
+LATEST_EVENTS_SQL = _sql("""
+SELECT user_id, event_type, event_id, ts,
+  CASE WHEN json_valid(props) AND json_type(CAST(props AS JSON), '$.k') IN ('UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(CAST(props AS JSON), '$.k') AS BIGINT) END AS k
+FROM events
+QUALIFY row_number() OVER (PARTITION BY user_id, event_type ORDER BY ts DESC NULLS LAST, event_id DESC NULLS LAST) = 1""")
