@@ -16,8 +16,8 @@ from trackside.operators.standardize import KEY
 
 # Training uses departure dates before this day; predictions cover the rest.
 TRAIN_BEFORE = _dt.date(2026, 3, 12)
-# Smallest number of training rows a station needs to get its own correction.
-MIN_STATION_ROWS = 20
+# Smallest number of training rows a train category needs to get its own correction.
+MIN_GROUP_ROWS = 50
 
 
 def arrival_examples(rows: DataFrame) -> DataFrame:
@@ -35,23 +35,24 @@ def delay_forecast(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Predict each held-out arrival's delay: the previous passed delay plus a learned correction.
 
     The correction is the median residual (delay minus the previous passed
-    delay, 0 without one) of training arrivals at the same station with the
-    same "has a previous delay" flag; stations with few training rows use the
-    flag's overall median. Medians minimise absolute error, which is the
-    measure the forecast is judged by.
+    delay, 0 without one) of training arrivals of the same train category with
+    the same "has a previous delay" flag; categories with few training rows use
+    the flag's overall median. Medians minimise absolute error, which is the
+    measure the forecast is judged by; per-station corrections were tried and
+    overfit the small per-station samples.
     """
     ex = arrival_examples(rows).withColumn("has_prev", F.col("prev_delay").isNotNull()).withColumn(
         "base", F.coalesce(F.col("prev_delay"), F.lit(0)).cast("double"))
     ex = ex.withColumn("residual", F.col("differenceInMinutes") - F.col("base"))
     train = ex.where(F.col("is_train"))
     med = F.percentile_approx("residual", 0.5, accuracy)
-    per_station = train.groupBy("stationShortCode", "has_prev").agg(
-        F.count(F.lit(1)).alias("_n"), med.alias("_station_shift")).where(F.col("_n") >= MIN_STATION_ROWS)
+    per_group = train.groupBy("trainCategory", "has_prev").agg(
+        F.count(F.lit(1)).alias("_n"), med.alias("_group_shift")).where(F.col("_n") >= MIN_GROUP_ROWS)
     overall = train.groupBy("has_prev").agg(med.alias("_shift"))
     test = ex.where(~F.col("is_train"))
     scored = (test.join(F.broadcast(overall), "has_prev", "left")
-              .join(per_station.drop("_n"), ["stationShortCode", "has_prev"], "left"))
-    shift = F.coalesce(F.col("_station_shift"), F.col("_shift"), F.lit(0)).cast("double")
+              .join(per_group.drop("_n"), ["trainCategory", "has_prev"], "left"))
+    shift = F.coalesce(F.col("_group_shift"), F.col("_shift"), F.lit(0)).cast("double")
     return scored.select(KEY, (F.col("base") + shift).alias("predicted_delay"))
 
 
