@@ -36,19 +36,19 @@ def _flat_fields(schema: T.StructType, src: str, renames: dict) -> str:
 
 _TRAIN = T.StructType([f for f in TRAINS.document.fields if f.name != TRAINS.array_field])
 
-# Stop events with their topic position; nested causes and trainReady are left out.
+# Stop events with their topic position and a row id per stored message; causes stay JSON, trainReady is left out.
 STOP_EVENTS_CTE = f"""
 WITH msg AS (
-  SELECT "partition" AS part, "offset" AS off, timezone('UTC', "timestamp") AS kafkaMessageTimestamp,
-         try(decode(value)) AS txt
+  SELECT row_number() OVER () AS mid, "partition" AS part, "offset" AS off,
+         timezone('UTC', "timestamp") AS kafkaMessageTimestamp, try(decode(value)) AS txt
   FROM train_messages
 ), doc AS (
-  SELECT part, off, kafkaMessageTimestamp,
+  SELECT mid, part, off, kafkaMessageTimestamp,
          CASE WHEN json_valid(txt) THEN CASE WHEN json_type(CAST(txt AS JSON)) = 'OBJECT'
               THEN CAST(txt AS JSON) END END AS d
   FROM msg
 ), train AS (
-  SELECT part, off, kafkaMessageTimestamp,
+  SELECT mid, part, off, kafkaMessageTimestamp,
        {_flat_fields(_TRAIN, 'd', TRAINS.renames)},
        CASE WHEN json_type(d, '$.{TRAINS.array_field}') = 'ARRAY'
             THEN CAST(json_extract(d, '$.{TRAINS.array_field}') AS JSON[]) END AS stops
@@ -57,9 +57,11 @@ WITH msg AS (
   SELECT *, unnest(CASE WHEN len(stops) > 0 THEN range(len(stops)) ELSE [NULL] END) AS pos
   FROM train
 ), events AS (
-  SELECT part, off, pos, kafkaMessageTimestamp,
+  SELECT mid, part, off, pos, kafkaMessageTimestamp,
        {", ".join(f'"{TRAINS.renames.get(f.name, f.name)}"' for f in _TRAIN.fields)},
-       {_flat_fields(TRAINS.element, 'stops[pos + 1]', {})}
+       {_flat_fields(TRAINS.element, 'stops[pos + 1]', {})},
+       CASE WHEN json_type(stops[pos + 1], '$.causes') = 'ARRAY'
+            THEN CAST(json_extract(stops[pos + 1], '$.causes') AS JSON[]) END AS causes_json
   FROM exploded
 )"""
 
@@ -373,3 +375,121 @@ SELECT user_id, event_type, event_id, ts,
        THEN CAST(json_extract(CAST(props AS JSON), '$.k') AS BIGINT) END AS k
 FROM events
 QUALIFY row_number() OVER (PARTITION BY user_id, event_type ORDER BY ts DESC NULLS LAST, event_id DESC NULLS LAST) = 1""")
+
+_CAUSE_FIELDS = ", ".join(_field("c", f.name, f.dataType) + f' AS "{f.name}"' for f in TRAINS.element["causes"]
+                          .dataType.elementType.fields)
+_CAUSES = f"causes AS (SELECT std.*, {_CAUSE_FIELDS} FROM std, unnest(causes_json) AS u(c))"
+
+DELAY_CAUSES_SQL = _sql(STANDARD_CTE + f""", {_CAUSES}
+SELECT categoryCode, detailedCategoryCode, detailedCategoryCodeId, any_value(detailed_category_name) AS detailed_category_name,
+  CAST(count(*) AS BIGINT) AS occurrences, CAST(coalesce(sum(differenceInMinutes), 0) AS BIGINT) AS delay_minutes
+FROM causes LEFT JOIN cause_codes ON detailedCategoryCodeId = detailed_category_code_id
+GROUP BY categoryCode, detailedCategoryCode, detailedCategoryCodeId""")
+
+INVALID_CAUSES_SQL = _sql(STANDARD_CTE + f""", {_CAUSES}
+SELECT reason, categoryCode, detailedCategoryCode, detailedCategoryCodeId, CAST(count(*) AS BIGINT) AS occurrences
+FROM (SELECT categoryCode, detailedCategoryCode, detailedCategoryCodeId,
+        CASE WHEN detailedCategoryCodeId IS NULL THEN 'no_detail'
+             WHEN detailed_category_code_id IS NULL THEN 'unknown'
+             WHEN categoryCode IS DISTINCT FROM category_code
+               OR detailedCategoryCode IS DISTINCT FROM detailed_category_code THEN 'code_mismatch'
+             WHEN departureDate IS NOT NULL AND (departureDate < valid_from
+               OR (valid_to IS NOT NULL AND departureDate > valid_to)) THEN 'not_valid_on_date' END AS reason
+      FROM causes LEFT JOIN cause_codes ON detailedCategoryCodeId = detailed_category_code_id)
+WHERE reason IS NOT NULL GROUP BY 1, 2, 3, 4""")
+
+_TRACKED = ["trainCancelled", "cancelled", "commercialTrack", "liveEstimateTime", "estimateSource", "actualTime",
+            "differenceInMinutes"]
+_STATE = "{" + ", ".join(f"'{c}': \"{c}\"" for c in _TRACKED) + "}"
+
+CHANGE_HISTORY_SQL = _sql(STANDARD_CTE + f"""
+SELECT trainTravelId, kafkaMessageTimestamp AS valid_from,
+  lead(kafkaMessageTimestamp) OVER (PARTITION BY trainTravelId ORDER BY kafkaMessageTimestamp, part, off, pos NULLS FIRST)
+    AS valid_to,
+  lead(kafkaMessageTimestamp) OVER (PARTITION BY trainTravelId ORDER BY kafkaMessageTimestamp, part, off, pos NULLS FIRST)
+    IS NULL AS is_current,
+  {", ".join(f'"{c}"' for c in _TRACKED)}
+FROM (SELECT *, lag({_STATE}) OVER (PARTITION BY trainTravelId
+                                    ORDER BY kafkaMessageTimestamp, part, off, pos NULLS FIRST) AS prev
+      FROM keyed)
+WHERE prev IS NULL OR prev IS DISTINCT FROM {_STATE}""")
+
+ESTIMATE_ACCURACY_SQL = _sql(STANDARD_CTE + f"""
+SELECT estimateSource,
+  CASE WHEN lead_s / 60.0 < 15 THEN '0-15' WHEN lead_s / 60.0 < 30 THEN '15-30' WHEN lead_s / 60.0 < 60 THEN '30-60'
+       ELSE '60+' END AS lead_bucket,
+  CAST(count(*) AS BIGINT) AS estimates, avg(abs(err_s)) AS mean_abs_error_seconds, avg(err_s) AS mean_error_seconds
+FROM (SELECT e.estimateSource, (epoch_us(e.est) - epoch_us(s.actualTime)) / 1e6 AS err_s,
+             (epoch_us(s.actualTime) - epoch_us(e.kafkaMessageTimestamp)) / 1e6 AS lead_s
+      FROM (SELECT DISTINCT ON (part, off, pos) trainTravelId, estimateSource, kafkaMessageTimestamp,
+                   {strict_time('liveEstimateTime')} AS est FROM keyed) e
+      JOIN std s ON e.trainTravelId = s.trainTravelId
+      WHERE e.est IS NOT NULL AND s.actualTime IS NOT NULL)
+GROUP BY 1, 2""")
+
+REPORTING_LATENCY_SQL = _sql(STANDARD_CTE + f"""
+SELECT operatorShortCode, CAST(count(*) AS BIGINT) AS reports, avg(lat) AS avg_latency_seconds,
+  CAST(floor(max(lat)) AS BIGINT) AS max_latency_seconds
+FROM (SELECT l.operatorShortCode,
+             (epoch_us(f.first_seen) - epoch_us({strict_time('l.actualTime')})) / 1e6 AS lat
+      FROM latest l LEFT JOIN (SELECT trainTravelId, actualTime, min(kafkaMessageTimestamp) AS first_seen
+                               FROM keyed WHERE actualTime IS NOT NULL GROUP BY 1, 2) f
+        ON l.trainTravelId = f.trainTravelId AND l.actualTime = f.actualTime
+      WHERE l.actualTime IS NOT NULL)
+GROUP BY operatorShortCode""")
+
+_CLEAN_BODY = "regexp_replace(regexp_replace(body, '^\ufeff', ''), '^\\s+|\\s+$', '', 'g')"
+
+FETCH_HEALTH_SQL = _sql(f"""
+WITH s AS (SELECT DISTINCT ON (snapshot_id) * FROM api_snapshots),
+c AS (SELECT CASE WHEN request_path = '/api/v2/live-trains' THEN 'all'
+                  WHEN starts_with(request_path, '/api/v2/live-trains/station/') THEN 'station' ELSE 'other' END
+               AS endpoint,
+             CAST(timezone('UTC', requested_at) AS DATE) AS day, http_status = 200 AS ok, {_CLEAN_BODY} AS b
+      FROM s),
+d AS (SELECT endpoint, day, ok,
+             CASE WHEN json_valid(b) AND ends_with(b, ']') AND json_type(CASE WHEN json_valid(b) THEN CAST(b AS JSON) END) = 'ARRAY'
+                  THEN json_array_length(CASE WHEN json_valid(b) THEN CAST(b AS JSON) END) END AS n
+      FROM c)
+SELECT endpoint, day, CAST(count(*) AS BIGINT) AS requests, CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failed,
+  CAST(count(*) FILTER (WHERE ok AND n = 0) AS BIGINT) AS empty,
+  CAST(count(*) FILTER (WHERE ok AND n IS NULL) AS BIGINT) AS broken,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS documents
+FROM d GROUP BY endpoint, day""")
+
+ERROR_SAMPLES_SQL = _sql(STOP_EVENTS_CTE + f"""
+SELECT column_name, raw, occurrences,
+  CAST(row_number() OVER (PARTITION BY column_name ORDER BY occurrences DESC, raw ASC) AS INTEGER) AS rank
+FROM (SELECT column_name, raw, CAST(count(*) AS BIGINT) AS occurrences FROM (
+        SELECT 'departureDate' AS column_name, departureDate AS raw FROM events WHERE {date_error('departureDate')}
+        UNION ALL SELECT 'scheduledTime', scheduledTime FROM events WHERE {time_error('scheduledTime')}
+        UNION ALL SELECT 'actualTime', actualTime FROM events WHERE {time_error('actualTime')}
+        UNION ALL SELECT 'liveEstimateTime', liveEstimateTime FROM events WHERE {time_error('liveEstimateTime')})
+      GROUP BY 1, 2)""")
+
+_GRAPH = STOP_EVENTS_CTE + """, codes AS (
+  SELECT mid, pos, stationShortCode AS code, lead(stationShortCode) OVER (PARTITION BY mid ORDER BY pos) AS nxt
+  FROM events WHERE pos IS NOT NULL
+), nodes AS (SELECT DISTINCT code AS node FROM codes WHERE code IS NOT NULL
+), edges AS (
+  SELECT DISTINCT least(code, nxt) AS a, greatest(code, nxt) AS b FROM codes
+  WHERE code IS NOT NULL AND nxt IS NOT NULL AND code <> nxt
+), links AS (SELECT a AS src, b AS dst FROM edges UNION ALL SELECT b, a FROM edges)"""
+
+COMPONENTS_SQL = _sql("WITH RECURSIVE " + _GRAPH.strip()[len("WITH "):] + """, reach(node, comp) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT l.dst, r.comp FROM reach r JOIN links l ON l.src = r.node
+)
+SELECT node AS stationShortCode, min(comp) AS component FROM reach GROUP BY node""")
+
+HOP_DISTANCE_SQL = _sql("WITH RECURSIVE " + _GRAPH.strip()[len("WITH "):] + """, origin AS (
+  SELECT stationShortCode AS node FROM events WHERE stationShortCode IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, 1 ASC LIMIT 1
+), bfs(node, hops) AS (
+  SELECT node, 0 FROM origin
+  UNION
+  SELECT l.dst, b.hops + 1 FROM bfs b JOIN links l ON l.src = b.node
+  WHERE b.hops < (SELECT count(*) FROM nodes)
+)
+SELECT node AS stationShortCode, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY node""")
