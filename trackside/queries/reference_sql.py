@@ -493,3 +493,44 @@ HOP_DISTANCE_SQL = _sql("WITH RECURSIVE " + _GRAPH.strip()[len("WITH "):] + """,
   WHERE b.hops < (SELECT count(*) FROM nodes)
 )
 SELECT node AS stationShortCode, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY node""")
+
+REPLAY_SIZES_SQL = _sql(STANDARD_CTE + """
+SELECT 'landing' AS zone, CAST(2 * (SELECT count(*) FROM train_messages) AS BIGINT) AS "rows"
+UNION ALL SELECT 'quality', CAST(2 AS BIGINT)
+UNION ALL SELECT 'standard', CAST(count(DISTINCT trainTravelId) AS BIGINT) FROM keyed""")
+
+_DECLARED_TRAIN = ", ".join(f"'{f.name}'" for f in TRAINS.document.fields)
+_DECLARED_STOP = ", ".join(f"'{f.name}'" for f in TRAINS.element.fields)
+
+UNDECLARED_FIELDS_SQL = _sql(STOP_EVENTS_CTE + f""", objs AS (
+  SELECT DISTINCT part, off, d FROM doc WHERE d IS NOT NULL
+), found AS (
+  SELECT part, off, 'train' AS level, unnest(json_keys(d)) AS field_name FROM objs
+  UNION ALL
+  SELECT part, off, 'stop' AS level, unnest(json_keys(s)) AS field_name FROM (
+    SELECT part, off, unnest(CAST(json_extract(d, '$.{TRAINS.array_field}') AS JSON[])) AS s FROM objs
+    WHERE json_type(d, '$.{TRAINS.array_field}') = 'ARRAY')
+  WHERE json_type(s) = 'OBJECT'
+)
+SELECT level, field_name, CAST(count(DISTINCT (part, off)) AS BIGINT) AS messages FROM found
+WHERE (level = 'train' AND field_name NOT IN ({_DECLARED_TRAIN}))
+   OR (level = 'stop' AND field_name NOT IN ({_DECLARED_STOP}))
+GROUP BY level, field_name""")
+
+DELAY_WINDOWS_SQL = _sql(STANDARD_CTE + """
+SELECT stationShortCode, make_timestamp(CAST(floor(epoch_us(actualTime) / 900000000) * 900000000 AS BIGINT))
+    AS window_start,
+  CAST(count(*) AS BIGINT) AS passed, avg(differenceInMinutes) AS avg_delay_minutes
+FROM passed WHERE stationShortCode IS NOT NULL GROUP BY 1, 2""")
+
+SESSIONS_SQL = _sql(STOP_EVENTS_CTE + """, m AS (
+  SELECT DISTINCT part, off, kafkaMessageTimestamp AS ts, trainNumber FROM train WHERE trainNumber IS NOT NULL
+), flagged AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000 THEN 1 ELSE 0 END
+              AS new_session
+  FROM m WINDOW w AS (PARTITION BY trainNumber ORDER BY ts)
+)
+SELECT trainNumber, min(ts) AS session_start, max(ts) AS session_end, CAST(count(*) AS BIGINT) AS messages
+FROM (SELECT *, sum(new_session) OVER (PARTITION BY trainNumber ORDER BY ts, part, off
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM flagged)
+GROUP BY trainNumber, sid""")
