@@ -120,3 +120,12 @@ def test_rebuild_and_compaction(spark, workdir):
     assert compact_landing(zones).count() == 7
     rebuilt = rebuild_standard(zones)
     assert rebuilt.count() == 6
+
+
+def test_incremental_on_partitioned_standard(spark, sf001, workdir):
+    topic = topic_dump(spark, sf001)
+    zones = Zones(spark, workdir, partition_standard_by=[PARTITION_COLUMN])
+    incremental_run(zones, topic, 150, stop_after=2)
+    out = incremental_run(zones, topic, 150)
+    assert _rows(out) == _rows(standardize(decode_envelope(topic, keep_position=True)))
+    assert PARTITION_COLUMN not in out.columns

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trackside.functions.formats import utc_date
 from trackside.operators.standardize import KEY
-from trackside.operators.upsert import upsert
+from trackside.operators.upsert import upsert, upsert_newer_wins
 from trackside.plans.store import Table
 
 PARTITION_COLUMN = "scheduled_date"
@@ -33,8 +33,12 @@ def _date_filter(dates: list) -> F.Column:
     return cond
 
 
-def create_or_merge_partitioned(table: Table, batch: DataFrame, key: str = KEY) -> None:
-    """Create the partitioned table, or merge ``batch`` rewriting only touched partitions."""
+def create_or_merge_partitioned(table: Table, batch: DataFrame, key: str = KEY, newer_wins: bool = False) -> None:
+    """Create the partitioned table, or merge ``batch`` rewriting only touched partitions.
+
+    With ``newer_wins`` a stored row is replaced only by a newer incoming row;
+    rows that keep their stored version are rewritten unchanged with their partition.
+    """
     rows = with_scheduled_date(batch)
     if not table.exists():
         table.replace(rows)
@@ -47,5 +51,6 @@ def create_or_merge_partitioned(table: Table, batch: DataFrame, key: str = KEY)
                .distinct())
     dates = [r[0] for r in touched.collect()]
     affected = current.where(_date_filter(dates))
-    merged = upsert(affected, rows.select(*current.columns), key)
+    incoming = rows.select(*current.columns)
+    merged = upsert_newer_wins(affected, incoming, key) if newer_wins else upsert(affected, incoming, key)
     table.overwrite_partitions(merged)

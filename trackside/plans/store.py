@@ -81,6 +81,13 @@ class Table:
         df = self.spark.read.option("basePath", cur[1]).parquet(cur[1])
         return df.drop(RUN) if RUN in df.columns else df
 
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows one run appended to the current version."""
+        cur = self.current()
+        if cur is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return self.spark.read.parquet(f"{cur[1]}/{RUN}={run_id}")
+
     def read_runs(self) -> DataFrame:
         """The current version with its ``run_id`` column."""
         cur = self.current()

@@ -4,10 +4,14 @@
 * quality: one report row per run, counters stored as maps;
 * standard: the typed current state, one row per ``trainTravelId``, created or merged.
 
-A run reads its input once: the topic scan is pinned to the files present when
-it was read, and the decoded messages are persisted for the run's three writes.
-Writes go landing first, then quality, then standard, and any failed write
-raises (nothing is logged and swallowed).
+A run reads its input once: the topic scan (pinned to the files present when it
+was read) is written to landing first, and the quality report and the standard
+table are then computed from that landed copy, which is columnar and holds
+exactly what the run saw. Nothing is cached, so a lost executor only recomputes
+from files. Writes go landing first, then quality, then standard, and any failed
+write raises (nothing is logged and swallowed). Landing also stores each
+message's topic partition and offset, for exact tie-breaks and audit; the public
+landing layout is its first two columns.
 """
 
 from __future__ import annotations
@@ -15,7 +19,6 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from trackside.operators.flatten import public, stop_events
 from trackside.operators.quality import quality_report, record_as_report, report_as_record
 from trackside.operators.standardize import KEY, standardize_events
 from trackside.operators.upsert import upsert, upsert_newer_wins
+from trackside.plans.partitioned import create_or_merge_partitioned
 from trackside.plans.store import Table
 from trackside.sources.topic import decode_envelope
 
@@ -32,6 +36,7 @@ class Zones:
     """The landing, quality and standard tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, partition_standard_by: list[str] | None = None):
+        """``partition_standard_by=[PARTITION_COLUMN]`` keeps the standard table partitioned by scheduled date."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.landing = Table(spark, f"{self.root}/landing")
@@ -41,15 +46,24 @@ class Zones:
     def read_landing(self) -> DataFrame:
         return self.landing.read().select("jsonValue", "kafkaMessageTimestamp")
 
+    def read_landed_run(self, run_id: str) -> DataFrame:
+        """One run's landed messages with their topic positions."""
+        return self.landing.read_run(run_id).select("jsonValue", "kafkaMessageTimestamp", "partition", "offset")
+
     def read_quality(self) -> DataFrame:
         return record_as_report(self.quality.read())
 
     def read_standard(self) -> DataFrame:
-        return public(self.standard.read())
+        rows = public(self.standard.read())
+        return rows.drop(*[c for c in self.standard.partition_by if c in rows.columns])
 
 
 def append_landing(zones: Zones, messages: DataFrame, run_id: str) -> None:
-    zones.landing.append(messages.select("jsonValue", "kafkaMessageTimestamp"), run_id)
+    """Land decoded messages under ``run_id`` (positions kept when the messages carry them)."""
+    cols = [F.col("jsonValue"), F.col("kafkaMessageTimestamp")]
+    cols += [F.col(c) if c in messages.columns else F.lit(None).cast(t).alias(c)
+             for c, t in (("partition", "int"), ("offset", "bigint"))]
+    zones.landing.append(messages.select(*cols), run_id)
 
 
 def append_quality(zones: Zones, report: DataFrame, run_id: str) -> None:
@@ -60,9 +74,14 @@ def create_or_merge(zones: Zones, batch: DataFrame, newer_wins: bool = False) ->
     """Create the standard table from ``batch`` if it does not exist, else merge into it.
 
     ``batch`` is standardized (one row per key, helper columns kept). The merged
-    table is written as a new version and switched to only after the write.
+    table is written as a new version and switched to only after the write; a
+    standard table partitioned by scheduled date instead rewrites only the
+    partitions the batch touches.
     """
     table = zones.standard
+    if table.partition_by:
+        create_or_merge_partitioned(table, batch, newer_wins=newer_wins)
+        return table.root
     if not table.exists():
         return table.replace(batch)
     current = table.read()
@@ -82,14 +101,10 @@ def three_zone_run(zones: Zones, topic: DataFrame, run_time: _dt.datetime, spec:
     Returns the standard table as read back after the run.
     """
     run_id = run_id or new_run_id(run_time)
-    messages = decode_envelope(topic, keep_position=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_landing(zones, messages, run_id)
-        events = stop_events(messages, spec, positions=True)
-        append_quality(zones, quality_report(events, run_time, spec), run_id)
-        create_or_merge(zones, standardize_events(events, spec, keep_helpers=True), newer_wins)
-    finally:
-        messages.unpersist()
+    append_landing(zones, decode_envelope(topic, keep_position=True), run_id)
+    events = stop_events(zones.read_landed_run(run_id), spec, positions=True)
+    append_quality(zones, quality_report(events, run_time, spec), run_id)
+    create_or_merge(zones, standardize_events(events, spec, keep_helpers=True), newer_wins)
     return zones.read_standard()
 
 
@@ -103,7 +118,7 @@ def replay_sizes(zones: Zones) -> DataFrame:
 
 def compact_landing(zones: Zones) -> DataFrame:
     """Replace landing by its distinct rows (one per (jsonValue, time) pair), as a new version."""
-    distinct = zones.read_landing().dropDuplicates(["jsonValue", "kafkaMessageTimestamp"])
+    distinct = zones.landing.read().dropDuplicates(["jsonValue", "kafkaMessageTimestamp"])
     zones.landing.replace(distinct.withColumn("run_id", F.lit("compacted")), partition_by=["run_id"])
     return zones.read_landing()
 

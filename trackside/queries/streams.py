@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside.operators.quality import record_as_report
+from trackside.plans.partitioned import PARTITION_COLUMN
 from trackside.plans.store import Table
 from trackside.plans.zones import Zones
 from trackside.session import new_work_dir
@@ -26,7 +27,7 @@ def dump_files(data_dir: str) -> str:
 def _setup(spark: SparkSession, data_dir: str, label: str):
     root = new_work_dir(spark, label)
     stream = jobs.topic_stream(spark, dump_files(data_dir), max_files=MAX_FILES)
-    return Zones(spark, root), stream, f"{root}/_checkpoint"
+    return Zones(spark, root, partition_standard_by=[PARTITION_COLUMN]), stream, f"{root}/_checkpoint"
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:

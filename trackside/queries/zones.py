@@ -133,7 +133,7 @@ def partitioned_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic in consecutive offset batches with newer-wins merges, including a stop and restart."""
-    zones = _zones(spark, "incremental")
+    zones = _zones(spark, "incremental", partition_standard_by=[PARTITION_COLUMN])
     topic = common.topic(spark, data_dir)
     incremental_run(zones, topic, INCREMENTAL_WIDTH, stop_after=2)
     return incremental_run(zones, topic, INCREMENTAL_WIDTH)
