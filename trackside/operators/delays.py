@@ -136,3 +136,12 @@ def station_hourly_traffic(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("type") == "ARRIVAL").alias("arrivals"),
         F.count_if(F.col("type") == "DEPARTURE").alias("departures"),
         F.count_if(F.col("cancelled")).alias("cancelled"))
+
+
+def operator_delay_minutes(rows: DataFrame) -> DataFrame:
+    """Realised delay minutes per operator and departure date: total, late arrivals and their share."""
+    p = passed(rows).where(F.col("operatorShortCode").isNotNull() & F.col("departureDate").isNotNull())
+    return p.groupBy("operatorShortCode", "departureDate").agg(
+        F.count(F.lit(1)).alias("passed_stops"),
+        F.sum(F.greatest(F.col("differenceInMinutes"), F.lit(0))).cast("bigint").alias("delay_minutes"),
+        F.count_if(F.col("differenceInMinutes") > 0).alias("late_stops"))

@@ -140,3 +140,21 @@ def delay_consistency(rows: DataFrame) -> DataFrame:
     back = passed(runs(rows)).withColumn("_prev", prev).where(F.col("actualTime") < F.col("_prev")).select(
         KEY, F.lit("time_goes_back").alias("reason"))
     return mismatch.unionByName(back).distinct()
+
+
+def run_sizes(keyed_events: DataFrame) -> DataFrame:
+    """Per run (trainNumber, raw departureDate): stop events, distinct stops and revisions (messages).
+
+    Runs whose revision count keeps growing point at a producer re-sending a train
+    far more often than it changes.
+    """
+    ev = keyed_events.where(F.col("trainNumber").isNotNull() & F.col("departureDate").isNotNull())
+    per_msg = ev.groupBy("trainNumber", "departureDate", "_partition", "_offset").agg(
+        F.count(F.lit(1)).alias("_n"))
+    msgs = per_msg.groupBy("trainNumber", "departureDate").agg(
+        F.count(F.lit(1)).alias("revisions"), F.sum("_n").cast("bigint").alias("stop_events"))
+    stops = ev.where(F.col("stationShortCode").isNotNull()).groupBy("trainNumber", "departureDate").agg(
+        F.count_distinct(KEY).alias("distinct_stops"))
+    return msgs.join(stops, ["trainNumber", "departureDate"], "left").select(
+        "trainNumber", "departureDate", "stop_events",
+        F.coalesce(F.col("distinct_stops"), F.lit(0)).cast("bigint").alias("distinct_stops"), "revisions")

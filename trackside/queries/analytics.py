@@ -112,3 +112,13 @@ def reporting_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _keyed_events(spark, data_dir)
     return history.reporting_latency(ev, latest_per_key(ev))
 
+
+
+def run_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop events, distinct stops and revisions of every run."""
+    return runs.run_sizes(_keyed_events(spark, data_dir))
+
+
+def operator_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes per operator and departure date."""
+    return delays.operator_delay_minutes(_standard(spark, data_dir))

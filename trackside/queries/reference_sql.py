@@ -534,3 +534,20 @@ SELECT trainNumber, min(ts) AS session_start, max(ts) AS session_end, CAST(count
 FROM (SELECT *, sum(new_session) OVER (PARTITION BY trainNumber ORDER BY ts, part, off
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM flagged)
 GROUP BY trainNumber, sid""")
+
+RUN_SIZES_SQL = _sql(STANDARD_CTE + """
+SELECT m.trainNumber, m.departureDate, m.stop_events, CAST(coalesce(s.distinct_stops, 0) AS BIGINT) AS distinct_stops,
+  m.revisions
+FROM (SELECT trainNumber, departureDate, CAST(count(DISTINCT (part, off)) AS BIGINT) AS revisions,
+             CAST(count(*) AS BIGINT) AS stop_events
+      FROM keyed WHERE trainNumber IS NOT NULL AND departureDate IS NOT NULL GROUP BY 1, 2) m
+LEFT JOIN (SELECT trainNumber, departureDate, count(DISTINCT trainTravelId) AS distinct_stops FROM keyed
+           WHERE trainNumber IS NOT NULL AND departureDate IS NOT NULL AND stationShortCode IS NOT NULL
+           GROUP BY 1, 2) s
+  ON m.trainNumber = s.trainNumber AND m.departureDate = s.departureDate""")
+
+OPERATOR_DELAY_SQL = _sql(STANDARD_CTE + """
+SELECT operatorShortCode, departureDate, CAST(count(*) AS BIGINT) AS passed_stops,
+  CAST(sum(greatest(differenceInMinutes, 0)) AS BIGINT) AS delay_minutes,
+  CAST(count(*) FILTER (WHERE differenceInMinutes > 0) AS BIGINT) AS late_stops
+FROM passed WHERE operatorShortCode IS NOT NULL AND departureDate IS NOT NULL GROUP BY 1, 2""")
