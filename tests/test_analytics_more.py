@@ -1,11 +1,10 @@
 """Jobs without a SQL statement: graph, learning, change history, ranking, profiles, estimates."""
 
 import collections
-import datetime as dt
 
 from pyspark.sql import functions as F
 
-from helpers import BASE, rows_of, topic_df
+from helpers import rows_of, topic_df
 from trackside.operators import history, learn, network, quality
 from trackside.operators.flatten import stop_events
 from trackside.operators.ranking import rank_in_groups

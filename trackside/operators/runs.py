@@ -55,12 +55,6 @@ def delay_propagation(rows: DataFrame) -> DataFrame:
                     "differenceInMinutes", (F.col("differenceInMinutes") - prev).alias("delay_change"))
 
 
-def previous_passed_delay(rows: DataFrame) -> DataFrame:
-    """Passed run rows with the delay of the run's previous passed row (null for the first)."""
-    p = passed(runs(rows))
-    return p.withColumn("prev_delay", F.lag("differenceInMinutes").over(run_window()))
-
-
 def dwell_times(rows: DataFrame) -> DataFrame:
     """Pair each arrival with the first departure of the same run and station not before it."""
     r = runs(rows).where(F.col("stationShortCode").isNotNull() & F.col("scheduledTime").isNotNull())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trackside.feeds import FeedSpec, TRAINS
 from trackside.functions.formats import strict_date, strict_utc_timestamp
-from trackside.functions.keys import key_text, surrogate_key
-from trackside.operators.flatten import OFFSET, PARTITION, POSITION, public, stop_events
+from trackside.functions.keys import surrogate_key
+from trackside.operators.flatten import OFFSET, PARTITION, POSITION, stop_events
 
 KEY = "trainTravelId"
 
@@ -18,10 +18,6 @@ def with_travel_id(events: DataFrame, spec: FeedSpec = TRAINS, name: str = KEY)
     return events.withColumn(name, surrogate_key(*spec.key))
 
 
-def with_key_text(events: DataFrame, spec: FeedSpec = TRAINS, name: str = "key_text") -> DataFrame:
-    return events.withColumn(name, key_text(*spec.key))
-
-
 def recency_order(df: DataFrame, time_col: str = "kafkaMessageTimestamp") -> list[Column]:
     """Newest first: message time, then partition, offset and array position when present."""
     names = [time_col] + [c for c in (PARTITION, OFFSET, POSITION) if c in df.columns]
@@ -78,8 +74,4 @@ def standardize(messages: DataFrame, spec: FeedSpec = TRAINS, keep_helpers: bool
         messages = messages.withColumn("partition", F.lit(None).cast("int")).withColumn(
             "offset", F.lit(None).cast("bigint"))
     events = stop_events(messages, spec, positions=True)
-    return standardize_events(events, spec, keep_helpers)
-
-
-def standard_public(df: DataFrame) -> DataFrame:
-    return public(df)
+    return standardize_events(events, spec, keep_helpers)
\ No newline at end of file

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trackside.feeds import FeedSpec, TRAINS
 from trackside.operators.flatten import public, stop_events
 from trackside.operators.quality import quality_report, record_as_report, report_as_record
-from trackside.operators.standardize import KEY, standardize_events
+from trackside.operators.standardize import standardize_events
 from trackside.operators.upsert import upsert, upsert_newer_wins
 from trackside.plans.partitioned import create_or_merge_partitioned
 from trackside.plans.store import Table
@@ -142,4 +142,4 @@ def standardize_messages(messages: DataFrame, spec: FeedSpec = TRAINS) -> DataFr
 
 
 __all__ = ["Zones", "three_zone_run", "create_or_merge", "append_landing", "append_quality", "compact_landing",
-           "rebuild_standard", "replay_sizes", "standardize_messages", "KEY"]
+           "rebuild_standard", "replay_sizes", "standardize_messages"]
