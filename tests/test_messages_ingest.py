@@ -162,3 +162,13 @@ def test_snapshot_messages_publish(spark, sf001):
                                                  F.lit(0).cast("bigint").alias("offset"), "timestamp",
                                                  F.lit(0).alias("timestampType"))))
     assert ev.where(F.col("trainNumber").isNotNull()).count() > 0
+
+
+def test_inferred_struct_parses_the_values(spark):
+    # Made-up documents for the test.
+    docs = ['{"a":1,"rows":[{"c":1.5,"t":{"u":"x"}}],"r":{"s":true}}', '{"a":2,"b":"y"}']
+    schema = m.infer_struct(decode_envelope(topic_df(spark, docs)))
+    assert schema.simpleString() == ("struct<a:bigint,b:string,r:struct<s:boolean>,"
+                                     "rows:array<struct<c:double,t:struct<u:string>>>>")
+    parsed = spark.createDataFrame([(d,) for d in docs], "v string").select(F.from_json("v", schema).alias("p"))
+    assert parsed.select("p.rows").first()[0][0]["t"]["u"] == "x"
