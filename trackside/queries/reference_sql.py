@@ -36,12 +36,28 @@ def _flat_fields(schema: T.StructType, src: str, renames: dict) -> str:
 
 _TRAIN = T.StructType([f for f in TRAINS.document.fields if f.name != TRAINS.array_field])
 
+
+def _struct(src: str, schema: T.StructType) -> str:
+    return "struct_pack(" + ", ".join(f'"{f.name}" := {_field(src, f.name, f.dataType)}' for f in schema.fields) + ")"
+
+
+_STOP = "stops[pos + 1]"
+_CAUSE_TYPE = TRAINS.element["causes"].dataType.elementType
+_READY_TYPE = TRAINS.element["trainReady"].dataType
+# The nested stop fields: causes as a list of typed structs, trainReady as a typed struct.
+_NESTED = (f"CASE WHEN json_type({_STOP}, '$.causes') = 'ARRAY' THEN list_transform("
+           f"CAST(json_extract({_STOP}, '$.causes') AS JSON[]), lambda c: CASE WHEN json_type(c) = 'OBJECT' "
+           f"THEN {_struct('c', _CAUSE_TYPE)} END) END AS causes, "
+           f"CASE WHEN json_type({_STOP}, '$.trainReady') = 'OBJECT' "
+           f"THEN {_struct(f'json_extract({_STOP}, ' + chr(39) + '$.trainReady' + chr(39) + ')', _READY_TYPE)} END "
+           f"AS trainReady")
+
 # Stop events with their topic position and a row id per stored message; causes stay JSON, trainReady is left out.
-STOP_EVENTS_CTE = f"""
+_STOP_EVENTS_TEMPLATE = f"""
 WITH msg AS (
   SELECT row_number() OVER () AS mid, "partition" AS part, "offset" AS off,
          timezone('UTC', "timestamp") AS kafkaMessageTimestamp, try(decode(value)) AS txt
-  FROM train_messages
+  FROM train_messages {{where}}
 ), doc AS (
   SELECT mid, part, off, kafkaMessageTimestamp,
          CASE WHEN json_valid(txt) THEN CASE WHEN json_type(CAST(txt AS JSON)) = 'OBJECT'
@@ -61,10 +77,13 @@ WITH msg AS (
        {", ".join(f'"{TRAINS.renames.get(f.name, f.name)}"' for f in _TRAIN.fields)},
        {_flat_fields(TRAINS.element, 'stops[pos + 1]', {})},
        CASE WHEN json_type(stops[pos + 1], '$.causes') = 'ARRAY'
-            THEN CAST(json_extract(stops[pos + 1], '$.causes') AS JSON[]) END AS causes_json
+            THEN CAST(json_extract(stops[pos + 1], '$.causes') AS JSON[]) END AS causes_json,
+       {_NESTED}
   FROM exploded
 )"""
 
+STOP_EVENTS_CTE = _STOP_EVENTS_TEMPLATE.replace("{where}", "")
+
 _STRICT_DATE = "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
 _STRICT_TIME = ("CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}Z') "
                 "THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%gZ') END")
@@ -91,21 +110,28 @@ def time_error(c: str) -> str:
 _KEY = "sha1(concat_ws('_', CAST(trainNumber AS VARCHAR), stationShortCode, scheduledTime, type))"
 
 # Stop events with trainTravelId, the latest per key, and the typed standard rows.
-STANDARD_CTE = STOP_EVENTS_CTE + f""", keyed AS (
+_CONVERT = f"""* REPLACE ({strict_date('departureDate')} AS departureDate,
+                    {strict_time('scheduledTime')} AS scheduledTime,
+                    {strict_time('actualTime')} AS actualTime,
+                    {strict_time('liveEstimateTime')} AS liveEstimateTime)"""
+_LATEST_ORDER = "ORDER BY kafkaMessageTimestamp DESC, part DESC, off DESC, pos DESC NULLS LAST"
+_STANDARD_TAIL = f""", keyed AS (
   SELECT *, {_KEY} AS trainTravelId FROM events
 ), latest AS (
   SELECT * FROM keyed
-  QUALIFY row_number() OVER (PARTITION BY trainTravelId
-                             ORDER BY kafkaMessageTimestamp DESC, part DESC, off DESC, pos DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY trainTravelId {_LATEST_ORDER}) = 1
 ), std AS (
-  SELECT * REPLACE ({strict_date('departureDate')} AS departureDate,
-                    {strict_time('scheduledTime')} AS scheduledTime,
-                    {strict_time('actualTime')} AS actualTime,
-                    {strict_time('liveEstimateTime')} AS liveEstimateTime)
-  FROM latest
+  SELECT {_CONVERT} FROM latest
 ), passed AS (
   SELECT * FROM std WHERE actualTime IS NOT NULL AND differenceInMinutes IS NOT NULL
 )"""
+STANDARD_CTE = STOP_EVENTS_CTE + _STANDARD_TAIL
+
+
+def standard_cte(where: str) -> str:
+    """The standard-rows CTE over the messages selected by a ``WHERE`` clause."""
+    return _STOP_EVENTS_TEMPLATE.replace("{where}", where) + _STANDARD_TAIL
+
 
 # Run order inside a (trainNumber, departureDate) run: scheduled time (unknown last),
 # arrivals before departures, then trainTravelId.
@@ -551,3 +577,31 @@ SELECT operatorShortCode, departureDate, CAST(count(*) AS BIGINT) AS passed_stop
   CAST(sum(greatest(differenceInMinutes, 0)) AS BIGINT) AS delay_minutes,
   CAST(count(*) FILTER (WHERE differenceInMinutes > 0) AS BIGINT) AS late_stops
 FROM passed WHERE operatorShortCode IS NOT NULL AND departureDate IS NOT NULL GROUP BY 1, 2""")
+
+_EVENT_COLS = ", ".join(f'"{c}"' for c in TRAINS.event_columns)
+_STD_COLS = _EVENT_COLS + ', "trainTravelId"'
+_FIRST_BATCH = "WHERE \"timestamp\" < TIMESTAMPTZ '2026-03-09 00:00:00+00'"
+
+FLATTEN_SQL = _sql(STOP_EVENTS_CTE + f"\nSELECT {_EVENT_COLS} FROM events")
+
+LATEST_EVENTS_PER_KEY_SQL = _sql(STANDARD_CTE + f"\nSELECT {_STD_COLS} FROM latest")
+
+STANDARD_ROWS_SQL = _sql(STANDARD_CTE + f"\nSELECT {_STD_COLS} FROM std")
+
+FIRST_BATCH_STANDARD_SQL = _sql(standard_cte(_FIRST_BATCH) + f"\nSELECT {_STD_COLS} FROM std")
+
+STALE_MERGE_SQL = _sql(STOP_EVENTS_CTE + f""", keyed AS (
+  SELECT *, {_KEY} AS trainTravelId,
+         kafkaMessageTimestamp < TIMESTAMP '2026-03-09 00:00:00' AS first_batch FROM events
+), latest AS (
+  SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY trainTravelId, first_batch {_LATEST_ORDER}) = 1
+), std AS (
+  SELECT {_CONVERT} FROM latest
+)
+SELECT {_STD_COLS} FROM std WHERE first_batch
+UNION ALL
+SELECT {_STD_COLS} FROM std s WHERE NOT first_batch
+  AND NOT EXISTS (SELECT 1 FROM std f WHERE f.first_batch AND f.trainTravelId = s.trainTravelId)""")
+
+PARTITIONED_STANDARD_SQL = _sql(STANDARD_CTE + f"""
+SELECT {_STD_COLS}, CAST(scheduledTime AS DATE) AS scheduled_date FROM std""")
