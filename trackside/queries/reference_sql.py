@@ -605,3 +605,14 @@ SELECT {_STD_COLS} FROM std s WHERE NOT first_batch
 
 PARTITIONED_STANDARD_SQL = _sql(STANDARD_CTE + f"""
 SELECT {_STD_COLS}, CAST(scheduledTime AS DATE) AS scheduled_date FROM std""")
+
+_PROFILE_CHECKS = {"departureDate": date_error, "scheduledTime": time_error, "actualTime": time_error,
+                   "liveEstimateTime": time_error}
+
+COLUMN_PROFILE_SQL = _sql(STOP_EVENTS_CTE + "\n" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS "rows",
+      CAST(count(*) FILTER (WHERE "{c}" IS NULL) AS BIGINT) AS nulls,
+      CAST(count(DISTINCT "{c}") AS BIGINT) AS distinct_values,
+      {f'CAST(count(*) FILTER (WHERE {_PROFILE_CHECKS[c](chr(34) + c + chr(34))}) AS BIGINT)'
+       if c in _PROFILE_CHECKS else 'CAST(NULL AS BIGINT)'} AS format_errors FROM events"""
+    for c in TRAINS.event_columns))
