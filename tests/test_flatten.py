@@ -38,3 +38,11 @@ def test_narrow_aggregate_over_events(spark, sf001):
     ev = common.events(spark, sf001)
     r = ev.agg(F.count(F.lit(1)), F.count("trainNumber"), F.sum("differenceInMinutes")).first()
     assert r[0] == 29717 and r[1] == 29717 - 123
+
+
+def test_optional_parsed_flag(spark):
+    ev = stop_events(decode_envelope(topic_df(spark, ODD_VALUES)), parsed_flag="parsed")
+    flags = [(r["trainNumber"], r["parsed"]) for r in ev.collect()]
+    # the mistyped document's stop, the three empty stops and the empty object are parsed objects
+    assert sum(1 for _, ok in flags if ok) == 1 + 3 + 1
+    assert sum(1 for _, ok in flags if ok is False) == 5 and ev.columns[13] == "parsed"
