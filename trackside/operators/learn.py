@@ -38,7 +38,7 @@ def delay_forecast(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     delay, 0 without one) of training arrivals of the same train category with
     the same "has a previous delay" flag; categories with few training rows use
     the flag's overall median. Medians minimise absolute error, which is the
-    measure the forecast is judged by; per-station corrections were tried and
+    measure the forecast is evaluated with; per-station corrections were tried and
     overfit the small per-station samples.
     """
     ex = arrival_examples(rows).withColumn("has_prev", F.col("prev_delay").isNotNull()).withColumn(

@@ -63,7 +63,7 @@ def _partial_counters(spec: FeedSpec) -> list[Column]:
     return cols
 
 
-def _totals(grouped: DataFrame, spec: FeedSpec, by: list[str]) -> list[Column]:
+def _totals(spec: FeedSpec) -> list[Column]:
     sums = ["total_train_travel_records"] + [f"missing_{c}" for c in spec.required] + [DATE_ANOMALY, TIME_ANOMALY]
     out = {name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in sums}
     out["duplicate_records"] = F.coalesce(
@@ -76,8 +76,8 @@ def quality_counts(events: DataFrame, spec: FeedSpec = TRAINS, by: list[str] | N
     by = by or []
     grouped = events.groupBy(*by, *spec.key).agg(*_partial_counters(spec))
     if by:
-        return grouped.groupBy(*by).agg(*_totals(grouped, spec, by))
-    return grouped.agg(*_totals(grouped, spec, by))
+        return grouped.groupBy(*by).agg(*_totals(spec))
+    return grouped.agg(*_totals(spec))
 
 
 def quality_report(events: DataFrame, run_time, spec: FeedSpec = TRAINS) -> DataFrame:

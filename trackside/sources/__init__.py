@@ -1 +1 @@
-"""Sources and sinks: topics, saved API snapshots and the reference registers."""
+"""Sources and sinks: topics, saved API snapshots and the station, cause and operator registers."""
