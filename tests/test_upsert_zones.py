@@ -122,9 +122,9 @@ def test_rebuild_and_compaction(spark, workdir):
     assert rebuilt.count() == 6
 
 
-def test_incremental_on_partitioned_standard(spark, sf001, workdir):
+def test_incremental_on_unpartitioned_standard(spark, sf001, workdir):
     topic = topic_dump(spark, sf001)
-    zones = Zones(spark, workdir, partition_standard_by=[PARTITION_COLUMN])
+    zones = Zones(spark, workdir, partition_standard_by=[])
     incremental_run(zones, topic, 150, stop_after=2)
     out = incremental_run(zones, topic, 150)
     assert _rows(out) == _rows(standardize(decode_envelope(topic, keep_position=True)))

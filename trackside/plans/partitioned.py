@@ -50,6 +50,8 @@ def create_or_merge_partitioned(table: Table, batch: DataFrame, key: str = KEY,
                             .select(PARTITION_COLUMN))
                .distinct())
     dates = [r[0] for r in touched.collect()]
+    if not dates:
+        return
     affected = current.where(_date_filter(dates))
     incoming = rows.select(*current.columns)
     merged = upsert_newer_wins(affected, incoming, key) if newer_wins else upsert(affected, incoming, key)

@@ -139,7 +139,7 @@ class Table:
             return
         stage = f"{self.root}/_staging/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
         df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(stage)
-        staged = self.spark.read.option("basePath", stage).parquet(stage)
+        staged = self.spark.read.schema(df.schema).option("basePath", stage).parquet(stage)
         (staged.select(*df.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by).parquet(cur[1]))
 

@@ -27,7 +27,7 @@ from trackside.operators.flatten import public, stop_events
 from trackside.operators.quality import quality_report, record_as_report, report_as_record
 from trackside.operators.standardize import standardize_events
 from trackside.operators.upsert import upsert, upsert_newer_wins
-from trackside.plans.partitioned import create_or_merge_partitioned
+from trackside.plans.partitioned import PARTITION_COLUMN, create_or_merge_partitioned, with_scheduled_date
 from trackside.plans.store import Table
 from trackside.sources.topic import decode_envelope
 
@@ -35,13 +35,17 @@ from trackside.sources.topic import decode_envelope
 class Zones:
     """The landing, quality and standard tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_standard_by: list[str] | None = None):
-        """``partition_standard_by=[PARTITION_COLUMN]`` keeps the standard table partitioned by scheduled date."""
+    def __init__(self, spark: SparkSession, root: str, partition_standard_by: list[str] | None = (PARTITION_COLUMN,)):
+        """The standard table is partitioned by scheduled date unless ``partition_standard_by`` is empty.
+
+        Partitioned, a merge rewrites only the dates its batch touches; unpartitioned,
+        every merge rewrites the whole table as a new version.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.landing = Table(spark, f"{self.root}/landing")
         self.quality = Table(spark, f"{self.root}/quality")
-        self.standard = Table(spark, f"{self.root}/standard", partition_by=partition_standard_by)
+        self.standard = Table(spark, f"{self.root}/standard", partition_by=list(partition_standard_by or []))
 
     def read_landing(self) -> DataFrame:
         return self.landing.read().select("jsonValue", "kafkaMessageTimestamp")
@@ -132,7 +136,7 @@ def rebuild_standard(zones: Zones, spec: FeedSpec = TRAINS) -> DataFrame:
     landing = zones.read_landing()
     events = stop_events(landing, spec, positions=False)
     rebuilt = standardize_events(events, spec)
-    zones.standard.replace(rebuilt)
+    zones.standard.replace(with_scheduled_date(rebuilt) if zones.standard.partition_by else rebuilt)
     return zones.read_standard()
 
 

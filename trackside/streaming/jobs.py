@@ -19,6 +19,7 @@ from trackside.operators.sessions import GAP_SECONDS, as_intervals, merge_sessio
 from trackside.operators.standardize import KEY, standardize_events
 from trackside.plans.store import Table
 from trackside.plans.zones import Zones, append_landing, append_quality, create_or_merge
+from trackside.session import shared_dir
 from trackside.sources.topic import decode_envelope
 
 WINDOW_SECONDS = 15 * 60
@@ -95,9 +96,10 @@ def _window_keys(rows: DataFrame) -> DataFrame:
 def update_windows(zones: Zones, windows: Table, batch: DataFrame) -> None:
     """Merge a micro-batch into the state, then recompute only the windows it touched.
 
-    Touched windows are those of the batch's rows and of the rows they replace
-    (read from the version the merge supersedes, which stays in place). Their
-    counts are recomputed from the new state; every other window is kept.
+    Touched windows are those of the batch's rows and of the rows they replace.
+    They are checkpointed before the merge, because a partitioned state table is
+    overwritten in place and the replaced rows are gone afterwards. Their counts
+    are recomputed from the new state; every other window is kept.
     """
     messages = decode_envelope(batch, keep_position=True)
     rows = standardize_events(stop_events(messages, TRAINS, positions=True), TRAINS, keep_helpers=True)
@@ -107,7 +109,8 @@ def update_windows(zones: Zones, windows: Table, batch: DataFrame) -> None:
         if zones.standard.exists():
             old = zones.standard.read().join(rows.select(KEY), KEY, "left_semi")
             touched = touched.unionByName(_window_keys(old))
-        touched = touched.distinct()
+        shared_dir(zones.spark)
+        touched = touched.distinct().checkpoint(eager=True)
         create_or_merge(zones, rows, newer_wins=True)
         state = public(zones.standard.read())
         stations = touched.select("stationShortCode").distinct()
