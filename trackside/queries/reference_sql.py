@@ -616,3 +616,14 @@ COLUMN_PROFILE_SQL = _sql(STOP_EVENTS_CTE + "\n" + " UNION ALL ".join(
       {f'CAST(count(*) FILTER (WHERE {_PROFILE_CHECKS[c](chr(34) + c + chr(34))}) AS BIGINT)'
        if c in _PROFILE_CHECKS else 'CAST(NULL AS BIGINT)'} AS format_errors FROM events"""
     for c in TRAINS.event_columns))
+
+
+def _report_over(where: str, run_time: str) -> str:
+    return (_STOP_EVENTS_TEMPLATE.replace("{where}", where) + f"""
+SELECT {_TOTALS}, TIMESTAMP '{run_time}' AS data_quality_generation_time
+FROM (SELECT {_COUNTERS} FROM events GROUP BY trainNumber, stationShortCode, scheduledTime, type)""")
+
+
+QUALITY_HISTORY_SQL = _sql(
+    "SELECT * FROM (" + _report_over(_FIRST_BATCH, "2026-03-09 00:00:00") + ") UNION ALL SELECT * FROM ("
+    + _report_over("WHERE \"timestamp\" >= TIMESTAMPTZ '2026-03-09 00:00:00+00'", "2026-03-17 00:00:00") + ")")
