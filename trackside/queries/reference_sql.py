@@ -627,3 +627,32 @@ FROM (SELECT {_COUNTERS} FROM events GROUP BY trainNumber, stationShortCode, sch
 QUALITY_HISTORY_SQL = _sql(
     "SELECT * FROM (" + _report_over(_FIRST_BATCH, "2026-03-09 00:00:00") + ") UNION ALL SELECT * FROM ("
     + _report_over("WHERE \"timestamp\" >= TIMESTAMPTZ '2026-03-09 00:00:00+00'", "2026-03-17 00:00:00") + ")")
+
+
+def _typed_struct(src: str, schema: T.StructType, depth: int = 0) -> str:
+    """A DuckDB struct of ``schema`` read from JSON ``src`` with the same per-field typing, nested included."""
+    parts = []
+    for f in schema.fields:
+        path = f"'$.{f.name}'"
+        if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType):
+            var = f"e{depth}"
+            inner = _typed_struct(var, f.dataType.elementType, depth + 1)
+            expr = (f"CASE WHEN json_type({src}, {path}) = 'ARRAY' THEN list_transform("
+                    f"CAST(json_extract({src}, {path}) AS JSON[]), lambda {var}: "
+                    f"CASE WHEN json_type({var}) = 'OBJECT' THEN {inner} END) END")
+        elif isinstance(f.dataType, T.StructType):
+            inner = _typed_struct(f"json_extract({src}, {path})", f.dataType, depth + 1)
+            expr = f"CASE WHEN json_type({src}, {path}) = 'OBJECT' THEN {inner} END"
+        else:
+            expr = _field(src, f.name, f.dataType)
+        parts.append(f'"{f.name}" := {expr}')
+    return "struct_pack(" + ", ".join(parts) + ")"
+
+
+ENCODED_DOCUMENTS_SQL = _sql(f"""
+WITH msg AS (SELECT "partition" AS part, "offset" AS off, try(decode(value)) AS txt FROM train_messages),
+doc AS (SELECT part, off, CAST(txt AS JSON) AS d FROM msg
+        WHERE json_valid(txt) AND json_type(CASE WHEN json_valid(txt) THEN CAST(txt AS JSON) END) = 'OBJECT')
+SELECT CAST(part AS INTEGER) AS "partition", off AS "offset",
+  encode(CAST(to_json({_typed_struct('d', TRAINS.document)}) AS VARCHAR)) AS value
+FROM doc""")
