@@ -106,7 +106,11 @@ def run_features(keyed_events: DataFrame) -> DataFrame:
 
 
 def cancellation_risk(keyed_events: DataFrame) -> DataFrame:
-    """Logistic-regression risk that a run ends cancelled, trained on earlier departure dates."""
+    """Logistic-regression risk that a run ends cancelled, trained on earlier departure dates.
+
+    When the training runs hold only one outcome there is nothing to separate,
+    and every run gets the Laplace-smoothed training rate (positives + 1) / (runs + 2).
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -121,8 +125,13 @@ def cancellation_risk(keyed_events: DataFrame) -> DataFrame:
                                 outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
     train = runs.where(F.col("is_train"))
+    counts = train.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("p")).first()
+    split = F.when(F.col("is_train"), "train").otherwise("test").alias("split")
+    if counts["p"] == 0 or counts["p"] == counts["n"]:
+        rate = (counts["p"] + 1.0) / (counts["n"] + 2.0)
+        return runs.select("trainNumber", "departureDate", (F.col("label") > 0).alias("cancelled"),
+                           F.lit(rate).alias("risk"), split)
     fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
     scored = fitted.transform(runs)
     return scored.select("trainNumber", "departureDate", (F.col("label") > 0).alias("cancelled"),
-                         vector_to_array("probability")[1].alias("risk"),
-                         F.when(F.col("is_train"), "train").otherwise("test").alias("split"))
+                         vector_to_array("probability")[1].alias("risk"), split)
