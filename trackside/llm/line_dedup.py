@@ -71,7 +71,11 @@ def _build_filters(counts: DataFrame, min_docs: int, shards: int) -> DataFrame:
 
 def index_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, shards: int = 256) -> LineIndex:
     """Index every line of ``docs`` with at least ``min_chars`` characters."""
-    references = _line_keys(docs, min_chars).select(*KEY, "doc_id").distinct().checkpoint()
+    return _index(_line_keys(docs, min_chars), min_chars, min_docs, shards)
+
+
+def _index(lines: DataFrame, min_chars: int, min_docs: int, shards: int = 256) -> LineIndex:
+    references = lines.select(*KEY, "doc_id").distinct().checkpoint()
     counts = _count(references).where(F.col("n_docs") >= 1).checkpoint()
     return LineIndex(references, counts, _build_filters(counts, min_docs, shards).checkpoint(), min_chars, min_docs, shards)
 
@@ -147,9 +151,9 @@ def _possibly_repeated(lines: DataFrame, index: LineIndex) -> DataFrame:
         test, f"doc_id {ids}, _row long, line int, hi long, lo long")
 
 
-def dropped_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
+def _dropped_lines(lines: DataFrame, index: LineIndex) -> DataFrame:
     """``doc_id, _row, gone``: the numbers (from 0) of the lines each document loses."""
-    maybe = _possibly_repeated(_line_keys(docs, index.min_chars), index)
+    maybe = _possibly_repeated(lines, index)
     repeated = index.counts.where(F.col("n_docs") >= index.min_docs)
     return (maybe.join(repeated, KEY).where(F.col("doc_id") != F.col("last_doc"))
             .groupBy("doc_id", "_row").agg(F.collect_set("line").alias("gone")))
@@ -163,8 +167,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, min_cha
     stays. Shorter and rarer lines are kept as they are. A null or empty text is one empty line
     and comes back as an empty text. Rows repeated under one id are one holder and lose the same lines.
     """
-    index = index or index_lines(docs, min_chars, min_docs)
-    gone = dropped_lines(docs, index).withColumnsRenamed({"doc_id": "_id", "_row": "_hash"})
+    keys = _line_keys(docs, index.min_chars if index else min_chars).checkpoint()
+    gone = _dropped_lines(keys, index or _index(keys, min_chars, min_docs)).withColumnsRenamed({"doc_id": "_id", "_row": "_hash"})
     both = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]) & (row_hash("text") == gone["_hash"]), "left")
     lines = _lines(F.col("text"))
     kept = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
