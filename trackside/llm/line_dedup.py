@@ -152,11 +152,11 @@ def _possibly_repeated(lines: DataFrame, index: LineIndex) -> DataFrame:
 
 
 def _dropped_lines(lines: DataFrame, index: LineIndex) -> DataFrame:
-    """``doc_id, _row, gone``: the numbers (from 0) of the lines each document loses."""
+    """``doc_id, _row, _gone``: the numbers (from 0) of the lines each document loses."""
     maybe = _possibly_repeated(lines, index)
     repeated = index.counts.where(F.col("n_docs") >= index.min_docs)
     return (maybe.join(repeated, KEY).where(F.col("doc_id") != F.col("last_doc"))
-            .groupBy("doc_id", "_row").agg(F.collect_set("line").alias("gone")))
+            .groupBy("doc_id", "_row").agg(F.collect_set("line").alias("_gone")))
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
@@ -171,8 +171,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, min_cha
     gone = _dropped_lines(keys, index or _index(keys, min_chars, min_docs)).withColumnsRenamed({"doc_id": "_id", "_row": "_hash"})
     both = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]) & (row_hash("text") == gone["_hash"]), "left")
     lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
-    result = {"n_lines": F.size(lines).cast("long"), "n_dropped": F.coalesce(F.size("gone"), F.lit(0)).cast("long"), "text": text}
+    kept = F.filter(lines, lambda _, i: ~F.array_contains("_gone", i))
+    text = F.when(F.col("_gone").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
+    result = {"n_lines": F.size(lines).cast("long"), "n_dropped": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"), "text": text}
     return both.select(*[F.col(f"`{c}`") for c in docs.columns if c not in result],
                        *[value.alias(name) for name, value in result.items()])
