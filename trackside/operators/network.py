@@ -10,6 +10,8 @@ only the last round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +46,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Each round takes the smallest label among a node and its neighbours, then
@@ -53,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     links = _both_ways(edges).checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("_nl"))
         step = labels.join(nbr.withColumnRenamed("src", "node"), "node", "left").select(
@@ -70,13 +72,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels
 
 
-def hop_distances(edges: DataFrame, origin: str, max_rounds: int = 100_000) -> DataFrame:
+def hop_distances(edges: DataFrame, origin: str) -> DataFrame:
     """Fewest hops from ``origin`` to every reachable node (breadth-first, one join per hop)."""
     spark = edges.sparkSession
     links = _both_ways(edges).checkpoint()
     visited = spark.createDataFrame([(origin, 0)], "node string, hops int").checkpoint()
     frontier = visited
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         nxt = (frontier.join(links, frontier["node"] == links["src"]).select(F.col("dst").alias("node"))
                .distinct().join(visited, "node", "left_anti")
                .withColumn("hops", F.lit(hop))).checkpoint()

@@ -35,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only when neither is set, as in a local test session, a fresh temporary
-    folder is made and registered as the checkpoint folder.
+    folder is made and registered as the checkpoint folder. A cluster without
+    either setting is an error: its machines would not see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -45,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="trackside-")
     spark.sparkContext.setCheckpointDir(local)
     return local
