@@ -13,23 +13,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
+def is_complete_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value; null, blank, cut off or followed by anything else is not.
+
+    Put in front of another element, only a single value makes an array of two. (``json_array_length``
+    would be shorter, but does not return for some cut-off texts.)
+    """
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>")
+    return F.coalesce(F.size(array) == 2, F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object (a repeated field name is allowed)."""
+    return is_complete_json(text) & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+
+
+def is_json_array(text: Column) -> Column:
+    """Whether a text is exactly one JSON array."""
+    return is_complete_json(text) & F.coalesce(text.rlike(r"^\s*\["), F.lit(False))
 
 
 def with_document(df: DataFrame, text: Column, schema: T.StructType, name: str = "_doc") -> DataFrame:
     """Add the parsed document ``name`` and its validity flag ``<name>_ok``.
 
     Names match exactly; undeclared fields are ignored and a field of the wrong
-    type is null on its own. A text that is null, not valid JSON or not an
-    object is not valid: every field read through :func:`field` is null, never
-    a partly read value. Only rows the parser flags as imperfect get the extra
-    syntax check.
+    type is null on its own. A text that is not exactly one JSON object is not
+    valid: every field read through :func:`field` is null, never a partly read value.
     """
-    with_flag = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    parsed = df.withColumn(name, F.from_json(text, with_flag, {"columnNameOfCorruptRecord": CORRUPT}))
-    doc = F.col(name)
-    ok = doc.isNotNull() & (doc[CORRUPT].isNull() | F.json_object_keys(text).isNotNull())
-    return parsed.withColumn(f"{name}_ok", ok)
+    return df.withColumn(name, F.from_json(text, schema)).withColumn(f"{name}_ok", F.col(name).isNotNull() & is_json_object(text))
 
 
 def field(name: str, field_name: str) -> Column:

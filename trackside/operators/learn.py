@@ -16,8 +16,8 @@ from trackside.operators.standardize import KEY
 
 # Training uses departure dates before this day; predictions cover the rest.
 TRAIN_BEFORE = _dt.date(2026, 3, 12)
-# Smallest number of training rows a train category needs to get its own correction.
-MIN_GROUP_ROWS = 50
+# A train category's own correction weighs as much as the overall one at this many training rows.
+PRIOR_ROWS = 50
 
 
 def arrival_examples(rows: DataFrame) -> DataFrame:
@@ -35,9 +35,9 @@ def delay_forecast(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Predict each held-out arrival's delay: the previous passed delay plus a learned correction.
 
     The correction is the median residual (delay minus the previous passed
-    delay, 0 without one) of training arrivals of the same train category with
-    the same "has a previous delay" flag; categories with few training rows use
-    the flag's overall median. Medians minimise absolute error, which is the
+    delay, 0 without one) of training arrivals with the same "has a previous delay"
+    flag: the train category's median, drawn towards that of all categories, the
+    more so the fewer rows the category has. Medians minimise absolute error, which is the
     measure the forecast is evaluated with; per-station corrections were tried and
     overfit the small per-station samples.
     """
@@ -47,12 +47,13 @@ def delay_forecast(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     train = ex.where(F.col("is_train"))
     med = F.percentile_approx("residual", 0.5, accuracy)
     per_group = train.groupBy("trainCategory", "has_prev").agg(
-        F.count(F.lit(1)).alias("_n"), med.alias("_group_shift")).where(F.col("_n") >= MIN_GROUP_ROWS)
+        F.count(F.lit(1)).alias("_n"), med.alias("_group_shift"))
     overall = train.groupBy("has_prev").agg(med.alias("_shift"))
     test = ex.where(~F.col("is_train"))
     scored = (test.join(F.broadcast(overall), "has_prev", "left")
-              .join(per_group.drop("_n"), ["trainCategory", "has_prev"], "left"))
-    shift = F.coalesce(F.col("_group_shift"), F.col("_shift"), F.lit(0)).cast("double")
+              .join(per_group, ["trainCategory", "has_prev"], "left"))
+    n, zero = F.coalesce("_n", F.lit(0)), F.lit(0)
+    shift = (n * F.coalesce("_group_shift", zero) + PRIOR_ROWS * F.coalesce("_shift", zero)) / (n + PRIOR_ROWS)
     return scored.select(KEY, (F.col("base") + shift).alias("predicted_delay"))
 
 
@@ -97,7 +98,7 @@ def run_features(keyed_events: DataFrame) -> DataFrame:
         *run, dep.alias("departure_day"),
         *[F.coalesce(F.col("f." + c), F.lit("unknown")).alias(c) for c in RISK_CATEGORIES],
         F.col("f.stops").cast("double").alias("stops"),
-        F.coalesce(F.hour(first_time), F.lit(-1)).cast("double").alias("first_hour"),
+        F.coalesce(F.floor(F.unix_seconds(first_time) / 3600) % 24, F.lit(-1)).cast("double").alias("first_hour"),
         F.coalesce(F.dayofweek(dep), F.lit(0)).cast("double").alias("weekday"),
         F.coalesce((F.unix_seconds(first_time) - F.unix_seconds(F.col("f.kafkaMessageTimestamp"))) / 3600.0,
                    F.lit(0.0)).alias("lead_hours"),
@@ -108,8 +109,9 @@ def run_features(keyed_events: DataFrame) -> DataFrame:
 def cancellation_risk(keyed_events: DataFrame) -> DataFrame:
     """Logistic-regression risk that a run ends cancelled, trained on earlier departure dates.
 
-    When the training runs hold only one outcome there is nothing to separate,
-    and every run gets the Laplace-smoothed training rate (positives + 1) / (runs + 2).
+    Every training run counts for both outcomes, for the one it did not have with a weight of
+    one over the number of runs. This adds one run's worth to either outcome, so the model is
+    also defined where all runs ended alike. Without training runs the risk is one half.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -123,15 +125,17 @@ def cancellation_risk(keyed_events: DataFrame) -> DataFrame:
                             outputCols=[c + "_oh" for c in RISK_CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[c + "_oh" for c in RISK_CATEGORIES] + RISK_NUMBERS,
                                 outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    model = LogisticRegression(featuresCol="features", labelCol="outcome", weightCol="weight", regParam=0.01,
+                               maxIter=50)
     train = runs.where(F.col("is_train"))
-    counts = train.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("p")).first()
+    count = train.count()
     split = F.when(F.col("is_train"), "train").otherwise("test").alias("split")
-    if counts["p"] == 0 or counts["p"] == counts["n"]:
-        rate = (counts["p"] + 1.0) / (counts["n"] + 2.0)
+    if count == 0:
         return runs.select("trainNumber", "departureDate", (F.col("label") > 0).alias("cancelled"),
-                           F.lit(rate).alias("risk"), split)
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
+                           F.lit(0.5).alias("risk"), split)
+    both = train.withColumn("outcome", F.explode(F.array(F.lit(0.0), F.lit(1.0)))).withColumn(
+        "weight", F.when(F.col("outcome") == F.col("label"), 1.0).otherwise(0.0) + 1.0 / count)
+    fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(both)
     scored = fitted.transform(runs)
     return scored.select("trainNumber", "departureDate", (F.col("label") > 0).alias("cancelled"),
                          vector_to_array("probability")[1].alias("risk"), split)

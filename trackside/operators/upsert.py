@@ -1,17 +1,16 @@
 """Keyed upserts of a deduplicated batch into a current-state table.
 
-Both forms only read the target's rows whose keys occur in the batch: the
-batch's key column is the small side of a semi/anti join, which adaptive
-execution broadcasts when its measured size allows and shuffles otherwise.
+The plain form drops the target's rows whose keys occur in the batch; adaptive execution
+broadcasts the batch's keys when their measured size allows. The newer-wins form ranks
+both tables' rows by key in one shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.operators.flatten import OFFSET, PARTITION, POSITION
-from trackside.operators.standardize import KEY
+from trackside.operators.standardize import KEY, latest_per_key, recency_order
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:
@@ -24,14 +23,6 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:
     return kept.unionByName(source.select(*target.columns))
 
 
-def recency(df: DataFrame, time_col: str = "kafkaMessageTimestamp", ties: bool = True) -> Column:
-    """A comparable struct: message time, then partition, offset and array position if present."""
-    parts = [F.col(time_col).alias("t")]
-    if ties:
-        parts += [F.col(c).alias(c) for c in (PARTITION, OFFSET, POSITION) if c in df.columns]
-    return F.struct(*parts)
-
-
 def upsert_newer_wins(target: DataFrame, source: DataFrame, key: str = KEY,
                       time_col: str = "kafkaMessageTimestamp") -> DataFrame:
     """Replace a matched row only when the incoming row is newer.
@@ -40,11 +31,7 @@ def upsert_newer_wins(target: DataFrame, source: DataFrame, key: str = KEY,
     ``_partition``, ``_offset`` and ``_position``, equal times are broken by
     them (higher wins). Fully equal rows keep the target. New keys are inserted.
     """
-    ties = all(c in target.columns and c in source.columns for c in (PARTITION, OFFSET, POSITION))
-    src = source.withColumn("_rank", recency(source, time_col, ties))
-    tgt = target.withColumn("_rank", recency(target, time_col, ties))
-    matched = tgt.join(src.select(key), on=key, how="left_semi").select(key, F.col("_rank").alias("_t_rank"))
-    winners = src.join(matched, on=key, how="left").where(
-        F.col("_t_rank").isNull() | (F.col("_rank") > F.col("_t_rank"))).drop("_t_rank", "_rank")
-    kept = target.join(winners.select(key), on=key, how="left_anti").select(*target.columns)
-    return kept.unionByName(winners.select(*target.columns))
+    both = target.withColumn("_stored", F.lit(True)).unionByName(
+        source.select(*target.columns).withColumn("_stored", F.lit(False)))
+    newest = latest_per_key(both, key, [*recency_order(both, time_col), F.col("_stored").desc()])
+    return newest.select(*target.columns)

@@ -1,18 +1,18 @@
 """Incremental processing of a topic in consecutive offset batches.
 
-The batch plan (each partition's first offset and a fixed offset width per
-batch, like a consumer's ``maxOffsetsPerTrigger``) is stored with the tables, so
-a restarted job splits the topic exactly as before. Every batch:
+Each batch starts where the last committed one ended, partition by partition, so
+messages and partitions that appear between runs are picked up by the next run. A batch:
 
-1. lands its messages under ``run_id=batch-<n>`` (a replay overwrites the same folder: exactly once),
+1. lands its messages under ``run_id=batch-<n>``,
 2. appends its quality report under the same run id,
 3. merges its standardized rows newer-wins into the standard table,
-4. commits ``n`` to the offsets log.
+4. commits ``n`` and the end offset of every partition to the offsets log.
 
 A job stopped anywhere resumes after the last committed batch. A batch that was
-merged but not yet committed is simply redone: steps 1 and 2 overwrite their
-own folders and a newer-wins merge of the same rows changes nothing. The end
-state equals one full standardize over the topic, whatever the batch width.
+merged but not yet committed is simply redone, perhaps with newer messages added:
+steps 1 and 2 overwrite their own folders and a newer-wins merge of the same rows
+changes nothing. The end state equals one full standardize over the topic, whatever the
+batch width.
 """
 
 from __future__ import annotations
@@ -31,68 +31,63 @@ from trackside.plans.zones import Zones, append_landing, append_quality, create_
 from trackside.sources.topic import decode_envelope, offset_range_filter
 
 
-class OffsetBatches:
-    """The stored batch plan and the log of committed batches of one job."""
+class OffsetLog:
+    """The end offsets (exclusive) that each committed batch of one job reached."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.plan = Table(spark, f"{root.rstrip('/')}/_batch_plan")
         self.log = Table(spark, f"{root.rstrip('/')}/_offsets")
 
-    def ensure_plan(self, topic: DataFrame, width: int) -> DataFrame:
-        if not self.plan.exists():
-            bounds = topic.groupBy("partition").agg(F.min("offset").alias("first_offset"),
-                                                    F.max("offset").alias("last_offset"))
-            self.plan.replace(bounds.withColumn("width", F.lit(int(width)).cast("bigint")).coalesce(1))
-        return self.plan.read()
-
-    def batch_count(self) -> int:
-        row = self.plan.read().agg(F.max(F.ceil((F.col("last_offset") - F.col("first_offset") + 1)
-                                                / F.col("width")))).first()
-        return int(row[0] or 0)
-
-    def ranges(self, batch: int) -> dict:
-        """Offset range of every partition in ``batch`` (one small row per topic partition)."""
-        rows = self.plan.read().collect()
-        return {int(r["partition"]): (int(r["first_offset"]) + batch * int(r["width"]),
-                                      int(r["first_offset"]) + (batch + 1) * int(r["width"]))
-                for r in rows}
-
-    def committed(self) -> int:
-        """Number of batches committed so far (batches run 0, 1, 2, ...)."""
+    def committed(self) -> tuple[int, dict[int, int]]:
+        """Number of the next batch, and every partition's end so far (one small row per partition)."""
         if not self.log.exists():
-            return 0
-        top = self.log.read().agg(F.max("batch")).first()[0]
-        return 0 if top is None else int(top) + 1
+            return 0, {}
+        rows = self.log.read().groupBy("partition").agg(F.max("end_offset").alias("end"), F.max("batch").alias("batch")).collect()
+        return max(r["batch"] for r in rows) + 1, {r["partition"]: r["end"] for r in rows}
 
-    def commit(self, batch: int) -> None:
-        row = self.spark.createDataFrame([(batch, _dt.datetime.now(_dt.timezone.utc))],
-                                         "batch int, committed_at timestamp")
-        self.log.append(row, f"batch-{batch:06d}")
+    def commit(self, batch: int, ranges: dict[int, tuple[int, int]]) -> None:
+        now = _dt.datetime.now(_dt.timezone.utc)
+        rows = self.spark.createDataFrame([(batch, p, end, now) for p, (_, end) in ranges.items()],
+                                          "batch int, partition int, end_offset bigint, committed_at timestamp")
+        self.log.append(rows.coalesce(1), f"batch-{batch:06d}")
 
 
-def incremental_run(zones: Zones, topic: DataFrame, width: int, spec: FeedSpec = TRAINS,
+def next_ranges(topic: DataFrame, ends: dict[int, int], width: int | None) -> dict[int, tuple[int, int]]:
+    """The next offsets of every partition that has messages beyond ``ends``; at most ``width`` of them.
+
+    A range starts at an offset that exists, so gaps of any length cost no empty batches.
+    """
+    beyond = topic.where(offset_range_filter({p: (end, None) for p, end in ends.items()}))
+    rows = beyond.where(F.col("partition").isNotNull() & F.col("offset").isNotNull()).groupBy("partition").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+    return {r["partition"]: (r["first"], r["last"] + 1 if width is None else min(r["first"] + width, r["last"] + 1))
+            for r in rows}
+
+
+def incremental_run(zones: Zones, topic: DataFrame, width: int | None = None, spec: FeedSpec = TRAINS,
                     stop_after: int | None = None) -> DataFrame:
-    """Process the topic in offset batches of ``width`` per partition, resuming after the last commit.
+    """Process what is new in the topic, in batches of ``width`` offsets per partition (default: all at once).
 
     ``stop_after`` ends the job after that many batches of this call (a planned
     stop); calling again resumes. Returns the standard table as read back.
     """
-    batches = OffsetBatches(zones.spark, zones.root)
-    batches.ensure_plan(topic, width)
-    total = batches.batch_count()
+    log = OffsetLog(zones.spark, zones.root)
+    batch, ends = log.committed()
     done = 0
-    for b in range(batches.committed(), total):
-        if stop_after is not None and done >= stop_after:
+    while stop_after is None or done < stop_after:
+        ranges = next_ranges(topic, ends, width)
+        if not ranges:
             break
-        part = topic.where(offset_range_filter(batches.ranges(b)))
-        run_id = f"batch-{b:06d}"
-        messages = decode_envelope(part, keep_position=True)
-        append_landing(zones, messages, run_id)
-        events = stop_events(messages, spec, positions=True)
-        run_time = _dt.datetime.now(_dt.timezone.utc)
-        append_quality(zones, quality_report(events, run_time, spec), run_id)
+        run_id = f"batch-{batch:06d}"
+        part = topic.where(offset_range_filter(ranges, only_listed=True))
+        append_landing(zones, decode_envelope(part, keep_position=True), run_id)
+        events = stop_events(zones.read_landed_run(run_id), spec, positions=True)
+        append_quality(zones, quality_report(events, _dt.datetime.now(_dt.timezone.utc), spec), run_id)
         create_or_merge(zones, standardize_events(events, spec, keep_helpers=True), newer_wins=True)
-        batches.commit(b)
-        done += 1
+        log.commit(batch, ranges)
+        ends |= {p: end for p, (_, end) in ranges.items()}
+        batch, done = batch + 1, done + 1
+    if not zones.standard.exists():
+        nothing = stop_events(decode_envelope(topic.where("false"), keep_position=True), spec, positions=True)
+        create_or_merge(zones, standardize_events(nothing, spec, keep_helpers=True))
     return zones.read_standard()

@@ -4,8 +4,8 @@ An upsert rewrites only the partitions that hold the batch's keys: the dates of
 the incoming rows and the dates where the table already holds one of those
 keys. Finding the latter scans just two columns of the table (key and
 partition). The touched dates are a list of calendar days, so they are turned
-into a partition filter that prunes the read, and the merged partitions are
-swapped in with a dynamic partition overwrite.
+into a partition filter that prunes the read, and readers switch to all merged
+partitions at once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from trackside.functions.formats import utc_date
 from trackside.operators.standardize import KEY
 from trackside.operators.upsert import upsert, upsert_newer_wins
 from trackside.plans.store import Table
+from trackside.session import new_work_dir
 
 PARTITION_COLUMN = "scheduled_date"
 
@@ -33,20 +34,28 @@ def _date_filter(dates: list) -> F.Column:
     return cond
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Few files a date: rows of a date come together, and adaptive execution splits a large date."""
+    return rows.hint("rebalance", F.col(PARTITION_COLUMN))
+
+
 def create_or_merge_partitioned(table: Table, batch: DataFrame, key: str = KEY, newer_wins: bool = False) -> None:
     """Create the partitioned table, or merge ``batch`` rewriting only touched partitions.
 
     With ``newer_wins`` a stored row is replaced only by a newer incoming row;
     rows that keep their stored version are rewritten unchanged with their partition.
+    The batch is written out first, so that it is computed once.
     """
     rows = with_scheduled_date(batch)
     if not table.exists():
-        table.replace(rows)
+        table.replace(_by_date(rows))
         return
+    folder = new_work_dir(table.spark, "batch")
+    rows.write.parquet(folder)
+    rows = table.spark.read.schema(rows.schema).parquet(folder)
     current = table.read()
-    keys = rows.select(key)
     touched = (rows.select(PARTITION_COLUMN)
-               .unionByName(current.select(key, PARTITION_COLUMN).join(keys, key, "left_semi")
+               .unionByName(current.select(key, PARTITION_COLUMN).join(rows.select(key), key, "left_semi")
                             .select(PARTITION_COLUMN))
                .distinct())
     dates = [r[0] for r in touched.collect()]
@@ -55,4 +64,4 @@ def create_or_merge_partitioned(table: Table, batch: DataFrame, key: str = KEY,
     affected = current.where(_date_filter(dates))
     incoming = rows.select(*current.columns)
     merged = upsert_newer_wins(affected, incoming, key) if newer_wins else upsert(affected, incoming, key)
-    table.overwrite_partitions(merged)
+    table.replace_partitions(_by_date(merged), dates)

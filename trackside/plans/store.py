@@ -2,17 +2,16 @@
 
 A table is a folder::
 
-    <root>/_versions/          one Parquet row per committed version (version, path)
-    <root>/v00001/run_id=.../  data of version 1, one sub-folder per appending run
-    <root>/v00002/...          a rewrite (merge, compaction) of the whole table
-
-Readers use the highest committed version. A rewrite first writes a complete new
-version folder and only then appends its row to ``_versions``, so a failed write
-never changes what readers see, and a reader never reads a folder that is being
-overwritten. Appends add a ``run_id=<id>`` folder to the current version;
-re-running the same id overwrites only that folder, which makes a replayed
-micro-batch idempotent. Old versions stay in place for rollback; nothing here
-deletes data.
+    <root>/_versions/                      one Parquet row per committed version
+    <root>/table_version=v00001-.../       data, one ``run_id=<id>`` sub-folder per appending run
+
+A version's row holds its schema (so an empty table can be read) and, once single
+partitions have been rewritten, the list of partition folders that make it up. Readers use
+the highest committed version. Every rewrite goes to a folder of its own and counts only
+from the moment its row is added, so a failed write or a stopped job never changes what
+readers see. Appends add a ``run_id=<id>`` folder to the current version; re-running the same
+id overwrites only that folder, which makes a replayed micro-batch idempotent. Old versions
+stay in place for rollback; nothing here deletes data.
 
 This is single-writer by design. Several concurrent writers need a table format
 with transactions and MERGE (Delta Lake, Iceberg), where :func:`merge_into`
@@ -22,16 +21,16 @@ applies.
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSIONS = T.StructType([
-    T.StructField("version", T.IntegerType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
+_VERSIONS = "version int, folder string, partitions array<string>, schema string, applied string, committed_at timestamp"
+_FOLDER = "table_version"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 RUN = "run_id"
 
@@ -53,95 +52,109 @@ class Table:
                 return None
             raise
 
-    def current(self) -> tuple[int, str] | None:
+    def _latest(self) -> Row | None:
         versions = self._versions()
-        if versions is None:
-            return None
-        row = versions.orderBy(F.col("version").desc()).select("version", "path").first()
-        return None if row is None else (int(row[0]), row[1])
+        return None if versions is None else versions.orderBy(F.col("version").desc()).first()
+
+    def _current(self) -> Row:
+        row = self._latest()
+        if row is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return row
 
     def exists(self) -> bool:
-        return self.current() is not None
+        return self._latest() is not None
 
-    def _commit(self, version: int, path: str) -> None:
-        row = [(version, path, _dt.datetime.now(_dt.timezone.utc))]
-        self.spark.createDataFrame(row, _VERSIONS).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_versions")
+    def applied(self, step: str) -> bool:
+        """Whether a version was committed for this step (see ``replace``)."""
+        versions = self._versions()
+        return versions is not None and not versions.where(F.col("applied") == step).isEmpty()
+
+    def _new_folder(self) -> tuple[int, str]:
+        row = self._latest()
+        version = 1 if row is None else row["version"] + 1
+        return version, f"{_FOLDER}=v{version:05d}-{uuid.uuid4().hex[:8]}"
 
-    def _next(self) -> tuple[int, str]:
-        cur = self.current()
-        version = 1 if cur is None else cur[0] + 1
-        return version, f"{self.root}/v{version:05d}"
+    def _commit(self, version: int, folder: str, schema: T.StructType, partitions: list[str] | None = None,
+                applied: str | None = None) -> None:
+        row = (version, folder, partitions, schema.json(), applied, _dt.datetime.now(_dt.timezone.utc))
+        self.spark.createDataFrame([row], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
 
     # -- reads ------------------------------------------------------------
-    def read(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        df = self.spark.read.option("basePath", cur[1]).parquet(cur[1])
-        return df.drop(RUN) if RUN in df.columns else df
+    def _scan(self, with_runs: bool) -> DataFrame:
+        row = self._current()
+        schema = T.StructType.fromJson(json.loads(row["schema"]))
+        names = [n for n in schema.names if n != RUN] + [RUN] * with_runs
+        if with_runs and RUN not in schema.names:
+            schema = schema.add(RUN, "string")
+        folders = [row["folder"]] if row["partitions"] is None else row["partitions"]
+        if not folders:
+            return self.spark.createDataFrame([], schema).select(*names)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*[f"{self.root}/{f}" for f in folders]).select(*names)
 
-    def read_run(self, run_id: str) -> DataFrame:
-        """The rows one run appended to the current version."""
-        cur = self.current()
-        if cur is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{cur[1]}/{RUN}={run_id}")
+    def read(self) -> DataFrame:
+        return self._scan(with_runs=False)
 
     def read_runs(self) -> DataFrame:
         """The current version with its ``run_id`` column."""
-        cur = self.current()
-        if cur is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.option("basePath", cur[1]).parquet(cur[1])
+        return self._scan(with_runs=True)
+
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows one run appended to the current version."""
+        row = self._current()
+        schema = T.StructType.fromJson(json.loads(row["schema"]))
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{row['folder']}/{RUN}={run_id}")
 
     # -- writes -----------------------------------------------------------
-    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def _write(self, df: DataFrame, folder: str, partition_by: list[str]) -> None:
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{self.root}/{folder}")
+
+    def replace(self, df: DataFrame, partition_by: list[str] | None = None, applied: str | None = None) -> None:
         """Write ``df`` as a new version and switch readers to it once written.
 
-        Any exception from the write propagates and leaves the current version in place.
+        ``applied`` names the step this version stands for, committed together with it, so that a
+        repeated step can be told by :meth:`applied`. Any exception from the write propagates and
+        leaves the current version in place.
         """
-        version, path = self._next()
-        writer = df.write.mode("errorifexists")
-        parts = partition_by if partition_by is not None else self.partition_by
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(path)
-        self._commit(version, path)
-        return path
-
-    def append(self, df: DataFrame, run_id: str) -> str:
+        version, folder = self._new_folder()
+        self._write(df, folder, self.partition_by if partition_by is None else partition_by)
+        self._commit(version, folder, df.schema, applied=applied)
+
+    def append(self, df: DataFrame, run_id: str) -> None:
         """Add one run's rows. Re-running the same ``run_id`` replaces just that run's rows."""
-        cur = self.current()
-        if cur is None:
-            version, base = self._next()
-        else:
-            version, base = cur
-        path = f"{base}/{RUN}={run_id}"
+        row = self._latest()
+        version, folder = self._new_folder() if row is None else (row["version"], row["folder"])
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
-        if cur is None:
-            self._commit(version, base)
-        return path
-
-    def overwrite_partitions(self, df: DataFrame) -> None:
-        """Rewrite only the partitions present in ``df`` of a partitioned table.
-
-        The rows are first staged as a complete write; the dynamic partition
-        overwrite then swaps in exactly the staged partitions when its job
-        commits, so a failure on either step leaves the table as it was.
+        writer.parquet(f"{self.root}/{folder}/{RUN}={run_id}")
+        if row is None:
+            self._commit(version, folder, df.schema)
+
+    def _partition_folders(self, folder: str, schema: T.StructType) -> list[str]:
+        """The partition folders that hold rows of one written folder."""
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+        column = self.partition_by[0]
+        name = F.regexp_extract(F.col("_metadata.file_path"), f"/({column}=[^/]*)/[^/]*$", 1)
+        return [f"{folder}/{r[0]}" for r in rows.select(name).distinct().collect()]
+
+    def replace_partitions(self, df: DataFrame, values: list) -> None:
+        """Make ``df`` the whole content of the partitions with these ``values`` (dates, numbers or null).
+
+        The table has one partition column. Other partitions keep their files, a listed one without
+        rows in ``df`` ends up empty, and readers switch to all of it at once.
         """
-        cur = self.current()
-        if cur is None:
-            self.replace(df)
-            return
-        stage = f"{self.root}/_staging/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-        df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(stage)
-        staged = self.spark.read.schema(df.schema).option("basePath", stage).parquet(stage)
-        (staged.select(*df.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by).parquet(cur[1]))
+        row = self._current()
+        version, folder = self._new_folder()
+        self._write(df, folder, self.partition_by)
+        old = row["partitions"]
+        if old is None:
+            old = self._partition_folders(row["folder"], df.schema)
+        gone = {f"{self.partition_by[0]}={_NULL_PARTITION if v is None else v}" for v in values}
+        kept = [f for f in old if f.rsplit("/", 1)[1] not in gone]
+        self._commit(version, folder, df.schema, kept + self._partition_folders(folder, df.schema))
 
 
 def merge_into(source: DataFrame, table_name: str, key: str, newer_by: str | None = None) -> None:

@@ -74,7 +74,7 @@ def append_quality(zones: Zones, report: DataFrame, run_id: str) -> None:
     zones.quality.append(report_as_record(report).coalesce(1), run_id)
 
 
-def create_or_merge(zones: Zones, batch: DataFrame, newer_wins: bool = False) -> str:
+def create_or_merge(zones: Zones, batch: DataFrame, newer_wins: bool = False) -> None:
     """Create the standard table from ``batch`` if it does not exist, else merge into it.
 
     ``batch`` is standardized (one row per key, helper columns kept). The merged
@@ -85,12 +85,13 @@ def create_or_merge(zones: Zones, batch: DataFrame, newer_wins: bool = False) ->
     table = zones.standard
     if table.partition_by:
         create_or_merge_partitioned(table, batch, newer_wins=newer_wins)
-        return table.root
+        return
     if not table.exists():
-        return table.replace(batch)
+        table.replace(batch)
+        return
     current = table.read()
     merged = upsert_newer_wins(current, batch) if newer_wins else upsert(current, batch.select(*current.columns))
-    return table.replace(merged)
+    table.replace(merged)
 
 
 def new_run_id(run_time=None) -> str:
@@ -130,12 +131,11 @@ def compact_landing(zones: Zones) -> DataFrame:
 def rebuild_standard(zones: Zones, spec: FeedSpec = TRAINS) -> DataFrame:
     """Recompute the standard table from the landing archive alone and overwrite it.
 
-    Landing keeps no offsets, so among several candidates sharing a key's latest
-    message time any one is kept.
+    Landed topic positions break ties of the message time and stay in the table for later
+    newer-wins merges; messages landed without them tie.
     """
-    landing = zones.read_landing()
-    events = stop_events(landing, spec, positions=False)
-    rebuilt = standardize_events(events, spec)
+    events = stop_events(zones.landing.read(), spec, positions=True)
+    rebuilt = standardize_events(events, spec, keep_helpers=True)
     zones.standard.replace(with_scheduled_date(rebuilt) if zones.standard.partition_by else rebuilt)
     return zones.read_standard()
 

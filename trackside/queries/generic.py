@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.functions.formats import ntz_as_utc
+from trackside.functions.json import is_json_object
 from trackside.operators.standardize import latest_per_key
 from trackside.sources import tables
 
@@ -21,5 +22,5 @@ def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = event_messages(tables.load(spark, data_dir, "events"))
     latest = latest_per_key(msgs, ["user_id", "event_type"],
                             order=[F.col("ts").desc_nulls_last(), F.col("event_id").desc_nulls_last()])
-    k = F.from_json("jsonValue", "k bigint")["k"]
+    k = F.when(is_json_object(F.col("jsonValue")), F.from_json("jsonValue", "k bigint")["k"])
     return latest.select("user_id", "event_type", "event_id", "ts", k.alias("k"))

@@ -7,6 +7,7 @@ shared folder, so it can be rerun at will.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackside.operators.flatten import public, stop_events
 from trackside.operators.quality import quality_report
@@ -21,8 +22,8 @@ from trackside.queries import common
 from trackside.session import new_work_dir
 from trackside.sources.topic import decode_envelope
 
-# Offsets per partition and batch for the incremental job.
-INCREMENTAL_WIDTH = 250
+# Batches that the incremental job splits a topic into; a batch grows with the topic.
+INCREMENTAL_BATCHES = 5
 
 
 def _zones(spark: SparkSession, label: str, **kw) -> Zones:
@@ -135,6 +136,8 @@ def offset_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic in consecutive offset batches with newer-wins merges, including a stop and restart."""
     zones = _zones(spark, "incremental", partition_standard_by=[PARTITION_COLUMN])
     topic = common.topic(spark, data_dir)
-    incremental_run(zones, topic, INCREMENTAL_WIDTH, stop_after=2)
-    return incremental_run(zones, topic, INCREMENTAL_WIDTH)
+    spans = topic.groupBy("partition").agg((F.max("offset") - F.min("offset") + 1).alias("span"))
+    width = -(-(spans.agg(F.max("span")).first()[0] or 1) // INCREMENTAL_BATCHES)
+    incremental_run(zones, topic, width, stop_after=2)
+    return incremental_run(zones, topic, width)
 

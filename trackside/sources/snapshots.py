@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from trackside.feeds import TRAINS, FeedSpec
 from trackside.functions.formats import utc_date
-from trackside.functions.json import document, with_document
-from trackside.operators.messages import is_json_object
+from trackside.functions.json import document, is_json_array, is_json_object, with_document
 from trackside.sources.topic import decode_text
 
 ALL_TRAINS_PATH = "/api/v2/live-trains"
@@ -30,9 +29,7 @@ def clean_body(body: Column) -> Column:
 def _array(body: Column) -> Column:
     """The body's elements as ``array<variant>`` if it is one complete JSON array, else null."""
     text = clean_body(body)
-    parsed = F.try_parse_json(text)
-    complete = F.schema_of_variant(parsed).startswith("ARRAY") & text.endswith("]")
-    return F.when(complete, F.variant_get(parsed, "$", "array<variant>"))
+    return F.when(is_json_array(text), F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"))
 
 
 def unique_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -57,14 +54,14 @@ def snapshot_messages(snapshots: DataFrame) -> DataFrame:
 
 def fetch_health(snapshots: DataFrame) -> DataFrame:
     """Requests, failures, empty and broken bodies and documents per endpoint kind and UTC day."""
-    s = unique_snapshots(snapshots)
     endpoint = (F.when(F.col("request_path") == ALL_TRAINS_PATH, "all")
                 .when(F.col("request_path").startswith(STATION_PREFIX), "station")
                 .otherwise("other"))
-    arr = _array(F.col("body"))
+    text = clean_body(F.col("body"))
     ok = F.col("http_status") == 200
-    rows = s.select(endpoint.alias("endpoint"), utc_date("requested_at").alias("day"), ok.alias("_ok"),
-                    F.size(arr).alias("_n"))
+    rows = unique_snapshots(snapshots.select(
+        "snapshot_id", endpoint.alias("endpoint"), utc_date("requested_at").alias("day"), ok.alias("_ok"),
+        F.coalesce(F.when(is_json_array(text), F.json_array_length(text)), F.lit(-1)).alias("_n")))
     complete = F.col("_n") >= 0
     return rows.groupBy("endpoint", "day").agg(
         F.count(F.lit(1)).alias("requests"),

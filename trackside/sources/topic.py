@@ -27,20 +27,19 @@ def read_topic(spark: SparkSession, path: str, topic: str | None = None, ranges:
 
     Offline, the folder's files are listed once here, so later appends to the
     topic do not leak into actions that run afterwards: every table a run
-    writes reflects the same input. (On Kafka, pass ``endingOffsets`` in
-    ``options`` to pin the end.) With ``spread``, a scan with fewer partitions
+    writes reflects the same input. For the same reason a Kafka scan needs fixed
+    ``endingOffsets`` in ``options``. With ``spread``, a scan with fewer partitions
     than the cluster's default parallelism is spread over it before the
     CPU-heavy JSON parsing; a large scan is left as it is.
     """
     if fmt == "kafka":
-        reader = spark.read.format("kafka").options(**(options or {}))
+        if (options or {}).get("endingOffsets", "latest") == "latest":
+            raise ValueError("Set endingOffsets to fixed offsets: with 'latest' every action would read to another end")
+        reader = spark.read.format("kafka").options(**options)
         reader = reader.option("subscribe", topic) if topic else reader
         df = reader.load()
     else:
         df = spark.read.format(fmt).options(**(options or {})).load(path)
-        files = df.inputFiles()
-        if files:
-            df = spark.read.format(fmt).options(**(options or {})).load(files)
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
     if topic is not None:
         df = df.where(F.col("topic") == F.lit(topic))
@@ -54,8 +53,11 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def offset_range_filter(ranges: dict | None) -> Column:
-    """Predicate keeping rows whose offset lies in its partition's range."""
+def offset_range_filter(ranges: dict | None, only_listed: bool = False) -> Column:
+    """Predicate keeping rows whose offset lies in its partition's range.
+
+    Partitions without a range are kept whole, or left out with ``only_listed``.
+    """
     if not ranges:
         return F.lit(True)
     inside = None
@@ -67,7 +69,7 @@ def offset_range_filter(ranges: dict | None) -> Column:
             cond = cond & (F.col("offset") < F.lit(int(end)))
         inside = cond if inside is None else inside | cond
     listed = F.col("partition").isin([int(p) for p in ranges])
-    return inside | ~listed
+    return inside if only_listed else inside | ~listed
 
 
 def decode_text(col) -> Column:
@@ -93,36 +95,38 @@ def write_topic(df: DataFrame, path: str, topic: str, fmt: str = "parquet", opti
 
     On Kafka the broker assigns partitions and offsets. Offline, the folder gets
     one new file per Spark task: each task's rows take the partition number of
-    their task and consecutive offsets after the folder's current end, so offsets
-    are unique and increasing within every partition.
+    their task and consecutive offsets after that partition's current end.
     """
     if fmt == "kafka":
         (df.select("key", "value", "timestamp").write.format("kafka")
            .options(**(options or {})).option("topic", topic).save())
         return
-    spark = df.sparkSession
-    base = _next_offset(spark, path)
+    ends = _end_offsets(df.sparkSession, path)
     rows = df.select(F.col("key").cast("binary"), F.col("value").cast("binary"),
                      F.col("timestamp").cast("timestamp"))
+    # The low 33 bits of Spark's increasing id number the rows of one task.
     numbered = (rows
                 .withColumn("partition", F.spark_partition_id())
-                .withColumn("offset", F.lit(base) + F.monotonically_increasing_id()))
+                .withColumn("offset", _start(F.col("partition"), ends)
+                            + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
     (numbered.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp",
                      F.lit(0).alias("timestampType"))
         .write.mode("append").format(fmt).save(path))
 
 
-def _next_offset(spark: SparkSession, path: str) -> int:
-    """First offset after everything in a topic folder (0 for a new folder).
+def _start(partition: Column, ends: dict[int, int]) -> Column:
+    if not ends:
+        return F.lit(0).cast("bigint")
+    known = F.create_map(*[F.lit(x) for pair in ends.items() for x in pair])
+    return F.coalesce(F.element_at(known, partition), F.lit(0)).cast("bigint")
 
-    ``monotonically_increasing_id`` puts the task number in the upper bits, so
-    the next append starts above the largest offset of any partition.
-    """
+
+def _end_offsets(spark: SparkSession, path: str) -> dict[int, int]:
+    """First free offset of every partition in a topic folder (none for a new folder)."""
     try:
-        top = spark.read.parquet(path).agg(F.max("offset")).first()[0]
+        rows = spark.read.schema(ENVELOPE).parquet(path).groupBy("partition").agg(F.max("offset").alias("last")).collect()
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
+        if "PATH_NOT_FOUND" in str(err):
+            return {}
         raise
-    return 0 if top is None else int(top) + 1
-
+    return {r["partition"]: r["last"] + 1 for r in rows if r["partition"] is not None and r["last"] is not None}

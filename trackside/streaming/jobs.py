@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark import StorageLevel
 
@@ -19,7 +20,6 @@ from trackside.operators.sessions import GAP_SECONDS, as_intervals, merge_sessio
 from trackside.operators.standardize import KEY, standardize_events
 from trackside.plans.store import Table
 from trackside.plans.zones import Zones, append_landing, append_quality, create_or_merge
-from trackside.session import shared_dir
 from trackside.sources.topic import decode_envelope
 
 WINDOW_SECONDS = 15 * 60
@@ -52,10 +52,15 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> Stre
     return query
 
 
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch: the same when it is replayed, another one for another stream's checkpoint."""
+    return f"batch-{batch_id:09d}-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def stream_landing(zones: Zones, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Archive every message unparsed; each micro-batch lands exactly once under its batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_landing(zones, decode_envelope(batch), f"batch-{batch_id:09d}")
+        append_landing(zones, decode_envelope(batch, keep_position=True), batch_name(checkpoint, batch_id))
     return _run(stream, handle, checkpoint, once)
 
 
@@ -76,7 +81,7 @@ def stream_quality_history(zones: Zones, stream: DataFrame, checkpoint: str, onc
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = stop_events(decode_envelope(batch), TRAINS)
         report = quality_report(events, _dt.datetime.now(_dt.timezone.utc))
-        append_quality(zones, report, f"batch-{batch_id:09d}")
+        append_quality(zones, report, batch_name(checkpoint, batch_id))
     return _run(stream, handle, checkpoint, once)
 
 
@@ -93,24 +98,29 @@ def _window_keys(rows: DataFrame) -> DataFrame:
         "stationShortCode", floor_seconds("actualTime", WINDOW_SECONDS).alias("window_start"))
 
 
-def update_windows(zones: Zones, windows: Table, batch: DataFrame) -> None:
+def update_windows(zones: Zones, windows: Table, batch: DataFrame, name: str) -> None:
     """Merge a micro-batch into the state, then recompute only the windows it touched.
 
     Touched windows are those of the batch's rows and of the rows they replace.
-    They are checkpointed before the merge, because a partitioned state table is
-    overwritten in place and the replaced rows are gone afterwards. Their counts
-    are recomputed from the new state; every other window is kept.
+    They are stored under the batch's ``name`` before the merge, since the replaced rows are gone
+    afterwards: a batch replayed after a stop in between still finds them. Their counts
+    are recomputed from the new state; every other window is kept. A batch that the windows
+    already hold is skipped.
     """
+    if windows.applied(name):
+        return
+    pending = Table(zones.spark, f"{windows.root}/_touched")
     messages = decode_envelope(batch, keep_position=True)
     rows = standardize_events(stop_events(messages, TRAINS, positions=True), TRAINS, keep_helpers=True)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = _window_keys(rows)
-        if zones.standard.exists():
-            old = zones.standard.read().join(rows.select(KEY), KEY, "left_semi")
-            touched = touched.unionByName(_window_keys(old))
-        shared_dir(zones.spark)
-        touched = touched.distinct().checkpoint(eager=True)
+        if not pending.applied(name):
+            touched = _window_keys(rows)
+            if zones.standard.exists():
+                old = zones.standard.read().join(rows.select(KEY), KEY, "left_semi")
+                touched = touched.unionByName(_window_keys(old))
+            pending.replace(touched.distinct(), applied=name)
+        touched = pending.read()
         create_or_merge(zones, rows, newer_wins=True)
         state = public(zones.standard.read())
         stations = touched.select("stationShortCode").distinct()
@@ -118,20 +128,24 @@ def update_windows(zones: Zones, windows: Table, batch: DataFrame) -> None:
             touched, ["stationShortCode", "window_start"], "left_semi")
         if windows.exists():
             kept = windows.read().join(touched, ["stationShortCode", "window_start"], "left_anti")
-            windows.replace(kept.unionByName(fresh))
-        else:
-            windows.replace(fresh)
+            fresh = kept.unionByName(fresh)
+        windows.replace(fresh, applied=name)
     finally:
         rows.unpersist()
 
 
 def stream_delay_windows(zones: Zones, windows: Table, stream: DataFrame, checkpoint: str,
                          once: bool = True) -> StreamingQuery:
-    return _run(stream, lambda batch, _id: update_windows(zones, windows, batch), checkpoint, once)
+    return _run(stream, lambda batch, n: update_windows(zones, windows, batch, batch_name(checkpoint, n)), checkpoint, once)
 
 
-def update_sessions(table: Table, batch: DataFrame, gap_seconds: int = GAP_SECONDS) -> None:
-    """Merge a micro-batch of messages into the stored sessions of the trains it mentions."""
+def update_sessions(table: Table, batch: DataFrame, name: str, gap_seconds: int = GAP_SECONDS) -> None:
+    """Merge a micro-batch of messages into the stored sessions of the trains it mentions.
+
+    A replayed batch, known by its ``name``, is skipped: its messages are counted already.
+    """
+    if table.applied(name):
+        return
     docs = parse_fields(decode_envelope(batch, keep_position=True), ["trainNumber"])
     docs = docs.where(F.col("trainNumber").isNotNull())
     fresh = as_intervals(docs, "trainNumber", "kafkaMessageTimestamp", gap_seconds)
@@ -144,14 +158,14 @@ def update_sessions(table: Table, batch: DataFrame, gap_seconds: int = GAP_SECON
     merged = merge_sessions(fresh, "trainNumber", gap_seconds).select(
         "trainNumber", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "messages")
     if stored is None:
-        table.replace(merged)
+        table.replace(merged, applied=name)
         return
     untouched = table.read().join(merged.select("trainNumber").distinct(), "trainNumber", "left_anti")
-    table.replace(untouched.unionByName(merged))
+    table.replace(untouched.unionByName(merged), applied=name)
 
 
 def stream_sessions(table: Table, stream: DataFrame, checkpoint: str, once: bool = True,
                     gap_seconds: int = GAP_SECONDS) -> StreamingQuery:
     """Sessions per train from the stream; copies of one topic position are dropped with streaming state."""
     unique = stream.dropDuplicates(["partition", "offset"])
-    return _run(unique, lambda batch, _id: update_sessions(table, batch, gap_seconds), checkpoint, once)
+    return _run(unique, lambda batch, n: update_sessions(table, batch, batch_name(checkpoint, n), gap_seconds), checkpoint, once)
