@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 ORDER = 4
 DISCOUNT = 0.75
 CHUNK = 1 << 18
+SHARES = 64
 SPACE = 32
 UNKNOWN = "und"
 
@@ -134,9 +135,12 @@ def learn_languages(docs: DataFrame, documents_each: int = 1000) -> LanguageMode
     The sample is fixed by a hash of ``doc_id``; rows without a language are left out. The entropy that
     one in 200 of these documents exceeds becomes the language's limit for a reliable answer.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (docs.where(F.col("lang").isNotNull()).select("doc_id", "lang").withColumn("_n", F.row_number().over(by_hash))
-              .where(F.col("_n") <= documents_each).select("doc_id", "lang"))
+    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"))
+    picked = labelled
+    for group in (["lang", F.pmod("_hash", F.lit(SHARES))], ["lang"]):  # a common language is thinned out in shares first
+        by_hash = Window.partitionBy(*group).orderBy("_hash", "doc_id")
+        picked = picked.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= documents_each).drop("_n")
+    picked = picked.select("doc_id", "lang")
     sample = docs.select("doc_id", "lang", "text").join(picked, ["doc_id", "lang"], "left_semi").select("lang", "text").checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
