@@ -1,8 +1,11 @@
 """Streaming jobs across several micro-batches and restarts."""
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
-from helpers import rows_of
+from helpers import BASE, rows_of, topic_df
 
 from trackside.operators.flatten import public
 from trackside.operators.messages import parse_fields
@@ -12,7 +15,7 @@ from trackside.plans.store import Table
 from trackside.plans.zones import Zones
 from trackside.sources.tables import topic_dump
 from trackside.sources.topic import decode_envelope
-from trackside.streaming import jobs
+from trackside.streaming import alerts, jobs
 
 
 def _split_topic(spark, data_dir, folder, parts):
@@ -73,3 +76,20 @@ def test_stream_windows_equal_batch(spark, sf001, workdir):
     expected = jobs.passed_windows(standardize(decode_envelope(topic, keep_position=True)))
     cols = ["stationShortCode", "window_start", "passed"]
     assert rows_of(windows.read().select(*cols)) == rows_of(expected.select(*cols))
+
+
+def test_alerts_are_corrected_but_never_repeated(spark, workdir):
+    """Messages made up for the test: a train gets late, catches up, and an older report comes in last."""
+    def report(minute, late, train=1):
+        stops = [{"stationShortCode": "AAA", "actualTime": "x", "differenceInMinutes": late}, {"stationShortCode": "BBB"}]
+        text = json.dumps({"trainNumber": train, "departureDate": "2024-01-15", "timeTableRows": stops})
+        return topic_df(spark, [text], start_offset=minute, base=BASE + dt.timedelta(minutes=minute))
+    batches = [[report(5, 20), report(6, 30), report(7, 0), report(1, 3), report(5, 90, train=2)], [report(8, 40), report(5, 20)], [report(2, 15)]]
+    log, seen = Table(spark, f"{workdir}/alerts"), []
+    for i, batch in enumerate(batches):
+        for part in batch:
+            part.coalesce(1).write.mode("append").parquet(f"{workdir}/src/part{i}")
+        alerts.stream_delay_alerts(log, jobs.topic_stream(spark, f"{workdir}/src/part*"), f"{workdir}/ck")
+        seen.append(log.read().count())
+    assert seen == [2, 2, 3]
+    assert {(r.trainNumber, r.delay_minutes, r.stationShortCode) for r in alerts.current_alerts(log).collect()} == {(1, 15, "AAA"), (2, 90, "AAA")}

@@ -7,7 +7,7 @@ count has been checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.formats import floor_seconds
@@ -61,6 +61,18 @@ def delay_causes(rows: DataFrame, cause_codes: DataFrame) -> DataFrame:
     return joined.select(*CAUSE_KEY, "detailed_category_name", "occurrences", "delay_minutes")
 
 
+def cause_trend(rows: DataFrame) -> DataFrame:
+    """Occurrences of each cause category per departure date, next to those of the day before.
+
+    Null categories and null dates are groups of their own; a null date has no day before.
+    """
+    daily = _causes(rows, ["departureDate"]).groupBy("categoryCode", "departureDate").agg(F.count(F.lit(1)).alias("occurrences"))
+    days = Window.partitionBy("categoryCode").orderBy("departureDate")
+    follows = F.date_add(F.lag("departureDate").over(days), 1) == F.col("departureDate")
+    before = F.when(follows, F.lag("occurrences").over(days)).otherwise(F.lit(0))
+    return daily.withColumn("previous_day_occurrences", F.when(F.col("departureDate").isNotNull(), before))
+
+
 def invalid_causes(rows: DataFrame, cause_codes: DataFrame) -> DataFrame:
     """Cause elements the register does not support, with the first failing reason."""
     causes = _causes(rows, ["departureDate"])

@@ -29,7 +29,7 @@ def parse_documents(messages: DataFrame, spec: FeedSpec = TRAINS, text_col: str
 
 
 def stop_events(messages: DataFrame, spec: FeedSpec = TRAINS, positions: bool = False,
-                columns=None, parsed_flag: str | None = None) -> DataFrame:
+                columns=None, parsed_flag: str | None = None, extra: list[str] | None = None) -> DataFrame:
     """Flatten decoded messages into events.
 
     ``messages`` holds the text column and the message time, and, when
@@ -38,13 +38,15 @@ def stop_events(messages: DataFrame, spec: FeedSpec = TRAINS, positions: bool =
     a message without elements). ``columns`` narrows the parsed schema to what a
     query reads. ``parsed_flag`` names an optional boolean column that is true
     when the message value was one complete JSON object (false for null, empty,
-    broken or non-object values, whose fields are all null).
+    broken or non-object values, whose fields are all null). ``extra`` columns of ``messages``
+    are repeated for every event.
     """
     use = spec.narrowed(columns) if columns is not None else spec
     parsed = parse_documents(messages, use)
     back = {v: k for k, v in use.renames.items()}
     parents = [field("_doc", back.get(name, name)).alias(name) for name in use.parent_fields]
-    carry = [F.col(use.time_column)]
+    extra = extra or []
+    carry = [F.col(use.time_column), *map(F.col, extra)]
     if parsed_flag:
         carry.append(F.coalesce(F.col("_doc_ok"), F.lit(False)).alias(parsed_flag))
     if positions:
@@ -52,12 +54,12 @@ def stop_events(messages: DataFrame, spec: FeedSpec = TRAINS, positions: bool =
     exploded = parsed.select(*parents, *carry,
                              F.posexplode_outer(field("_doc", use.array_field)).alias(POSITION, "_elem"))
     elems = [F.col("_elem." + name).alias(name) for name in use.element_fields]
-    keep = list(use.parent_fields) + [use.time_column] + ([parsed_flag] if parsed_flag else [])
+    keep = list(use.parent_fields) + [use.time_column] + ([parsed_flag] if parsed_flag else []) + extra
     helpers = [PARTITION, OFFSET, POSITION] if positions else []
     out = exploded.select(*keep, *elems, *helpers)
     if columns is not None:
         wanted = [c for c in out.columns
-                  if c in set(columns) or c in helpers or c in (use.time_column, parsed_flag)]
+                  if c in set(columns) or c in helpers or c in (use.time_column, parsed_flag, *extra)]
         out = out.select(*wanted)
     return out
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trackside.operators import delays, history, runs
+from trackside.operators import delays, history, journeys, network, runs
 from trackside.operators.standardize import latest_per_key, standardize_events, with_travel_id
 from trackside.queries import common
+from trackside.session import shared_dir
 from trackside.sources import tables
 
 
@@ -113,7 +116,6 @@ def reporting_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reporting_latency(ev, latest_per_key(ev))
 
 
-
 def run_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop events, distinct stops and revisions of every run."""
     return runs.run_sizes(_keyed_events(spark, data_dir))
@@ -122,3 +124,20 @@ def run_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay minutes per operator and departure date."""
     return delays.operator_delay_minutes(_standard(spark, data_dir))
+
+
+def cause_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cause occurrences per category and departure date, next to the day before."""
+    return delays.cause_trend(_standard(spark, data_dir))
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str, origin: str | None = None,
+                      start: _dt.datetime = _dt.datetime(2026, 3, 9, 6, tzinfo=common.UTC)) -> DataFrame:
+    """When a traveller leaving ``origin`` (default: the busiest station) at ``start`` can be at every other station."""
+    shared_dir(spark)
+    if origin is None:
+        origin = network.busiest_station(common.events(spark, data_dir, columns=["stationShortCode"]))
+    if origin is None:
+        return spark.createDataFrame([], "stationShortCode string, earliest_arrival timestamp")
+    stops = journeys.served_stops(_standard(spark, data_dir), rescheduled(spark, data_dir))
+    return journeys.earliest_arrivals(stops, origin, start)

@@ -14,7 +14,7 @@ from trackside.plans.partitioned import PARTITION_COLUMN
 from trackside.plans.store import Table
 from trackside.plans.zones import Zones
 from trackside.session import new_work_dir
-from trackside.streaming import jobs
+from trackside.streaming import alerts, jobs
 
 # Files per micro-batch.
 MAX_FILES = 1
@@ -62,3 +62,11 @@ def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table(spark, f"{zones.root}/sessions")
     jobs.stream_sessions(table, stream, ck)
     return table.read()
+
+
+def delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per train run that became 15 minutes late, from its first such message."""
+    zones, stream, ck = _setup(spark, data_dir, "stream-alerts")
+    log = Table(spark, f"{zones.root}/alerts")
+    alerts.stream_delay_alerts(log, stream, ck, limit_minutes=15)
+    return alerts.current_alerts(log)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from trackside.operators.flatten import public, stop_events
 from trackside.operators.quality import quality_report
+from trackside.operators.repair import repaired_standard
 from trackside.operators.standardize import standardize
 from trackside.operators.upsert import upsert, upsert_newer_wins
+from trackside.plans.backfill import backfill_standard
 from trackside.plans.incremental import incremental_run
 from trackside.plans.partitioned import PARTITION_COLUMN, create_or_merge_partitioned
 from trackside.plans.store import Table
@@ -20,6 +22,7 @@ from trackside.plans.zones import Zones, append_landing, append_quality, compact
     rebuild_standard, replay_sizes, standardize_messages, three_zone_run
 from trackside.queries import common
 from trackside.session import new_work_dir
+from trackside.sources import tables
 from trackside.sources.topic import decode_envelope
 
 # Batches that the incremental job splits a topic into; a batch grows with the topic.
@@ -141,3 +144,17 @@ def offset_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental_run(zones, topic, width, stop_after=2)
     return incremental_run(zones, topic, width)
 
+
+def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard table of the topic, completed from the saved API responses."""
+    zones = _zones(spark, "backfill")
+    create_or_merge(zones, standardize_messages(common.messages(spark, data_dir)))
+    backfill_standard(zones, tables.load(spark, data_dir, "api_snapshots"))
+    return zones.read_standard()
+
+
+def repaired_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard table with obvious entry errors repaired before keying."""
+    zones = _zones(spark, "repaired")
+    create_or_merge(zones, repaired_standard(common.messages(spark, data_dir), tables.load(spark, data_dir, "stations")))
+    return zones.read_standard()

@@ -43,8 +43,9 @@ def topic_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files
     return reader.load().select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def run_stream(stream: DataFrame, handler, checkpoint: str, once: bool = True, mode: str = "append") -> StreamingQuery:
+    """Hand every micro-batch to ``handler``: all that is available now, or from now on every 30 seconds."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     query = writer.start()
     if once:
@@ -61,7 +62,7 @@ def stream_landing(zones: Zones, stream: DataFrame, checkpoint: str, once: bool
     """Archive every message unparsed; each micro-batch lands exactly once under its batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_landing(zones, decode_envelope(batch, keep_position=True), batch_name(checkpoint, batch_id))
-    return _run(stream, handle, checkpoint, once)
+    return run_stream(stream, handle, checkpoint, once)
 
 
 def merge_batch(zones: Zones, batch: DataFrame) -> None:
@@ -73,7 +74,7 @@ def merge_batch(zones: Zones, batch: DataFrame) -> None:
 
 def stream_standardize(zones: Zones, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the standard table current from the stream; no message is dropped as late."""
-    return _run(stream, lambda batch, _id: merge_batch(zones, batch), checkpoint, once)
+    return run_stream(stream, lambda batch, _id: merge_batch(zones, batch), checkpoint, once)
 
 
 def stream_quality_history(zones: Zones, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -82,7 +83,7 @@ def stream_quality_history(zones: Zones, stream: DataFrame, checkpoint: str, onc
         events = stop_events(decode_envelope(batch), TRAINS)
         report = quality_report(events, _dt.datetime.now(_dt.timezone.utc))
         append_quality(zones, report, batch_name(checkpoint, batch_id))
-    return _run(stream, handle, checkpoint, once)
+    return run_stream(stream, handle, checkpoint, once)
 
 
 def passed_windows(rows: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def update_windows(zones: Zones, windows: Table, batch: DataFrame, name: str) ->
 
 def stream_delay_windows(zones: Zones, windows: Table, stream: DataFrame, checkpoint: str,
                          once: bool = True) -> StreamingQuery:
-    return _run(stream, lambda batch, n: update_windows(zones, windows, batch, batch_name(checkpoint, n)), checkpoint, once)
+    return run_stream(stream, lambda batch, n: update_windows(zones, windows, batch, batch_name(checkpoint, n)), checkpoint, once)
 
 
 def update_sessions(table: Table, batch: DataFrame, name: str, gap_seconds: int = GAP_SECONDS) -> None:
@@ -168,4 +169,4 @@ def stream_sessions(table: Table, stream: DataFrame, checkpoint: str, once: bool
                     gap_seconds: int = GAP_SECONDS) -> StreamingQuery:
     """Sessions per train from the stream; copies of one topic position are dropped with streaming state."""
     unique = stream.dropDuplicates(["partition", "offset"])
-    return _run(unique, lambda batch, n: update_sessions(table, batch, batch_name(checkpoint, n), gap_seconds), checkpoint, once)
+    return run_stream(unique, lambda batch, n: update_sessions(table, batch, batch_name(checkpoint, n), gap_seconds), checkpoint, once)
