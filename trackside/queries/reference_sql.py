@@ -412,6 +412,13 @@ SELECT categoryCode, detailedCategoryCode, detailedCategoryCodeId, any_value(det
 FROM causes LEFT JOIN cause_codes ON detailedCategoryCodeId = detailed_category_code_id
 GROUP BY categoryCode, detailedCategoryCode, detailedCategoryCodeId""")
 
+CAUSE_TREND_SQL = _sql(STANDARD_CTE + f""", {_CAUSES}, daily AS (
+  SELECT categoryCode, departureDate, CAST(count(*) AS BIGINT) AS n FROM causes GROUP BY 1, 2
+)
+SELECT d.categoryCode, d.departureDate, d.n AS occurrences,
+  CASE WHEN d.departureDate IS NOT NULL THEN coalesce(p.n, 0) END AS previous_day_occurrences
+FROM daily d LEFT JOIN daily p ON d.categoryCode IS NOT DISTINCT FROM p.categoryCode AND p.departureDate = d.departureDate - 1""")
+
 INVALID_CAUSES_SQL = _sql(STANDARD_CTE + f""", {_CAUSES}
 SELECT reason, categoryCode, detailedCategoryCode, detailedCategoryCodeId, CAST(count(*) AS BIGINT) AS occurrences
 FROM (SELECT categoryCode, detailedCategoryCode, detailedCategoryCodeId,
@@ -549,6 +556,15 @@ SELECT stationShortCode, make_timestamp(CAST(floor(epoch_us(actualTime) / 900000
   CAST(count(*) AS BIGINT) AS passed, avg(differenceInMinutes) AS avg_delay_minutes
 FROM passed WHERE stationShortCode IS NOT NULL GROUP BY 1, 2""")
 
+DELAY_ALERTS_SQL = _sql(STOP_EVENTS_CTE + """, last_passed AS (
+  SELECT * FROM events
+  WHERE trainNumber IS NOT NULL AND departureDate IS NOT NULL AND actualTime IS NOT NULL AND differenceInMinutes IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY mid ORDER BY pos DESC) = 1
+)
+SELECT trainNumber, departureDate, kafkaMessageTimestamp AS raised_at, stationShortCode, differenceInMinutes AS delay_minutes
+FROM last_passed WHERE differenceInMinutes >= 15
+QUALIFY row_number() OVER (PARTITION BY trainNumber, departureDate ORDER BY kafkaMessageTimestamp, part, off) = 1""")
+
 SESSIONS_SQL = _sql(STOP_EVENTS_CTE + """, m AS (
   SELECT DISTINCT part, off, kafkaMessageTimestamp AS ts, trainNumber FROM train WHERE trainNumber IS NOT NULL
 ), flagged AS (
