@@ -116,6 +116,23 @@ def test_mix_keeps_every_row_and_every_share(docs):
         assert all(abs(sum(slots[x] == s for x in range(t)) - t * q / 20) < 1 for s, q in quotas.items())
 
 
+def test_mix_holds_target_weights_on_small_sources(spark):
+    rows = [(i, "x" * 9, "big" if i < 300 else "small" if i < 340 else "tiny") for i in range(345)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {"big": 0.5, "small": 0.4, "tiny": 0.1}
+    order = [r.source for r in sorted(mixing.mix_sources(made, weights, block_size=10).collect(), key=lambda r: r.mix_slot)]
+    left, start = {s: order.count(s) for s in weights}, 0
+    while left:
+        total, seen = sum(weights[s] for s in left), dict.fromkeys(left, 0)
+        for n, source in enumerate(order[start:], 1):
+            seen[source] += 1
+            assert all(abs(seen[s] - n * weights[s] / total) < 1 for s in left)
+            if seen[source] == left[source]:
+                break
+        start, left = start + n, {s: left[s] - seen[s] for s in left if left[s] > seen[s]}
+    assert start == len(order)
+
+
 def test_language_model_beats_single_words_and_counts_exactly(docs):
     rows = pitman_yor.score_texts(docs, F.col("doc_id") % 4 != 1).collect()
     tokens = {i: (t or "").encode().lower().split() + [0] for i, t in enumerate(_texts())}

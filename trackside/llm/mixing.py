@@ -14,6 +14,7 @@ the others go on with their weights relative to each other.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,18 +51,21 @@ def whole_quotas(weights: list[float], cycle: int) -> list[int]:
 def plan(blocks: list[int], quotas: list[int]) -> list[tuple[int, int, int, int, int, list[int]]]:
     """``(source, first block, end block, first slot, cycle, slots)`` for every stretch of equal shares.
 
-    A stretch lasts as long as every remaining source has a whole cycle's blocks; the cycle
-    after it takes what the shortest ones have left. There are at most two stretches a source.
+    Every remaining source has its full quota in each cycle, however few blocks it has left. A stretch
+    ends, within a cycle if need be, at the slot where a source runs out; the others then start a new one.
     """
     done, slot, rows = [0] * len(blocks), 0, []
     while active := {s: blocks[s] - done[s] for s in range(len(blocks)) if blocks[s] > done[s]}:
-        repeats = min(left // quotas[s] for s, left in active.items())
-        now = {s: quotas[s] if repeats else min(quotas[s], left) for s, left in active.items()}
-        cycle, repeats = sum(now.values()), max(1, repeats)
-        for s, order in deadline_order(now).items():
-            rows.append((s, done[s], done[s] + now[s] * repeats, slot, cycle, order))
-            done[s] += now[s] * repeats
-        slot += cycle * repeats
+        now = {s: quotas[s] for s in active}
+        cycle, orders = sum(now.values()), deadline_order(now)
+        length = 1 + min((left - 1) // now[s] * cycle + orders[s][(left - 1) % now[s]] for s, left in active.items())
+        repeats, rest = divmod(length, cycle)
+        for s, order in orders.items():
+            taken = repeats * now[s] + bisect_left(order, rest)
+            if taken:
+                rows.append((s, done[s], done[s] + taken, slot, cycle, order if repeats else order[:taken]))
+            done[s] += taken
+        slot += length
     return rows
 
 
@@ -74,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     counts as, its characters plus one by default. A document belongs to the block in which it starts, so
     one longer than ``block_size`` uses up several blocks of its source. Every row is kept, once: null
     sources are a source of their own, and repeated rows get places of their own. The plan
-    grows with the number of sources, not of documents.
+    grows with the square of the number of sources, not with the documents.
     """
     spark = docs.sparkSession
     size = F.char_length(F.coalesce("text", F.lit(""))) + 1 if size is None else size
