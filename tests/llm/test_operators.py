@@ -106,6 +106,13 @@ def test_near_duplicates_keep_one_of_each_group(docs):
     assert 0 in kept and 40 not in kept and 45 in kept and not kept & {46, 47}
 
 
+def test_near_duplicates_keep_different_texts_with_null_or_repeated_ids(spark):
+    a, b, c, d = _texts()[:4]
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (2, c), (None, d)]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, None), (b, None), (c, 1), (d, 1)])
+
+
 def test_mix_keeps_every_row_and_every_share(docs):
     mixed = mixing.mix_sources(docs, block_size=50, cycle=20).collect()
     assert sorted(r.doc_id for r in mixed) == list(range(len(_texts())))

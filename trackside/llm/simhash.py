@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackside.llm.text import row_hash
 from trackside.operators.network import connected_components
 
 LOW_BITS = np.uint64(0x5555555555555555)
@@ -49,14 +50,14 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id, fp`` for every row, ``fp`` as a signed 64-bit number."""
+    """``doc_id, row, fp`` for every row: its text's :func:`row_hash`, and ``fp`` as a signed 64-bit number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))], ["doc_id", "row", "fp"])
 
-    narrow = docs.select("doc_id", "text")
-    return narrow.mapInArrow(run, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, fp long")
+    narrow = docs.select("doc_id", row_hash("text").alias("row"), "text")
+    return narrow.mapInArrow(run, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, row long, fp long")
 
 
 def grid_cells(fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +159,18 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return placed.repartition(n, "cell").mapInArrow(compare, "a long, b long")
 
 
+def first_of_groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``fp, first`` for every fingerprint of ``marked``: the first row of its group by ``doc_id`` (null last) and text hash."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    distinct = marked.groupBy("fp").agg(F.min(row).alias("_first")).checkpoint()
+    links = fingerprint_links(distinct, max_bits).distinct().checkpoint()
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    groups = connected_components(nodes, links).withColumnRenamed("node", "fp")
+    named = distinct.join(groups, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
+    smallest = named.groupBy("label").agg(F.min("_first").alias("first"))
+    return named.join(smallest, "label").select("fp", "first")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id, fp, component_id`` for every row: the smallest ``doc_id`` reachable over links.
 
@@ -166,18 +179,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     belong to one group; only ``doc_id`` and ``text`` are read.
     """
     marked = fingerprints(docs, shingle).checkpoint()
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("_first")).checkpoint()
-    links = fingerprint_links(distinct, max_bits).distinct().checkpoint()
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    groups = connected_components(nodes, links).withColumnRenamed("node", "fp")
-    named = distinct.join(groups, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
-    smallest = named.groupBy("label").agg(F.min("_first").alias("component_id"))
-    return marked.join(named.join(smallest, "label").select("fp", "component_id"), "fp").select(
-        "doc_id", "fp", "component_id")
+    return marked.join(first_of_groups(marked, max_bits), "fp").select(
+        "doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of every near-duplicate group, once; all columns kept."""
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with only the smallest ``doc_id`` of every near-duplicate group, once; all columns kept.
+
+    Rows are told apart by ``doc_id`` and text, so different texts without an id, or under the same one, all stay.
+    """
+    first = first_of_groups(fingerprints(docs, shingle).checkpoint(), max_bits)
+    kept = first.select(F.col("first.doc_id").alias("_kept"), F.col("first.row").alias("_hash")).distinct()
+    keyed = docs.withColumn("_row", row_hash("text"))
+    same = keyed["doc_id"].eqNullSafe(kept["_kept"]) & (keyed["_row"] == kept["_hash"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")
