@@ -177,6 +177,12 @@ def test_page_text_on_unseen_layouts():
     assert html_text.main_text(None, model) == html_text.main_text("", model) == ""
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<b>", ""])
+def test_page_without_head_end_tag_shows_its_text(start):
+    page = f"<html><head><meta charset=utf-8><title>Name</title> <style>p {{}}</style>\n{start}One two.<p>Three."
+    assert [b.text for b in html_text.page_blocks(page)] == ["One two.", "Three."]
+
+
 def test_fingerprints_follow_shared_text(docs):
     rows = {r.doc_id: r.fingerprint for r in fingerprints.with_fingerprint(docs).collect()}
     assert rows[0] == rows[40] and rows[45] == rows[46]

@@ -23,6 +23,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input in
              "sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("script style noscript template head title svg iframe object textarea select".split())
+# Whatever else starts in a head ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # A new one of these ends the open one of its group.
 SIBLINGS = [{"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}]
 HINT = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -58,7 +60,13 @@ class _Blocks(HTMLParser):
         HTMLParser.close(self)
         self.flush()
 
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.end(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -91,6 +99,8 @@ class _Blocks(HTMLParser):
             self.end(at)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self.leave_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
