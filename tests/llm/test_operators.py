@@ -188,3 +188,10 @@ def test_fingerprints_follow_shared_text(docs):
     assert rows[0] == rows[40] and rows[45] == rows[46]
     plain = [(i, {int(h) for _, hs in fingerprints.anchors(_texts()[i]) for h in hs}) for i in range(10)]
     assert all(a & b == set() for i, a in plain for j, b in plain if i < j)
+
+
+def test_different_short_texts_have_different_fingerprints():
+    rng = random.Random(7)
+    texts = {"".join(rng.choices("abcdefgh ", k=n)) for n in range(1, 30) for _ in range(20)}
+    marks = {fingerprints.fingerprint(t) for t in texts}
+    assert len(marks) == len(texts) and fingerprints.fingerprint("") not in marks

@@ -38,12 +38,9 @@ def _runs(codes: np.ndarray, s: int) -> np.ndarray:
 
 
 def anchors(text: str | None, k: int = K, s: int = S) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions and hashes of the anchors, in chunks. A text shorter than ``k`` is one anchor, an empty one has none."""
+    """Positions and hashes of the anchors, in chunks. A short text without any is one anchor as a whole, an empty one has none."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    if 0 < codes.size < k:
-        codes = np.pad(codes, (0, k - codes.size))
-        yield np.zeros(1, np.int64), _runs(codes.astype(np.uint64), k)
-        return
+    anchored = codes.size == 0
     for at in range(0, codes.size - k + 1, CHUNK):
         inner = _runs(codes[at:at + CHUNK + k - 1].astype(np.uint64), s)
         width, low, span = k - s + 1, inner, 1
@@ -55,7 +52,11 @@ def anchors(text: str | None, k: int = K, s: int = S) -> Iterator[tuple[np.ndarr
         h = np.zeros(found.size, np.uint64)
         for i in [*range(0, k - s, s), k - s]:
             h = _mix(h + inner[found + i])
+        anchored |= found.size > 0
         yield found + at, h
+    if not anchored:
+        codes = np.pad(codes, (0, max(0, k - codes.size)))
+        yield np.zeros(1, np.int64), _runs(codes.astype(np.uint64), codes.size)
 
 
 def fingerprint(text: str | None, k: int = K, s: int = S, slots: int = SLOTS) -> str:
