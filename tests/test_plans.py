@@ -4,7 +4,9 @@ import contextlib
 import io
 import re
 
-from trackside.queries import common, ingest, quality
+from trackside.feeds import TRAINS
+from trackside.operators.quality import quality_report
+from trackside.queries import common, ingest
 
 
 def _plan(df):
@@ -14,6 +16,10 @@ def _plan(df):
     return buf.getvalue()
 
 
+def _report_plan(spark, data_dir):
+    return _plan(quality_report(common.events(spark, data_dir, columns=[*TRAINS.key, "departureDate"]), common.REPORT_TIME))
+
+
 def test_latest_per_key_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(common.standard(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
@@ -21,18 +27,18 @@ def test_latest_per_key_limits_before_the_shuffle(spark, sf0001):
 
 def test_documents_are_parsed_once(spark, sf0001):
     assert _plan(common.standard(spark, sf0001)).count("from_json(") == 1
-    assert _plan(quality.run_report(spark, sf0001)).count("from_json(") == 1
+    assert _report_plan(spark, sf0001).count("from_json(") == 1
 
 
 def test_report_is_one_scan_without_python(spark, sf0001):
-    plan = _plan(quality.run_report(spark, sf0001))
+    plan = _report_plan(spark, sf0001)
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_report_parses_only_what_it_needs(spark, sf0001):
-    plan = _plan(quality.run_report(spark, sf0001))
-    assert "operatorShortCode" not in plan and "liveEstimateTime" not in plan
+    plan = _report_plan(spark, sf0001)
+    assert "scheduledTime" in plan and "operatorShortCode" not in plan and "liveEstimateTime" not in plan
 
 
 def test_offset_range_reaches_the_scan(spark, sf0001):

@@ -95,6 +95,8 @@ def test_replayed_windows_forget_replaced_stops(spark, workdir, monkeypatch):
 TEXTS = {'{"trainNumber":1}': None, ' {"trainNumber":1}\n': None, '{"trainNumber":1,"trainNumber":1}': None,
          '{"trainNumber":1} junk': "invalid_json", '{"trainNumber":1}{"trainNumber":2}': "invalid_json",
          '{"trainNumber":1}}': "invalid_json", '{"trainNumber":1},{}': "invalid_json", '{"trainNumber":1': "invalid_json",
+         '{"trainNumber":1},{"trainNumber":2}]': "invalid_json", '{"trainNumber":1},0] junk': "invalid_json",
+         '{"trainNumber":1},': "invalid_json", '{"trainNumber":1}]': "invalid_json", '[{"trainNumber":1}]': "not_object",
          " ": "invalid_json", "[]": "not_object", "null": "not_object", '"x"': "not_object"}
 
 
@@ -110,9 +112,9 @@ def test_one_json_rule_everywhere(spark):
 
 
 def test_only_one_complete_array_is_split(spark):
-    bodies = ['[{"a":1}]', '﻿ [{"a":1}, {"b":2}] ', '[{"a":1}]]', '[{"a":1}][{"b":1}]', '[{"a":1}', "[]", None]
+    bodies = ['[{"a":1}]', '[{"a":1}],[{"b":2}]]', '[{"a":1}],0]', '﻿ [{"a":1}, {"b":2}] ', '[{"a":1}]]', '[{"a":1}][{"b":1}]', '[{"a":1}', "[]", None]
     snapshots = spark.createDataFrame([(i, RUN_TIME, b) for i, b in enumerate(bodies)], "snapshot_id long, requested_at timestamp, body string")
-    assert sorted(r["snapshot_id"] for r in split_snapshots(snapshots).collect()) == [0, 1, 1]
+    assert sorted(r["snapshot_id"] for r in split_snapshots(snapshots).collect()) == [0, 3, 3]
 
 
 def test_schema_of_a_deep_document(spark):

@@ -1,6 +1,7 @@
 """Upserts and the zone tables, as sequences of batches."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from helpers import GOLDEN, UTC, rows_of, topic_df
 from trackside.operators.flatten import public
 from trackside.operators.standardize import standardize
 from trackside.operators.upsert import upsert, upsert_newer_wins
+from trackside.plans.catalog import CatalogTable
 from trackside.plans.incremental import incremental_run
 from trackside.plans.partitioned import PARTITION_COLUMN, create_or_merge_partitioned
 from trackside.plans.store import Table
@@ -111,6 +113,39 @@ def test_partitioned_merge_equals_standardize(spark, sf001, workdir):
     assert _rows(got.select(*full.columns)) == _rows(full)
 
 
+def test_merge_touches_only_the_dates_in_its_keys(spark, workdir):
+    day = "2024-01-{}T10:00:00.000Z"
+    # Made up: the second stop lacks its time, and its station code spells the first one's key.
+    stops = [f'"stationShortCode":"A","scheduledTime":"{day.format(15)}"', f'"stationShortCode":"A_{day.format(15)}"',
+             f'"stationShortCode":"B","scheduledTime":"{day.format(16)}"', f'"stationShortCode":"B","scheduledTime":"{day.format(17)}"']
+    docs = [f'{{"trainNumber":1,"version":{i},"timeTableRows":[{{"type":"ARRIVAL",{s}}}]}}' for i, s in enumerate(stops)]
+    msgs = decode_envelope(topic_df(spark, docs), keep_position=True)
+    for first, second in ((0, 1), (1, 0)):
+        table = Table(spark, f"{workdir}/{first}", partition_by=[PARTITION_COLUMN])
+        create_or_merge_partitioned(table, standardize_messages(msgs.where(f"offset in ({first}, 2, 3)")))
+        before = set(table.read().where("version > 1").inputFiles())
+        create_or_merge_partitioned(table, standardize_messages(msgs.where(f"offset = {second}")))
+        assert sorted(r["version"] for r in table.read().collect()) == [second, 2, 3]
+        untouched = {f for f in before if "2024-01-16" in f or "2024-01-17" in f}
+        assert len(untouched) == 2 and untouched <= set(table.read().inputFiles())
+
+
+def test_standard_zone_in_a_catalog_table(spark, workdir, monkeypatch):
+    """The formats with MERGE are not at hand here, so this only checks what is asked of the catalog."""
+    calls, frame = [], type(spark.range(1))
+    monkeypatch.setattr(CatalogTable, "exists", lambda self: bool(calls))
+    monkeypatch.setattr(frame, "writeTo", lambda df, name: SimpleNamespace(create=lambda: calls.append(("create", name, df.columns))))
+    writer = SimpleNamespace(whenMatched=lambda condition: calls.append(("matched", condition is not None)) or writer,
+                             updateAll=lambda: writer, whenNotMatched=lambda: writer, insertAll=lambda: writer, merge=lambda: calls.append("merged"))
+    monkeypatch.setattr(frame, "mergeInto", lambda df, name, condition: calls.append(("merge", name)) or writer)
+    zones = Zones(spark, workdir, standard_table="lake.trains.standard")
+    batch = standardize_messages(decode_envelope(topic_df(spark, GOLDEN), keep_position=True))
+    create_or_merge(zones, batch)
+    create_or_merge(zones, batch, newer_wins=True)
+    assert calls == [("create", "lake.trains.standard", [c for c in batch.columns if c != "_key_dates"]),
+                     ("merge", "lake.trains.standard"), ("matched", True), "merged"]
+
+
 def test_rebuild_and_compaction(spark, workdir):
     zones = Zones(spark, workdir)
     topic = topic_df(spark, GOLDEN)

@@ -20,6 +20,16 @@ def surrogate_key(*cols) -> Column:
     return F.sha1(key_text(*cols).cast("binary"))
 
 
+def key_dates(*cols) -> Column:
+    """The UTC timestamps that stand in :func:`key_text`, as dates.
+
+    Another row with the same key has one of these as its scheduled date, or none, since its
+    scheduled time is part of the same text.
+    """
+    times = F.regexp_extract_all(key_text(*cols), F.lit(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z"), F.lit(0))
+    return F.array_distinct(F.transform(times, lambda t: F.try_to_date(F.left(t, F.lit(10)), "yyyy-MM-dd")))
+
+
 def null_safe_key(*cols) -> Column:
     """A key that keeps null parts apart and compares text exactly.
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from trackside.feeds import FeedSpec, TRAINS
 from trackside.functions.json import field, with_document
 
-# Helper columns carried for deterministic tie-breaks, dropped from public output.
+# Helper columns carried for deterministic tie-breaks and for merges, dropped from public output.
 PARTITION = "_partition"
 OFFSET = "_offset"
 POSITION = "_position"
-HELPERS = (PARTITION, OFFSET, POSITION)
+KEY_DATES = "_key_dates"
+HELPERS = (PARTITION, OFFSET, POSITION, KEY_DATES)
 
 
 def parse_documents(messages: DataFrame, spec: FeedSpec = TRAINS, text_col: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from trackside.feeds import DATE_FORMAT, TRAINS
 from trackside.functions.formats import utc_date
-from trackside.functions.keys import surrogate_key
-from trackside.operators.flatten import OFFSET, PARTITION, POSITION, stop_events
+from trackside.functions.keys import key_dates, surrogate_key
+from trackside.operators.flatten import KEY_DATES, OFFSET, PARTITION, POSITION, stop_events
 from trackside.operators.joins import bounded_broadcast
 from trackside.operators.standardize import KEY, latest_per_key
 
@@ -98,8 +98,8 @@ def repaired_events(messages: DataFrame, stations: DataFrame) -> DataFrame:
 
     scheduled = F.coalesce(utc_text(loose_timestamp(F.col("scheduledTime"))), F.col("scheduledTime"))
     parts = [scheduled if c == "scheduledTime" else F.col(c) for c in TRAINS.key]
-    keyed = events.withColumn(KEY, surrogate_key(*parts))
-    return keyed.select(*TRAINS.event_columns, KEY, PARTITION, OFFSET, POSITION)
+    keyed = events.withColumns({KEY: surrogate_key(*parts), KEY_DATES: key_dates(*parts)})
+    return keyed.select(*TRAINS.event_columns, KEY, PARTITION, OFFSET, POSITION, KEY_DATES)
 
 
 def repaired_standard(messages: DataFrame, stations: DataFrame) -> DataFrame:

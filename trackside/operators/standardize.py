@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trackside.feeds import FeedSpec, TRAINS
 from trackside.functions.formats import strict_date, strict_utc_timestamp
-from trackside.functions.keys import surrogate_key
-from trackside.operators.flatten import OFFSET, PARTITION, POSITION, stop_events
+from trackside.functions.keys import key_dates, surrogate_key
+from trackside.operators.flatten import KEY_DATES, OFFSET, PARTITION, POSITION, stop_events
 
 KEY = "trainTravelId"
 
@@ -52,14 +52,15 @@ def standardize_events(events: DataFrame, spec: FeedSpec = TRAINS, keep_helpers:
     """Latest event per surrogate key with typed dates and times.
 
     ``events`` are stop events with helper columns (``stop_events(...,
-    positions=True)``). Output: the event columns then ``trainTravelId``.
+    positions=True)``). Output: the event columns then ``trainTravelId``; with ``keep_helpers``
+    also what merges need, the topic positions and the dates in the key.
     """
     keyed = with_travel_id(events, spec)
     latest = latest_per_key(keyed)
-    typed = convert_types(latest, spec)
+    typed = convert_types(latest.withColumn(KEY_DATES, key_dates(*spec.key)) if keep_helpers else latest, spec)
     cols = spec.event_columns + [KEY]
     if keep_helpers:
-        cols += [c for c in (PARTITION, OFFSET, POSITION) if c in typed.columns]
+        cols += [c for c in (PARTITION, OFFSET, POSITION, KEY_DATES) if c in typed.columns]
     return typed.select(*cols)
 
 

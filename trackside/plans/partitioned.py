@@ -1,11 +1,10 @@
 """A standard table partitioned by the UTC date of ``scheduledTime``.
 
-An upsert rewrites only the partitions that hold the batch's keys: the dates of
-the incoming rows and the dates where the table already holds one of those
-keys. Finding the latter scans just two columns of the table (key and
-partition). The touched dates are a list of calendar days, so they are turned
-into a partition filter that prunes the read, and readers switch to all merged
-partitions at once.
+The scheduled time is part of the key, so an upsert knows from its batch alone which
+partitions can hold the batch's keys: the dates that stand in the key texts, and the partition
+of rows without a date (two different stops can share a key, and one of them may lack
+its time). Only these partitions are read and rewritten, and readers switch to all of
+them at once.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.formats import utc_date
+from trackside.operators.flatten import KEY_DATES
 from trackside.operators.standardize import KEY
 from trackside.operators.upsert import upsert, upsert_newer_wins
 from trackside.plans.store import Table
@@ -23,15 +23,7 @@ PARTITION_COLUMN = "scheduled_date"
 
 
 def with_scheduled_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PARTITION_COLUMN, utc_date("scheduledTime"))
-
-
-def _date_filter(dates: list) -> F.Column:
-    known = [d for d in dates if d is not None]
-    cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col(PARTITION_COLUMN).isNull()
-    return cond
+    return rows.drop(KEY_DATES).withColumn(PARTITION_COLUMN, utc_date("scheduledTime"))
 
 
 def _by_date(rows: DataFrame) -> DataFrame:
@@ -40,28 +32,24 @@ def _by_date(rows: DataFrame) -> DataFrame:
 
 
 def create_or_merge_partitioned(table: Table, batch: DataFrame, key: str = KEY, newer_wins: bool = False) -> None:
-    """Create the partitioned table, or merge ``batch`` rewriting only touched partitions.
+    """Create the partitioned table, or merge ``batch`` reading and rewriting only the partitions of its keys.
 
-    With ``newer_wins`` a stored row is replaced only by a newer incoming row;
-    rows that keep their stored version are rewritten unchanged with their partition.
-    The batch is written out first, so that it is computed once.
+    ``batch`` is standardized with its helper columns. With ``newer_wins`` a stored row is
+    replaced only by a newer incoming row; rows that keep their stored version are rewritten
+    unchanged with their partition. The batch is written out first, so that it is computed once.
     """
-    rows = with_scheduled_date(batch)
     if not table.exists():
-        table.replace(_by_date(rows))
+        table.replace(_by_date(with_scheduled_date(batch)))
         return
     folder = new_work_dir(table.spark, "batch")
-    rows.write.parquet(folder)
-    rows = table.spark.read.schema(rows.schema).parquet(folder)
-    current = table.read()
-    touched = (rows.select(PARTITION_COLUMN)
-               .unionByName(current.select(key, PARTITION_COLUMN).join(rows.select(key), key, "left_semi")
-                            .select(PARTITION_COLUMN))
-               .distinct())
-    dates = [r[0] for r in touched.collect()]
+    batch.write.parquet(folder)
+    batch = table.spark.read.schema(batch.schema).parquet(folder)
+    dates = [r[0] for r in batch.select(F.explode_outer(KEY_DATES)).distinct().collect()]
     if not dates:
         return
-    affected = current.where(_date_filter(dates))
-    incoming = rows.select(*current.columns)
+    known = [d for d in dates if d is not None]
+    current = table.read()
+    affected = current.where(F.col(PARTITION_COLUMN).isin(known) | F.col(PARTITION_COLUMN).isNull())
+    incoming = with_scheduled_date(batch).select(*current.columns)
     merged = upsert_newer_wins(affected, incoming, key) if newer_wins else upsert(affected, incoming, key)
-    table.replace_partitions(_by_date(merged), dates)
+    table.replace_partitions(_by_date(merged), [*known, None])

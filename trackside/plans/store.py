@@ -14,8 +14,7 @@ id overwrites only that folder, which makes a replayed micro-batch idempotent. O
 stay in place for rollback; nothing here deletes data.
 
 This is single-writer by design. Several concurrent writers need a table format
-with transactions and MERGE (Delta Lake, Iceberg), where :func:`merge_into`
-applies.
+with transactions and MERGE (Delta Lake, Iceberg): see :mod:`trackside.plans.catalog`.
 """
 
 from __future__ import annotations
@@ -155,18 +154,3 @@ class Table:
         gone = {f"{self.partition_by[0]}={_NULL_PARTITION if v is None else v}" for v in values}
         kept = [f for f in old if f.rsplit("/", 1)[1] not in gone]
         self._commit(version, folder, df.schema, kept + self._partition_folders(folder, df.schema))
-
-
-def merge_into(source: DataFrame, table_name: str, key: str, newer_by: str | None = None) -> None:
-    """MERGE a keyed batch into a catalog table whose format supports it (Delta, Iceberg).
-
-    Matched rows are replaced whole (only when the source is newer if
-    ``newer_by`` names a time column); new keys are inserted; nothing is deleted.
-    """
-    cond = F.expr(f"target.`{key}` = source.`{key}`")
-    merge = source.alias("source").mergeInto(table_name, cond)
-    if newer_by:
-        merge = merge.whenMatched(F.expr(f"source.`{newer_by}` > target.`{newer_by}`")).updateAll()
-    else:
-        merge = merge.whenMatched().updateAll()
-    merge.whenNotMatched().insertAll().merge()

@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.feeds import FeedSpec, TRAINS
-from trackside.operators.flatten import public, stop_events
+from trackside.operators.flatten import KEY_DATES, public, stop_events
 from trackside.operators.quality import quality_report, record_as_report, report_as_record
 from trackside.operators.standardize import standardize_events
 from trackside.operators.upsert import upsert, upsert_newer_wins
+from trackside.plans.catalog import CatalogTable
 from trackside.plans.partitioned import PARTITION_COLUMN, create_or_merge_partitioned, with_scheduled_date
 from trackside.plans.store import Table
 from trackside.sources.topic import decode_envelope
@@ -35,17 +36,20 @@ from trackside.sources.topic import decode_envelope
 class Zones:
     """The landing, quality and standard tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_standard_by: list[str] | None = (PARTITION_COLUMN,)):
+    def __init__(self, spark: SparkSession, root: str, partition_standard_by: list[str] | None = (PARTITION_COLUMN,),
+                 standard_table: str | None = None):
         """The standard table is partitioned by scheduled date unless ``partition_standard_by`` is empty.
 
         Partitioned, a merge rewrites only the dates its batch touches; unpartitioned,
-        every merge rewrites the whole table as a new version.
+        every merge rewrites the whole table as a new version. With ``standard_table``, the name of a
+        catalog table in a format with MERGE, standard rows go there instead.
         """
         self.spark = spark
         self.root = root.rstrip("/")
         self.landing = Table(spark, f"{self.root}/landing")
         self.quality = Table(spark, f"{self.root}/quality")
-        self.standard = Table(spark, f"{self.root}/standard", partition_by=list(partition_standard_by or []))
+        self.standard = CatalogTable(spark, standard_table) if standard_table else Table(
+            spark, f"{self.root}/standard", partition_by=list(partition_standard_by or []))
 
     def read_landing(self) -> DataFrame:
         return self.landing.read().select("jsonValue", "kafkaMessageTimestamp")
@@ -83,9 +87,13 @@ def create_or_merge(zones: Zones, batch: DataFrame, newer_wins: bool = False) ->
     partitions the batch touches.
     """
     table = zones.standard
+    if isinstance(table, CatalogTable):
+        table.create_or_merge(batch, newer_wins)
+        return
     if table.partition_by:
         create_or_merge_partitioned(table, batch, newer_wins=newer_wins)
         return
+    batch = batch.drop(KEY_DATES)
     if not table.exists():
         table.replace(batch)
         return
@@ -136,7 +144,7 @@ def rebuild_standard(zones: Zones, spec: FeedSpec = TRAINS) -> DataFrame:
     """
     events = stop_events(zones.landing.read(), spec, positions=True)
     rebuilt = standardize_events(events, spec, keep_helpers=True)
-    zones.standard.replace(with_scheduled_date(rebuilt) if zones.standard.partition_by else rebuilt)
+    zones.standard.replace(with_scheduled_date(rebuilt) if zones.standard.partition_by else rebuilt.drop(KEY_DATES))
     return zones.read_standard()
 
 
