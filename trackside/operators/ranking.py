@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackside.session import free_name, stored
+
 
 def rank_in_groups(df: DataFrame, group_cols: list[str], order_cols: list, name: str = "rank",
                    partitions: int | None = None) -> DataFrame:
@@ -30,3 +32,23 @@ def rank_in_groups(df: DataFrame, group_cols: list[str], order_cols: list, name:
     offsets = pieces.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     joined = numbered.join(offsets, on=["_pid", *group_cols], how="left")
     return joined.withColumn(name, (F.col("_base") + F.col("_local")).cast("int")).drop("_pid", "_local", "_base")
+
+
+def number_rows(df: DataFrame, order_cols: list, name: str = "row_number") -> DataFrame:
+    """Number all rows from 0 in the order of ``order_cols``, without gaps; rows equal in these take any order.
+
+    The rows are range-partitioned, sorted and written to the shared folder with their places inside
+    their partitions, so that the numbers stay the same whatever is recomputed later. What is then
+    added up and broadcast is one count per partition.
+    """
+    place, part = free_name(df, "_place"), free_name(df, "_part")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stored(df.repartitionByRange(partitions, *order_cols).sortWithinPartitions(*order_cols)
+                    .withColumn(place, F.monotonically_increasing_id()), "numbered")
+    # The high bits of Spark's increasing id are the partition, the low 33 bits the place in it.
+    counts = placed.groupBy(F.shiftright(place, 33).alias(part)).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(part, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    joined = placed.alias("r").join(F.broadcast(starts.alias("s")), F.shiftright(F.col(f"r.{place}"), 33) == F.col(f"s.{part}"))
+    number = F.col("s._start") + F.col(f"r.{place}").bitwiseAND(F.lit((1 << 33) - 1))
+    return joined.select(*[F.col(f"r.`{c}`") for c in df.columns if c != name], number.alias(name))
