@@ -33,6 +33,13 @@ def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
+def test_license_notices_need_the_name_of_the_license(spark):
+    texts = {"Released under the BSD license": "", "Subject to the terms of the GNU General Public License": "gpl",
+             "licensed under the GPL license version 2 0": "", "It was released under the MIT license.": "mit"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in licenses.license_matches(rows).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_license_phrases_match_a_plain_search(docs):
     for row in licenses.license_matches(docs).collect():
         words, starts = _words(_texts()[row.doc_id]), []
@@ -165,6 +172,23 @@ def test_languages_and_texts_without_letters(spark, docs):
     assert {r.doc_id: r.lang_pred for r in language.identify_languages(asked, model).collect()} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
+def test_languages_without_labelled_rows(spark):
+    rows = spark.createDataFrame([(1, "the garden", None), (2, None, None)], "doc_id long, text string, lang string")
+    for labelled in (rows, rows.limit(0)):
+        found = language.identify_languages(rows, language.learn_languages(labelled)).collect()
+        assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 2
+
+
+def test_stages_keep_columns_named_like_their_own(spark, docs):
+    names = ["_id", "_hash", "_gone", "_row", "_base", "_source", "_first", "_size", "_order", "_part", "_s", "_slot", "doc"]
+    wide = docs.drop("mix_slot").withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    benchmark = spark.createDataFrame([(1, _texts()[3])], "item_id long, text string")
+    for stage in (line_dedup.drop_repeated_lines, simhash.one_of_each_group, mixing.mix_sources,
+                  lambda df: decontaminate.remove_contaminated(df, benchmark)):
+        kept = stage(wide).select("doc_id", *names).collect()
+        assert kept and all(r[n] == f"{n}{r.doc_id}" for r in kept for n in names)
+
+
 def test_page_text_on_unseen_layouts():
     model, right, total = html_text.default_field(), 0, 0
     for page in labelled_pages(100, seed=99):

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackside.operators.joins import bounded_broadcast
+
 ORDER = 4
 DISCOUNT = 0.75
 CHUNK = 1 << 18
@@ -91,6 +93,8 @@ def log_probabilities(model: LanguageModel, runs: np.ndarray, order: int = ORDER
 def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
     """Kneser-Ney models from each language's distinct runs and how often they occur."""
     model = LanguageModel(sorted(counts))
+    if not counts:
+        return model
     levels = {}
     for name, (runs, seen) in counts.items():
         order = np.argsort(runs)
@@ -122,6 +126,8 @@ def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageMod
 def entropies(model: LanguageModel, text: str | None) -> tuple[np.ndarray, int]:
     """Nats per letter under each language, and the number of letters and gaps."""
     total, n = np.zeros(len(model.languages)), 0
+    if not model.languages:
+        return total, n
     for runs in packed_runs(text):
         if n or (runs != (SPACE << 48 | SPACE << 32 | SPACE << 16 | SPACE)).any():
             total -= log_probabilities(model, runs).sum(axis=0, dtype=np.float64)
@@ -132,7 +138,8 @@ def entropies(model: LanguageModel, text: str | None) -> tuple[np.ndarray, int]:
 def learn_languages(docs: DataFrame, documents_each: int = 1000) -> LanguageModel:
     """Fit the models on whole texts of at most ``documents_each`` documents a language.
 
-    The sample is fixed by a hash of ``doc_id``; rows without a language are left out. The entropy that
+    The sample is fixed by a hash of ``doc_id``; rows without a language are left out, and without any labelled
+    row nothing is learned. The entropy that
     one in 200 of these documents exceeds becomes the language's limit for a reliable answer.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"))
@@ -140,7 +147,7 @@ def learn_languages(docs: DataFrame, documents_each: int = 1000) -> LanguageMode
     for group in (["lang", F.pmod("_hash", F.lit(SHARES))], ["lang"]):  # a common language is thinned out in shares first
         by_hash = Window.partitionBy(*group).orderBy("_hash", "doc_id")
         picked = picked.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= documents_each).drop("_n")
-    picked = picked.select("doc_id", "lang")
+    picked = bounded_broadcast(picked.select("doc_id", "lang").checkpoint())  # at most documents_each a language
     sample = docs.select("doc_id", "lang", "text").join(picked, ["doc_id", "lang"], "left_semi").select("lang", "text").checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

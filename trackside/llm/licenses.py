@@ -30,6 +30,9 @@ NOTICES = {
     "this program is free software you can redistribute it and or modify it": "gpl",
 }
 
+# Words that name a license. A notice with such words is found only where they stand too, as the rest also fits other licenses.
+NAMES = {"apache", "mit", "creative", "commons", "mozilla"}
+
 
 def _shared(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b))
@@ -60,22 +63,23 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     for i, _, ws, exact in templates:
         need = len(set(ws)) if exact else math.ceil(threshold * len(set(ws)))
         ranked = sorted(set(ws), key=order.index)
-        prefixes += [(i, ranked, ws, exact, need, w) for w in ranked[:len(ranked) - need + 1]]
+        prefixes += [(i, ranked, ws, exact, need, sorted(NAMES & set(ws)), w) for w in ranked[:len(ranked) - need + 1]]
     spark = docs.sparkSession
-    prefix = spark.createDataFrame(prefixes, "template int, tokens array<string>, phrase array<string>, exact boolean, need int, word string")
+    prefix = spark.createDataFrame(prefixes, "template int, tokens array<string>, phrase array<string>, exact boolean, need int, names array<string>, word string")
 
     # Blocks of 2 * step words start every step words, so that any template fits into one.
     hits = (keyed.select("doc_id", "_row", "_w", F.posexplode_outer("_w").alias("_at", "_word"))
             .join(F.broadcast(prefix), F.col("_word") == F.col("word"))
-            .select("doc_id", "_row", "_w", "template", "tokens", "phrase", "exact", "need", "word",
+            .select("doc_id", "_row", "_w", "template", "tokens", "phrase", "exact", "need", "names", "word",
                     F.explode(F.array(F.floor(F.col("_at") / step), F.floor(F.col("_at") / step) - 1)).alias("block"))
             .where("block >= 0")
-            .select("doc_id", "_row", "template", "tokens", "phrase", "exact", "need", "word", "block",
+            .select("doc_id", "_row", "template", "tokens", "phrase", "exact", "need", "names", "word", "block",
                     F.slice("_w", (F.col("block") * step + 1).cast("int"), 2 * step).alias("words")).checkpoint())
     in_order = F.array_intersect(by_rarity, "words")
     close = hits.where((F.size(F.array_distinct("words")) >= F.col("need"))
                        & (F.size(in_order) - F.array_position(in_order, F.col("word")) + 1 >= F.col("need"))
-                       & (_shared(F.col("tokens"), F.col("words")) >= F.col("need")))
+                       & (_shared(F.col("tokens"), F.col("words")) >= F.col("need"))
+                       & (_shared(F.col("names"), F.col("words")) == F.size("names")))
     close = close.dropDuplicates(["doc_id", "_row", "template", "block"])
 
     at = F.sequence(F.lit(0), F.least(F.size("words"), F.lit(step)) - 1)

@@ -168,11 +168,12 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, min_cha
     and comes back as an empty text. Rows repeated under one id are one holder and lose the same lines.
     """
     keys = _line_keys(docs, index.min_chars if index else min_chars).checkpoint()
-    gone = _dropped_lines(keys, index or _index(keys, min_chars, min_docs)).withColumnsRenamed({"doc_id": "_id", "_row": "_hash"})
-    both = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]) & (row_hash("text") == gone["_hash"]), "left")
-    lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
-    result = {"n_lines": F.size(lines).cast("long"), "n_dropped": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"), "text": text}
-    return both.select(*[F.col(f"`{c}`") for c in docs.columns if c not in result],
+    gone = _dropped_lines(keys, index or _index(keys, min_chars, min_docs))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("gone.doc_id")) & (row_hash("doc.text") == F.col("gone._row"))
+    both, out = docs.alias("doc").join(gone.alias("gone"), same, "left"), F.col("gone._gone")
+    lines = _lines(F.col("doc.text"))
+    kept = F.filter(lines, lambda _, i: ~F.array_contains(out, i))
+    text = F.when(out.isNull(), F.coalesce("doc.text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
+    result = {"n_lines": F.size(lines).cast("long"), "n_dropped": F.coalesce(F.size(out), F.lit(0)).cast("long"), "text": text}
+    return both.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in result],
                        *[value.alias(name) for name, value in result.items()])

@@ -82,8 +82,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """
     spark = docs.sparkSession
     size = F.char_length(F.coalesce("text", F.lit(""))) + 1 if size is None else size
-    rows = docs.withColumns({"_size": size.cast("long"), "_order": F.xxhash64("doc_id"),
-                             "_part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))})
+    # The documents travel in a column of their own, so that theirs never meet the helper columns.
+    tie = F.xxhash64("text") if "text" in docs.columns else F.lit(0)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "source", "doc_id", tie.alias("_tie"),
+                       size.cast("long").alias("_size"), F.xxhash64("doc_id").alias("_order"),
+                       F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("_part"))
     parts = rows.groupBy("source", "_part").agg(F.sum("_size").alias("_sum"))
     before = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(F.col("source").alias("_source"), F.col("_part").alias("_p"), "_sum",
@@ -98,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     schedule = spark.createDataFrame(
         [(totals[s]["_source"], *rest) for s, *rest in rows_planned],
         "_s string, _first long, _end long, _slot long, _cycle long, _slots array<int>")
-    here = Window.partitionBy("source", "_part").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    here = Window.partitionBy("source", "_part").orderBy("_order", "doc_id", "_tie", "_size").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.join(F.broadcast(parts.drop("_sum")) if parts.count() <= 200_000 else parts.drop("_sum"),
                        F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_p")))
     placed = placed.withColumn("mix_start", F.col("_base") + F.coalesce(F.sum("_size").over(here), F.lit(0)))
@@ -109,7 +112,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         & (F.col("_block") < F.col("_end")))
     quota = F.size("_slots")
     slot = F.col("_slot") + F.floor(nth / quota) * F.col("_cycle") + F.get("_slots", (nth % quota).cast("int"))
-    keep = [F.col(f"`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_start")]
+    keep = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("mix_slot", "mix_start")]
     return joined.select(*keep, slot.alias("mix_slot"), "mix_start")
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.llm import decontaminate, html_text, language, licenses, line_dedup, mixing, pitman_yor, simhash, toxicity
+from trackside.llm import decontaminate, html_text, language, licenses, line_dedup, mixing, pitman_yor, resampling, sharding, simhash, \
+    toxicity, whitening
 from trackside.session import shared_dir
 from trackside.sources.tables import load
 
@@ -77,3 +78,25 @@ def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines every document loses because later documents repeat them."""
     found = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"), min_chars=20, min_docs=3)
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and place in it, in a random order that can be computed; shards hold equally many documents."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.deal_to_shards(docs, shards=8, tie="text_crc32").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in the eight main directions of all vectors, each scaled to variance one."""
+    rows = whitening.usable_vectors(_table(spark, data_dir, "embeddings"))
+    fit = whitening.learn_whitening(rows, components=8)
+    return whitening.whiten(rows, fit).withColumn("identity_error", F.lit(whitening.identity_error(rows, fit)))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    docs, target = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark")
+    weighed = resampling.weigh(docs, resampling.learn_gains(docs, target), seed=2024).drop("text")
+    return resampling.draw_highest(weighed, percent=10, min_words=20).select("doc_id", "n_features", "weight", "score", "rank")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trackside.llm.text import row_hash
 from trackside.operators.network import connected_components
+from trackside.session import free_name
 
 LOW_BITS = np.uint64(0x5555555555555555)
 # Shingles whose bits are counted at once, which bounds memory on very long texts.
@@ -190,6 +191,7 @@ def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> D
     """
     first = first_of_groups(fingerprints(docs, shingle).checkpoint(), max_bits)
     kept = first.select(F.col("first.doc_id").alias("_kept"), F.col("first.row").alias("_hash")).distinct()
-    keyed = docs.withColumn("_row", row_hash("text"))
-    same = keyed["doc_id"].eqNullSafe(kept["_kept"]) & (keyed["_row"] == kept["_hash"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")
+    row = free_name(docs, "_row")
+    keyed = docs.withColumn(row, row_hash("text"))
+    same = keyed["doc_id"].eqNullSafe(kept["_kept"]) & (keyed[row] == kept["_hash"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", row]).drop(row)
