@@ -112,3 +112,24 @@ def reporting_latency(keyed_events: DataFrame, latest: DataFrame) -> DataFrame:
     return j.groupBy("operatorShortCode").agg(
         F.count(F.lit(1)).alias("reports"), F.avg(latency).alias("avg_latency_seconds"),
         F.floor(F.max(latency)).cast("bigint").alias("max_latency_seconds"))
+
+
+def estimates_before_arrival(keyed_events: DataFrame, standard: DataFrame, lead_minutes: list[int]) -> DataFrame:
+    """What the feed said each given time before a train came, and how wrong it was.
+
+    For every arrival and lead, the last event at or before the actual time minus the lead counts, even if it
+    has no estimate. It is found by a maximum instead of a window, so map tasks send one
+    candidate a lead and a stop reported very often is no burden for one task.
+    """
+    arrivals = standard.where((F.col("type") == "ARRIVAL") & F.col("actualTime").isNotNull()).select(KEY, F.col("actualTime").alias("_actual"))
+    told = F.struct(F.col("kafkaMessageTimestamp").alias("at"), PARTITION, OFFSET, POSITION, "liveEstimateTime")
+    known = keyed_events.select(KEY, told.alias("_told")).join(arrivals, KEY)
+    ahead = F.unix_micros("_actual") - F.unix_micros("_told.at")
+    last = known.groupBy(KEY).agg(F.first("_actual").alias("_actual"), *[
+        F.max(F.when(ahead >= lead * 60_000_000, F.col("_told"))).alias(f"_{lead}") for lead in lead_minutes])
+    each = last.select(KEY, "_actual", F.explode(F.array(*[
+        F.struct(F.lit(lead).alias("lead_minutes"), F.col(f"_{lead}").alias("told")) for lead in lead_minutes])).alias("_e"))
+    estimate = strict_utc_timestamp(F.col("_e.told.liveEstimateTime"))
+    return each.where(F.col("_e.told").isNotNull()).select(
+        KEY, "_e.lead_minutes", F.col("_e.told.at").alias("told_at"), estimate.alias("estimate"),
+        fractional_seconds_between(estimate, F.col("_actual")).alias("error_seconds"))

@@ -1,8 +1,8 @@
-"""The station network seen in the feed: connected groups and hop distances.
+"""The station network seen in the feed: connected groups, hop distances and critical links.
 
 Edges come from consecutive timetable rows of one message (both codes known
 and different), built with array functions inside each row, so no shuffle is
-needed until the edges are deduplicated. Both graph algorithms are iterative
+needed until the edges are deduplicated. The graph algorithms are iterative
 joins over DataFrames; every round's result is checkpointed to the session's
 checkpoint folder, which cuts the lineage and lets a lost executor recompute
 only the last round.
@@ -89,6 +89,38 @@ def hop_distances(edges: DataFrame, origin: str) -> DataFrame:
     return visited
 
 
+def _paths_from_roots(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, path``: the nodes on a shortest way from the component's first node (its label) to each node."""
+    links = _both_ways(edges).checkpoint()
+    reached = labels.where("node = label").select("node", F.array("node").alias("path")).checkpoint()
+    frontier = reached
+    while True:
+        steps = frontier.join(links, frontier["node"] == links["src"]).groupBy(F.col("dst").alias("node")).agg(F.min("path").alias("path"))
+        frontier = steps.join(reached, "node", "left_anti").select("node", F.concat("path", F.array("node")).alias("path")).checkpoint()
+        if frontier.isEmpty():
+            return reached
+        reached = reached.unionByName(frontier).checkpoint()
+
+
+def critical_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges whose loss splits their component: ``a, b, cut_off`` (nodes in the smaller part).
+
+    The shortest ways from one node of each component form a tree. Every other edge closes a circle with the
+    two ways to its ends, beyond where they part; an edge of the tree on no such circle is critical.
+    """
+    paths = _paths_from_roots(connected_components(nodes, edges), edges)
+    parent = F.element_at("path", -2)
+    tree = paths.where(F.size("path") > 1).select("node", F.least("node", parent).alias("a"), F.greatest("node", parent).alias("b"))
+    others = edges.join(tree, ["a", "b"], "left_anti").alias("e")
+    ends = others.join(paths.alias("p"), F.col("e.a") == F.col("p.node")).join(paths.alias("q"), F.col("e.b") == F.col("q.node"))
+    on_circle = ends.select(F.explode(F.concat(F.array_except("p.path", "q.path"), F.array_except("q.path", "p.path"))).alias("node")).distinct()
+    below = paths.select(F.explode("path").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("below"))
+    whole = below.withColumnsRenamed({"node": "root", "below": "whole"})
+    roots = paths.select("node", F.col("path")[0].alias("root"))
+    return tree.join(on_circle, "node", "left_anti").join(below, "node").join(roots, "node").join(whole, "root").select(
+        "a", "b", F.least("below", F.col("whole") - F.col("below")).alias("cut_off"))
+
+
 def busiest_station(events: DataFrame) -> str | None:
     """The station code in most stop events (ties: smallest code)."""
     top = (events.where(F.col("stationShortCode").isNotNull()).groupBy("stationShortCode").count()

@@ -55,19 +55,26 @@ def delay_propagation(rows: DataFrame) -> DataFrame:
                     "differenceInMinutes", (F.col("differenceInMinutes") - prev).alias("delay_change"))
 
 
-def dwell_times(rows: DataFrame) -> DataFrame:
-    """Pair each arrival with the first departure of the same run and station not before it."""
+def stays(rows: DataFrame) -> DataFrame:
+    """Arrivals with ``_dep``, the times ``s`` (scheduled) and ``a`` (actual) of the same run's next departure there.
+
+    An arrival that no departure follows at its station is left out.
+    """
     r = runs(rows).where(F.col("stationShortCode").isNotNull() & F.col("scheduledTime").isNotNull())
     r = r.where(F.col("type").isin("ARRIVAL", "DEPARTURE"))
     w = (Window.partitionBy(*RUN, "stationShortCode").orderBy(*run_order_columns())
          .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     dep = F.when(F.col("type") == "DEPARTURE", F.struct(F.col("scheduledTime").alias("s"),
                                                         F.col("actualTime").alias("a")))
-    paired = r.withColumn("_dep", F.first(dep, ignorenulls=True).over(w)).where(
+    return r.withColumn("_dep", F.first(dep, ignorenulls=True).over(w)).where(
         (F.col("type") == "ARRIVAL") & F.col("_dep").isNotNull())
+
+
+def dwell_times(rows: DataFrame) -> DataFrame:
+    """Scheduled and actual seconds of every stay."""
     actual = F.when(F.col("actualTime").isNotNull() & F.col("_dep.a").isNotNull(),
                     seconds_between(F.col("_dep.a"), F.col("actualTime")))
-    return paired.select("trainNumber", "departureDate", "stationShortCode",
+    return stays(rows).select("trainNumber", "departureDate", "stationShortCode",
                          F.col("scheduledTime").alias("scheduled_arrival"),
                          seconds_between(F.col("_dep.s"), F.col("scheduledTime")).alias("scheduled_dwell_seconds"),
                          actual.alias("actual_dwell_seconds"))

@@ -12,14 +12,17 @@ much smaller set of block-level intervals meets in the per-train window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GAP_SECONDS = 30 * 60
 
 
-def _merge(intervals: DataFrame, by: list[str], gap_seconds: int) -> DataFrame:
-    """Merge ``(start, end, messages)`` intervals per ``by`` when they are at most ``gap_seconds`` apart."""
+def merge_intervals(intervals: DataFrame, by: list[str], gap_seconds: int, **merged: Column) -> DataFrame:
+    """Merge ``(start, end, ...)`` intervals per ``by`` when they are at most ``gap_seconds`` apart.
+
+    ``merged`` says how their other columns are combined.
+    """
     order = [F.col("start"), F.col("end")]
     before = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -28,7 +31,11 @@ def _merge(intervals: DataFrame, by: list[str], gap_seconds: int) -> DataFrame:
                  1).otherwise(0)
     flagged = intervals.withColumn("_new", new).withColumn("_sid", F.sum("_new").over(upto))
     return flagged.groupBy(*by, "_sid").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                            F.sum("messages").cast("bigint").alias("messages")).drop("_sid")
+                                            *[value.alias(name) for name, value in merged.items()]).drop("_sid")
+
+
+def _merge(intervals: DataFrame, by: list[str], gap_seconds: int) -> DataFrame:
+    return merge_intervals(intervals, by, gap_seconds, messages=F.sum("messages").cast("bigint"))
 
 
 def as_intervals(messages: DataFrame, key: str = "trainNumber", time_col: str = "kafkaMessageTimestamp",

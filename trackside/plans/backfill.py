@@ -12,6 +12,20 @@ from trackside.plans.zones import Zones, create_or_merge
 from trackside.sources.snapshots import split_snapshots
 
 
+def document_events(documents: DataFrame) -> DataFrame:
+    """Stop events of split responses; their order is that of ``snapshot_id`` and position in the response."""
+    messages = documents.select(
+        F.col("document").alias(TRAINS.text_column), F.col("requested_at").alias(TRAINS.time_column),
+        F.lit(None).cast("int").alias("partition"), F.struct("snapshot_id", "position").alias("offset"))
+    return stop_events(messages, TRAINS, positions=True)
+
+
+def merge_documents(zones: Zones, events: DataFrame) -> None:
+    """Merge stop events of split responses into the standard table; a stored row gives way only to a newer one."""
+    rows = standardize_events(events, TRAINS, keep_helpers=True)
+    create_or_merge(zones, rows.withColumn(OFFSET, F.col(OFFSET)["snapshot_id"].cast("bigint")), newer_wins=True)
+
+
 def backfill_standard(zones: Zones, snapshots: DataFrame) -> None:
     """Merge the stops of every complete response into the standard table; a stored row gives way only to a newer one.
 
@@ -19,8 +33,4 @@ def backfill_standard(zones: Zones, snapshots: DataFrame) -> None:
     documents have no topic partition; among documents the higher ``snapshot_id``, then the later
     position wins. Running it again changes nothing.
     """
-    messages = split_snapshots(snapshots).select(
-        F.col("document").alias(TRAINS.text_column), F.col("requested_at").alias(TRAINS.time_column),
-        F.lit(None).cast("int").alias("partition"), F.struct("snapshot_id", "position").alias("offset"))
-    rows = standardize_events(stop_events(messages, TRAINS, positions=True), TRAINS, keep_helpers=True)
-    create_or_merge(zones, rows.withColumn(OFFSET, F.col(OFFSET)["snapshot_id"].cast("bigint")), newer_wins=True)
+    merge_documents(zones, document_events(split_snapshots(snapshots)))

@@ -6,10 +6,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackside.operators import delays, history, journeys, network, runs
+from trackside.operators import delays, encounters, history, journeys, levels, network, runs, timetables
 from trackside.operators.standardize import latest_per_key, standardize_events, with_travel_id
+from trackside.plans.store import Table
 from trackside.queries import common
-from trackside.session import shared_dir
+from trackside.session import new_work_dir, shared_dir
 from trackside.sources import tables
 
 
@@ -141,3 +142,41 @@ def earliest_arrivals(spark: SparkSession, data_dir: str, origin: str | None = N
         return spark.createDataFrame([], "stationShortCode string, earliest_arrival timestamp")
     stops = journeys.served_stops(_standard(spark, data_dir), rescheduled(spark, data_dir))
     return journeys.earliest_arrivals(stops, origin, start)
+
+
+def track_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains that the timetable puts on the same station track at the same time."""
+    return encounters.track_conflicts(_standard(spark, data_dir), rescheduled(spark, data_dir))
+
+
+def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late departures within ten minutes of another train's late arrival at the station."""
+    return encounters.knock_on_delays(_standard(spark, data_dir), late_minutes=3, window_seconds=600)
+
+
+def estimates_before_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimate travellers saw 15, 30 and 60 minutes before each arrival, and its error."""
+    ev = _keyed_events(spark, data_dir)
+    return history.estimates_before_arrival(ev, standardize_events(ev), lead_minutes=[15, 30, 60])
+
+
+def departure_board(spark: SparkSession, data_dir: str, at: _dt.datetime = _dt.datetime(2026, 3, 9, 6, tzinfo=common.UTC)) -> DataFrame:
+    """Departures still to come at every station, as the feed knew them at one moment."""
+    return timetables.departure_board(common.messages(spark, data_dir), tables.load(spark, data_dir, "stations"), at)
+
+
+def timetable_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops added, dropped or moved from one version of a train's timetable to the next."""
+    return timetables.timetable_edits(common.messages(spark, data_dir))
+
+
+def delay_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the usual delay at each station shifted, and from what level to what level."""
+    return levels.delay_change_points(_standard(spark, data_dir))
+
+
+def weekly_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay percentiles of the seven days up to each date, from one stored summary per station and day."""
+    summaries = Table(spark, new_work_dir(spark, "delay-summaries"))
+    summaries.replace(levels.daily_sketches(_standard(spark, data_dir)))
+    return levels.trailing_percentiles(summaries.read(), days=7)

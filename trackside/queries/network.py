@@ -28,3 +28,11 @@ def hop_distance(spark: SparkSession, data_dir: str, origin: str | None = None)
         return spark.createDataFrame([], "stationShortCode string, hops int")
     dist = network.hop_distances(edges.checkpoint(), origin)
     return dist.select(F.col("node").alias("stationShortCode"), F.col("hops").cast("int"))
+
+
+def critical_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between neighbouring stations whose loss would split the network, and how many stations that cuts off."""
+    shared_dir(spark)
+    nodes, edges = network.station_graph(common.messages(spark, data_dir, positions=False))
+    links = network.critical_links(nodes.checkpoint(), edges.checkpoint())
+    return links.select(F.col("a").alias("station_a"), F.col("b").alias("station_b"), "cut_off")

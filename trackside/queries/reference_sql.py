@@ -672,3 +672,124 @@ doc AS (SELECT part, off, CAST(txt AS JSON) AS d FROM msg
 SELECT CAST(part AS INTEGER) AS "partition", off AS "offset",
   encode(CAST(to_json({_typed_struct('d', TRAINS.document)}) AS VARCHAR)) AS value
 FROM doc""")
+
+TRACK_CONFLICTS_SQL = _sql(STANDARD_CTE + f""", stays AS (
+  SELECT *, first_value(CASE WHEN type = 'DEPARTURE' THEN scheduledTime END IGNORE NULLS)
+         OVER (PARTITION BY trainNumber, departureDate, stationShortCode ORDER BY {_RUN_ORDER}
+               ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS leaves
+  FROM std WHERE {_RUNS} AND stationShortCode IS NOT NULL AND scheduledTime IS NOT NULL AND type IN ('ARRIVAL', 'DEPARTURE')
+    AND cancelled IS DISTINCT FROM true AND trainTravelId NOT IN (SELECT trainTravelId FROM ({RESCHEDULED_SQL}))
+), s AS (SELECT * FROM stays WHERE type = 'ARRIVAL' AND leaves IS NOT NULL AND commercialTrack <> '')
+SELECT a.stationShortCode, a.commercialTrack, a.trainNumber AS train_a, a.departureDate AS date_a, a.scheduledTime AS arrival_a,
+  b.trainNumber AS train_b, b.departureDate AS date_b, b.scheduledTime AS arrival_b,
+  greatest(a.scheduledTime, b.scheduledTime) AS conflict_start, least(a.leaves, b.leaves) AS conflict_end
+FROM s a JOIN s b ON a.stationShortCode = b.stationShortCode AND a.commercialTrack = b.commercialTrack
+  AND (a.trainNumber < b.trainNumber OR (a.trainNumber = b.trainNumber AND a.departureDate < b.departureDate))
+  AND a.scheduledTime <= b.leaves AND b.scheduledTime <= a.leaves""")
+
+KNOCK_ON_SQL = _sql(STANDARD_CTE + f""", late AS (
+  SELECT * FROM passed WHERE {_RUNS} AND stationShortCode IS NOT NULL AND differenceInMinutes > 3
+)
+SELECT a.trainTravelId AS arrival_id, d.trainTravelId AS departure_id, a.stationShortCode, a.differenceInMinutes AS arrival_delay,
+  d.differenceInMinutes AS departure_delay, CAST(floor((epoch_us(d.actualTime) - epoch_us(a.actualTime)) / 1000000) AS BIGINT) AS gap_seconds
+FROM late a JOIN late d ON a.stationShortCode = d.stationShortCode AND a.type = 'ARRIVAL' AND d.type = 'DEPARTURE'
+  AND (a.trainNumber <> d.trainNumber OR a.departureDate <> d.departureDate)
+  AND d.actualTime BETWEEN a.actualTime AND a.actualTime + INTERVAL 10 MINUTE""")
+
+ESTIMATES_BEFORE_SQL = _sql(STANDARD_CTE + f"""
+SELECT trainTravelId, lead_minutes, told_at, estimate, (epoch_us(estimate) - epoch_us(actual)) / 1000000.0 AS error_seconds
+FROM (SELECT k.trainTravelId, CAST(l.m AS INTEGER) AS lead_minutes, k.kafkaMessageTimestamp AS told_at, s.actualTime AS actual,
+             {strict_time('k.liveEstimateTime')} AS estimate
+      FROM std s JOIN keyed k ON k.trainTravelId = s.trainTravelId CROSS JOIN (VALUES (15), (30), (60)) l(m)
+      WHERE s.type = 'ARRIVAL' AND s.actualTime IS NOT NULL AND k.kafkaMessageTimestamp <= s.actualTime - to_minutes(l.m)
+      QUALIFY row_number() OVER (PARTITION BY k.trainTravelId, l.m
+                                 ORDER BY k.kafkaMessageTimestamp DESC, k.part DESC, k.off DESC, k.pos DESC NULLS LAST) = 1)""")
+
+DEPARTURE_BOARD_SQL = _sql(STOP_EVENTS_CTE + f""", last AS (
+  SELECT *, first_value(stationShortCode) OVER (PARTITION BY mid ORDER BY pos DESC) AS destination FROM events
+  WHERE kafkaMessageTimestamp <= TIMESTAMP '2026-03-09 06:00:00' AND {_RUNS}
+  QUALIFY mid = first_value(mid) OVER (PARTITION BY trainNumber, departureDate ORDER BY kafkaMessageTimestamp DESC, part DESC, off DESC, mid)
+), timed AS (
+  SELECT *, {strict_time('scheduledTime')} AS sched, coalesce({strict_time('liveEstimateTime')}, {strict_time('scheduledTime')}) AS expected FROM last
+)
+SELECT trainNumber, departureDate, CAST(pos AS INTEGER) AS position, stationShortCode, station_name, sched AS scheduledTime,
+  expected AS expected_time, commercialTrack, destination, coalesce(cancelled, false) OR coalesce(trainCancelled, false) AS cancelled
+FROM timed LEFT JOIN stations ON station_uic_code = stationUICCode
+WHERE type = 'DEPARTURE' AND trainStopping AND actualTime IS NULL AND stationShortCode IS NOT NULL
+  AND expected >= TIMESTAMP '2026-03-09 06:00:00'""")
+
+TIMETABLE_EDITS_SQL = _sql(STOP_EVENTS_CTE + f""", latest AS (
+  SELECT * FROM events WHERE {_RUNS} AND version IS NOT NULL
+  QUALIFY mid = first_value(mid) OVER (PARTITION BY trainNumber, departureDate, version
+                                       ORDER BY kafkaMessageTimestamp DESC, part DESC, off DESC, mid)
+), versions AS (
+  SELECT *, lag(version) OVER (PARTITION BY trainNumber, departureDate ORDER BY version) AS lower
+  FROM (SELECT DISTINCT trainNumber, departureDate, version FROM latest)
+), stops AS (
+  SELECT *, row_number() OVER (PARTITION BY mid, stationShortCode, type ORDER BY pos) AS occurrence FROM latest WHERE pos IS NOT NULL
+), old AS (
+  SELECT v.trainNumber AS n, v.departureDate AS d, v.version AS v, s.* FROM versions v
+  JOIN stops s ON s.trainNumber = v.trainNumber AND s.departureDate = v.departureDate AND s.version = v.lower
+), new AS (
+  SELECT v.trainNumber AS n, v.departureDate AS d, v.version AS v, s.* FROM versions v
+  JOIN stops s ON s.trainNumber = v.trainNumber AND s.departureDate = v.departureDate AND s.version = v.version AND v.lower IS NOT NULL
+)
+SELECT coalesce(o.n, w.n) AS trainNumber, coalesce(o.d, w.d) AS departureDate, coalesce(o.v, w.v) AS version,
+  coalesce(o.stationShortCode, w.stationShortCode) AS stationShortCode, coalesce(o.type, w.type) AS type,
+  CAST(coalesce(o.occurrence, w.occurrence) AS INTEGER) AS occurrence,
+  CASE WHEN o.n IS NULL THEN 'added' WHEN w.n IS NULL THEN 'dropped' ELSE 'moved' END AS edit,
+  o.scheduledTime AS old_time, w.scheduledTime AS new_time
+FROM old o FULL JOIN new w ON o.n = w.n AND o.d = w.d AND o.v = w.v AND o.occurrence = w.occurrence
+  AND o.stationShortCode IS NOT DISTINCT FROM w.stationShortCode AND o.type IS NOT DISTINCT FROM w.type
+WHERE o.n IS NULL OR w.n IS NULL OR o.scheduledTime IS DISTINCT FROM w.scheduledTime""")
+
+CHANGE_POINTS_SQL = _sql(STANDARD_CTE + """, x AS (
+  SELECT stationShortCode, actualTime, differenceInMinutes AS x, count(*) OVER st AS n, sum(differenceInMinutes) OVER st AS total,
+         stddev_pop(differenceInMinutes) OVER st AS s, row_number() OVER o - 1 AS k, sum(differenceInMinutes) OVER o - differenceInMinutes AS p
+  FROM passed WHERE stationShortCode IS NOT NULL
+  WINDOW st AS (PARTITION BY stationShortCode), o AS (PARTITION BY stationShortCode ORDER BY actualTime, trainTravelId)
+)
+SELECT stationShortCode, CAST(n AS BIGINT) AS "rows", actualTime AS changed_at, p / k AS mean_before, (total - p) / (n - k) AS mean_after,
+  abs(n * p - k * total) / (n * s * sqrt(n)) AS strength
+FROM x WHERE n >= 30 AND s > 0 AND k > 0
+QUALIFY row_number() OVER (PARTITION BY stationShortCode ORDER BY abs(n * p - k * total) DESC, k) = 1""")
+
+CRITICAL_LINKS_SQL = _sql("WITH RECURSIVE " + _GRAPH.strip()[len("WITH "):] + """, edge AS (
+  SELECT src AS a, dst AS b FROM links WHERE src < dst
+), without(a, b, node) AS (
+  SELECT a, b, a FROM edge
+  UNION
+  SELECT w.a, w.b, l.dst FROM without w JOIN links l ON l.src = w.node
+  WHERE NOT (least(l.src, l.dst) = w.a AND greatest(l.src, l.dst) = w.b)
+), other(a, b, node) AS (
+  SELECT a, b, b FROM edge
+  UNION
+  SELECT w.a, w.b, l.dst FROM other w JOIN links l ON l.src = w.node
+  WHERE NOT (least(l.src, l.dst) = w.a AND greatest(l.src, l.dst) = w.b)
+)
+SELECT a AS station_a, b AS station_b, least(x.n, y.n) AS cut_off
+FROM (SELECT a, b, count(*) AS n, bool_or(node = b) AS joined FROM without GROUP BY a, b) x
+JOIN (SELECT a, b, count(*) AS n FROM other GROUP BY a, b) y USING (a, b) WHERE NOT joined""")
+
+SILENT_TRAINS_SQL = _sql(STOP_EVENTS_CTE + f""", m AS (
+  SELECT DISTINCT trainNumber, departureDate, part, off, kafkaMessageTimestamp AS t, runningCurrently,
+         first_value(CASE WHEN actualTime IS NOT NULL THEN {{'code': stationShortCode}} END IGNORE NULLS)
+           OVER (PARTITION BY mid ORDER BY pos DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING).code AS last_station
+  FROM events WHERE {_RUNS}
+), n AS (SELECT *, lead(t) OVER (PARTITION BY trainNumber, departureDate ORDER BY t, part, off) AS resumed_at FROM m)
+SELECT trainNumber, departureDate, t AS silent_since, last_station, resumed_at FROM n
+WHERE runningCurrently AND coalesce(resumed_at, (SELECT max(kafkaMessageTimestamp) FROM msg)) > t + INTERVAL 30 MINUTE""")
+
+# The standard table from the saved responses alone: each complete array's elements are the messages.
+SNAPSHOT_STANDARD_SQL = _sql(_STOP_EVENTS_TEMPLATE.replace("""
+  SELECT row_number() OVER () AS mid, "partition" AS part, "offset" AS off,
+         timezone('UTC', "timestamp") AS kafkaMessageTimestamp, try(decode(value)) AS txt
+  FROM train_messages {where}
+""", """
+  SELECT row_number() OVER () AS mid, snapshot_id AS part, p AS off, timezone('UTC', requested_at) AS kafkaMessageTimestamp,
+         CAST(list_extract(docs, p + 1) AS VARCHAR) AS txt
+  FROM (SELECT *, unnest(range(len(docs))) AS p FROM (
+    SELECT snapshot_id, requested_at, CASE WHEN json_type(CAST(body AS JSON)) = 'ARRAY' THEN CAST(body AS JSON[]) END AS docs
+    FROM (SELECT DISTINCT snapshot_id, requested_at, trim(ltrim(body, chr(65279)), chr(32) || chr(9) || chr(10) || chr(13)) AS body FROM api_snapshots)
+    WHERE json_valid(body)))
+""") + _STANDARD_TAIL + f"\nSELECT {_STD_COLS} FROM std")

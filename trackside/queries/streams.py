@@ -14,7 +14,7 @@ from trackside.plans.partitioned import PARTITION_COLUMN
 from trackside.plans.store import Table
 from trackside.plans.zones import Zones
 from trackside.session import new_work_dir
-from trackside.streaming import alerts, jobs
+from trackside.streaming import alerts, jobs, silence, snapshots
 
 # Files per micro-batch.
 MAX_FILES = 1
@@ -70,3 +70,20 @@ def delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Table(spark, f"{zones.root}/alerts")
     alerts.stream_delay_alerts(log, stream, ck, limit_minutes=15)
     return alerts.current_alerts(log)
+
+
+def silent_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running trains that reported nothing for more than 30 minutes, and when they reported again."""
+    zones, stream, ck = _setup(spark, data_dir, "stream-silences")
+    watch = silence.SilenceWatch(spark, zones.root, limit_minutes=30)
+    silence.stream_silent_trains(watch, stream, ck)
+    return watch.alerts()
+
+
+def snapshots_to_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard table kept by a stream of saved API responses, which also fills the topic, landing and quality tables."""
+    root = new_work_dir(spark, "stream-snapshots")
+    target = snapshots.Ingestion(spark, root)
+    stream = snapshots.snapshot_stream(spark, f"{data_dir.rstrip('/')}/api_snapshots*.parquet", MAX_FILES)
+    snapshots.stream_snapshots(target, stream, f"{root}/_checkpoint")
+    return target.zones.read_standard()

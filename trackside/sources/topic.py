@@ -90,12 +90,14 @@ def decode_envelope(df: DataFrame, keep_position: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
-def write_topic(df: DataFrame, path: str, topic: str, fmt: str = "parquet", options: dict | None = None) -> None:
+def write_topic(df: DataFrame, path: str, topic: str, fmt: str = "parquet", options: dict | None = None,
+                batch: str | None = None) -> None:
     """Append messages (``key``, ``value``, ``timestamp``) to a topic.
 
     On Kafka the broker assigns partitions and offsets. Offline, the folder gets
     one new file per Spark task: each task's rows take the partition number of
-    their task and consecutive offsets after that partition's current end.
+    their task and consecutive offsets after that partition's current end. A repeated ``batch``, known by
+    its name, replaces its own messages there; a topic is written either always or never with names.
     """
     if fmt == "kafka":
         (df.select("key", "value", "timestamp").write.format("kafka")
@@ -111,7 +113,7 @@ def write_topic(df: DataFrame, path: str, topic: str, fmt: str = "parquet", opti
                             + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
     (numbered.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp",
                      F.lit(0).alias("timestampType"))
-        .write.mode("append").format(fmt).save(path))
+        .write.mode("overwrite" if batch else "append").format(fmt).save(f"{path}/batch={batch}" if batch else path))
 
 
 def _start(partition: Column, ends: dict[int, int]) -> Column:
