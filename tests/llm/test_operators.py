@@ -1,5 +1,6 @@
 """The operators on small rows made up for the tests, odd ones included, against plain Python."""
 
+import hashlib
 import random
 import re
 
@@ -50,7 +51,9 @@ def test_license_phrases_match_a_plain_search(docs):
         assert (row.first_word, row.last_word) == ((min(starts), max(starts)) if starts else (None, None))
 
 
-def test_benchmark_windows_match_a_plain_search(spark, docs):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_benchmark_windows_match_a_plain_search(spark, docs, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", broadcast_bytes)
     texts = _texts()
     items = [(1, texts[3]), (2, texts[3]), (3, " ".join(texts[5].split()[1:4])), (4, None), (5, ""), (None, texts[7])]
     windows = {}
@@ -62,7 +65,10 @@ def test_benchmark_windows_match_a_plain_search(spark, docs):
     for row in found.collect():
         words = _words(texts[row.doc_id])
         hit = {i + k for n in {len(g) for g in windows} for i in range(len(words) - n + 1) if tuple(words[i:i + n]) in windows for k in range(n)}
-        assert (row.n_words, row.n_hit, row.contaminated) == (len(words), len(hit), bool(hit))
+        quoted = {str(item) for i in range(len(words)) for n in {len(g) for g in windows}
+                  for item in windows.get(tuple(words[i:i + n]), ()) if item is not None}
+        digest = hashlib.sha256(",".join(sorted(quoted)).encode()).hexdigest()
+        assert (row.n_words, row.n_hit, row.contaminated, row.n_items, row.items_sha256) == (len(words), len(hit), bool(hit), len(quoted), digest)
 
 
 def test_repeated_lines_go_and_come_back(docs):
@@ -214,6 +220,27 @@ def test_fingerprints_follow_shared_text(docs):
     assert all(a & b == set() for i, a in plain for j, b in plain if i < j)
 
 
+def test_moved_passages_are_less_alike_than_copies(docs):
+    rng = random.Random(11)
+    parts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(5)]
+    marks = lambda order: fingerprints.fingerprint(" ".join(parts[i] for i in order))
+    original, other = marks([0, 1, 2, 3]), fingerprints.fingerprint(parts[4])
+    copy, longer, moved = (fingerprints.match(original, marks(o)) for o in ([0, 1, 2, 3], [0, 1, 4, 2, 3], [3, 2, 1, 0]))
+    assert copy == 1 and longer > 0.65 and moved < 0.45 and fingerprints.match(original, other) < 0.1
+    marked = fingerprints.with_fingerprint(docs)
+    found = marked.alias("a").join(marked.alias("b"), F.col("b.doc_id") == (F.col("a.doc_id") + 40) % 51).select(
+        "a.fingerprint", F.col("b.fingerprint").alias("other"), fingerprints.likeness("a.fingerprint", "b.fingerprint").alias("like")).collect()
+    assert len(found) == 51 and all(r.like == fingerprints.match(r.fingerprint, r.other) for r in found)
+
+
+def test_anchors_match_their_definition():
+    text = "".join(random.Random(12).choices("abcdé", k=400))
+    inner = fingerprints._runs(np.array([ord(c) for c in text], np.uint64), fingerprints.S)
+    width = fingerprints.K - fingerprints.S + 1
+    expected = [i for i in range(len(text) - fingerprints.K + 1) if min(inner[i:i + width]) in (inner[i], inner[i + width - 1])]
+    assert [int(at) for ats, _ in fingerprints.anchors(text) for at in ats] == expected
+
+
 def test_different_short_texts_have_different_fingerprints():
     rng = random.Random(7)
     texts = {"".join(rng.choices("abcdefgh ", k=n)) for n in range(1, 30) for _ in range(20)}

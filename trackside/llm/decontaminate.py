@@ -2,19 +2,17 @@
 
 The word n-grams of all test items form a hash table that every task gets; the
 documents' word windows are looked up in it as they are read, so the documents
-themselves are never shuffled. A hit on the 64-bit hash counts only if the words agree.
+themselves are not shuffled. A hit on the 64-bit hash counts only if the words agree.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.llm.text import row_hash, words
 
-# Bytes of n-gram text up to which the table goes to every task; above it the lookup is a shuffled join.
+# Bytes of n-gram text up to which the table goes to every task; above it the lookup is a shuffled join of keys.
 BROADCAST_BYTES = 64 << 20
 
 
@@ -35,28 +33,40 @@ def _gram_key() -> Column:
     return F.xxhash64(F.transform("gram", lambda w: F.xxhash64(w)))
 
 
+def _windows_of(lengths: list[int]) -> Column:
+    """Start, length and key of every window of the given lengths, from the word hashes ``_h``."""
+    def windows(n: int) -> Column:
+        # A window's key chains its words' hashes: slicing the words of a long document would copy them all each time.
+        found = F.transform(F.sequence(F.lit(0), F.size("_h") - n), lambda i: F.struct(
+            i.alias("start"), F.lit(n).alias("len"), F.xxhash64(*[F.get("_h", i + k) for k in range(n)]).alias("key")))
+        return F.when(F.size("_h") >= n, found)
+    nothing = F.array().cast("array<struct<start:int,len:int,key:long>>")
+    return F.concat(*[F.coalesce(windows(n), nothing) for n in lengths]) if lengths else nothing
+
+
 def _window_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``doc_id, _row, start, gram``: where a document has a test window, starts counted from 0."""
+    """``doc_id, _row, start, gram``: where a document has a test window, starts counted from 0.
+
+    While the test windows fit into every task, a hit is compared word by word on the spot. Otherwise only the
+    windows' keys are shuffled, and the words of documents with equal keys are fetched afterwards.
+    """
     grams = windows.select("gram").distinct().select(
         "gram", F.size("gram").alias("_len"), _gram_key().alias("_key")).checkpoint()
     size, lengths = grams.agg(F.sum(F.length(F.array_join("gram", " ")) + 40), F.collect_set("_len")).first()
+    held = docs.select("doc_id", row_hash("text").alias("_row"), words(F.col("text")).alias("_w"))
+    scan = held.withColumn("_h", F.transform("_w", lambda w: F.xxhash64(w))).select(
+        "doc_id", "_row", "_w", F.explode(_windows_of(sorted(lengths))).alias("_at"))
+    same_key = (F.col("_at.key") == F.col("_key")) & (F.col("_at.len") == F.col("_len"))
     if (size or 0) <= BROADCAST_BYTES:
-        grams = F.broadcast(grams)
-    found = []
-    for n in sorted(lengths):
-        # A window's key chains its words' hashes: slicing the words of a long document would copy them all each time.
-        starts = F.when(F.size("_h") >= n, F.sequence(F.lit(0), F.size("_h") - n))
-        keys = F.transform(starts, lambda i: F.xxhash64(*[F.get("_h", i + k) for k in range(n)]))
-        scan = (docs.select("doc_id", row_hash("text").alias("_row"), words(F.col("text")).alias("_w"))
-                .withColumn("_h", F.transform("_w", lambda w: F.xxhash64(w)))
-                .select("doc_id", "_row", "_w", F.posexplode_outer(keys).alias("start", "_k")))
-        found.append(scan.join(grams.where(F.col("_len") == n), F.col("_k") == F.col("_key"))
-                     .select("doc_id", "_row", "start", "gram", F.slice("_w", F.col("start") + 1, n).alias("_seen")))
-    if not found:
-        return docs.select("doc_id", row_hash("text").alias("_row"), F.lit(0).alias("start"),
-                           F.array(F.lit("")).alias("gram")).limit(0)
+        found = scan.join(F.broadcast(grams), same_key)
+    else:
+        keyed = scan.drop("_w").join(grams, same_key).select("doc_id", "_row", "_at", "gram").checkpoint().alias("k")
+        texts = held.dropDuplicates(["doc_id", "_row"]).alias("t")
+        found = keyed.join(texts, F.col("k.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("k._row") == F.col("t._row"))).select(
+            "k.doc_id", "k._row", "_at", "gram", "_w")
     # The checkpoint keeps the word comparison out of the join, where it would run for every window.
-    return reduce(DataFrame.union, found).checkpoint().where(F.col("_seen") == F.col("gram")).drop("_seen")
+    seen = F.slice("_w", F.col("_at.start") + 1, F.col("_at.len")).alias("_seen")
+    return found.select("doc_id", "_row", "_at.start", "gram", seen).checkpoint().where(F.col("_seen") == F.col("gram")).drop("_seen")
 
 
 def contamination(docs: DataFrame, items: DataFrame, ngram: int = 10) -> DataFrame:
@@ -84,7 +94,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, ngram: int = 10) ->
     """Every row of ``docs`` with its words, hit words and quoted items.
 
     Null and empty texts have no words and no hits; repeated rows are reported each; items
-    with a null id or no words are never quoted; other columns of ``docs`` are not used.
+    with a null id count for ``n_hit`` but are not listed, those without words are never quoted; other columns of ``docs`` are not used.
     """
     found = contamination(docs, items, ngram)
     every = docs.select("doc_id", row_hash("text").alias("_row"), F.size(words(F.col("text"))).cast("long").alias("n_words"))

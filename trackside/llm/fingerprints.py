@@ -2,12 +2,14 @@
 
 A run of ``k`` characters is an anchor if the smallest hash among its inner runs of ``s``
 characters is the first or the last one. An edit therefore moves only the anchors it touches, and
-shared passages keep theirs at the same distances. A fingerprint keeps the smallest anchor hash in
-each of its slots, so that two fingerprints agree on about the share of anchors their texts have in common.
+shared passages keep theirs in the same order. A fingerprint keeps the smallest anchor hash in each of its
+slots and the anchor's place in the text. Two texts are alike by the share of slots with equal anchors
+in matching order, so a text with its passages moved around is less like the original than a copy.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 K, S = 16, 6
-SLOTS = 128
+SLOTS = 64
 # Characters hashed at once, which bounds memory on very long texts.
 CHUNK = 1 << 20
 
@@ -60,12 +62,18 @@ def anchors(text: str | None, k: int = K, s: int = S) -> Iterator[tuple[np.ndarr
 
 
 def fingerprint(text: str | None, k: int = K, s: int = S, slots: int = SLOTS) -> str:
-    """Four hexadecimal digits a slot, 0000 where no anchor fell into it."""
-    low = np.full(slots, np.iinfo(np.uint64).max, np.uint64)
-    for _, h in anchors(text, k, s):
-        np.minimum.at(low, (h % np.uint64(slots)).astype(np.int64), h // np.uint64(slots))
-    marks = np.where(low == np.iinfo(np.uint64).max, 0, low % np.uint64(0xFFFF) + np.uint64(1))
-    return marks.astype(">u2").tobytes().hex()
+    """Eight hexadecimal digits a slot: its smallest anchor and where in the text that stands; zeros where none fell into it."""
+    none = np.iinfo(np.uint64).max
+    low, place = np.full(slots, none, np.uint64), np.zeros(slots, np.int64)
+    for at, h in anchors(text, k, s):
+        slot, h = (h % np.uint64(slots)).astype(np.int64), h // np.uint64(slots)
+        before = low.copy()
+        np.minimum.at(low, slot, h)
+        first = np.flatnonzero((h == low[slot]) & (h < before[slot]))[::-1]  # the first of equal anchors is set last
+        place[slot[first]] = at[first]
+    marks = np.where(low == none, 0, low % np.uint64(0xFFFF) + np.uint64(1))
+    share = np.where(low == none, 0, place * 0xFFFF // max(1, len(text or "")))
+    return np.stack([marks, share.astype(np.uint64)], 1).astype(">u2").tobytes().hex()
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerprint", k: int = K, s: int = S) -> DataFrame:
@@ -84,29 +92,34 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerpri
     return docs.mapInArrow(run, schema)
 
 
-def anchor_table(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
-    """``doc_id, position, anchor`` for matching passages by position: equal anchors at equal distances."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                for at, h in anchors(batch.column(1)[i].as_py(), k, s):
-                    ids = batch.column(0).take(pa.array(np.full(at.size, i)))
-                    yield pa.RecordBatch.from_arrays([ids, pa.array(at), pa.array(h.view(np.int64))],
-                                                     ["doc_id", "position", "anchor"])
+def _in_order(places: np.ndarray) -> int:
+    """The most anchors that can be kept so that their places do not fall."""
+    ends: list[int] = []
+    for place in places.tolist():
+        at = bisect_right(ends, place)
+        ends[at:at + 1] = [place]
+    return len(ends)
+
 
-    narrow = docs.select("doc_id", "text")
-    return narrow.mapInArrow(run, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, position long, anchor long")
+def match(a: str | None, b: str | None) -> float:
+    """Share of used slots with the same anchor, as far as these anchors come in the same order in both texts."""
+    x, y = (np.frombuffer(bytes.fromhex(v or ""), ">u2").reshape(-1, 2).astype(np.int64) for v in (a, b))
+    if not x.size or not y.size:
+        return float(x.size == y.size)
+    used = (x[:, 0] > 0) | (y[:, 0] > 0)
+    if not used.any():
+        return 1.0
+    same = np.flatnonzero((x[:, 0] == y[:, 0]) & used)
+    return _in_order(y[same[np.lexsort((y[same, 1], x[same, 1]))], 1]) / int(used.sum())
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """Share of used slots on which two fingerprints agree, from 0 to 1; two empty texts are alike."""
+    """How alike two texts are by their fingerprints, from 0 to 1: passages count if they are shared in the same order.
+
+    Two empty texts are alike; a null fingerprint is like another null only.
+    """
     @F.pandas_udf("double")
     def share(x: pd.Series, y: pd.Series) -> pd.Series:
-        out = []
-        for p, q in zip(x, y):
-            p, q = (np.frombuffer(bytes.fromhex(v or ""), np.uint16) for v in (p, q))
-            used = (p > 0) | (q > 0)
-            out.append(float((p == q)[used].mean()) if used.any() else 1.0)
-        return pd.Series(out, dtype="float64")
+        return pd.Series([match(p, q) for p, q in zip(x, y)], dtype="float64")
 
     return share(a, b)
