@@ -4,9 +4,11 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from trackside.feeds import TRAINS
-from trackside.operators.quality import quality_report
-from trackside.queries import common, ingest
+from trackside.operators.quality import column_profile, quality_report
+from trackside.queries import analytics, common, ingest, quality
 
 
 def _plan(df):
@@ -36,6 +38,18 @@ def test_report_is_one_scan_without_python(spark, sf0001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize("job", [quality.profile_columns, analytics.rescheduled, ingest.undeclared])
+def test_feed_is_scanned_and_parsed_once(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
+    assert plan.count("from_json(") == 1 and "Expand" not in plan
+
+
+def test_profile_of_no_rows_is_all_zeros(spark, sf0001):
+    rows = column_profile(common.events(spark, sf0001).limit(0), ["scheduledTime", "trainNumber"]).collect()
+    assert [tuple(r) for r in rows] == [("scheduledTime", 0, 0, 0, 0), ("trainNumber", 0, 0, 0, None)]
+
+
 def test_report_parses_only_what_it_needs(spark, sf0001):
     plan = _report_plan(spark, sf0001)
     assert "scheduledTime" in plan and "operatorShortCode" not in plan and "liveEstimateTime" not in plan

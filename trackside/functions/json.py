@@ -45,9 +45,13 @@ def with_document(df: DataFrame, text: Column, schema: T.StructType, name: str =
 
     Names match exactly; undeclared fields are ignored and a field of the wrong
     type is null on its own. A text that is not exactly one JSON object is not
-    valid: every field read is null, never a partly read value.
+    valid: every field read is null, never a partly read value. Filter ``df`` by its other columns first: later
+    filters apply to parsed rows.
     """
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{END}":"{END_MARK}"}}]'))
+    # Spark moves filters below a projection by repeating its expressions, here one parse per field they read. It
+    # leaves those alone whose value may depend on the partition, which this condition, always true, pretends.
+    marked = F.when(F.spark_partition_id() >= 0, marked)
     parsed = F.from_json(marked, T.ArrayType(T.StructType([*schema.fields, T.StructField(END, T.StringType())])))
     whole = (F.size(name) == 2) & (F.get(name, 1)[END] == END_MARK) & F.get(name, 0).isNotNull()
     return df.withColumn(name, parsed).withColumn(f"{name}_ok", F.coalesce(whole, F.lit(False)))

@@ -37,20 +37,16 @@ def _message_order() -> Column:
 def rescheduled_stops(keyed_events: DataFrame) -> DataFrame:
     """Stop keys of a run that the run's latest message no longer carries.
 
-    A run is (trainNumber, raw departureDate). The latest message is found with
-    a plain max aggregate per run; keys of that message are matched back with
-    an equi-join on (run, message position).
+    A run is (trainNumber, raw departureDate). Events are first reduced to one row per stop key with the
+    latest message that carries it; a run's keys, a few hundred at most, are then compared with its latest message.
     """
     run = ["trainNumber", "departureDate"]
     ev = keyed_events.where(F.col("trainNumber").isNotNull() & F.col("departureDate").isNotNull())
-    ev = ev.withColumn("_m", _message_order())
-    last = ev.groupBy(*run).agg(F.max("_m").alias("_m"))
-    in_last = ev.join(last, [*run, "_m"], "left_semi").select(*run, KEY).distinct()
-    stops = ev.where(F.col("stationShortCode").isNotNull() & F.col("scheduledTime").isNotNull()
-                     & F.col("type").isNotNull())
-    keys = stops.groupBy(*run, KEY).agg(F.min("stationShortCode").alias("stationShortCode"),
-                                        F.min("type").alias("type"), F.min("scheduledTime").alias("scheduledTime"))
-    return keys.join(in_last, [*run, KEY], "left_anti").select(
+    is_stop = F.col("stationShortCode").isNotNull() & F.col("scheduledTime").isNotNull() & F.col("type").isNotNull()
+    keys = ev.withColumn("_m", _message_order()).groupBy(*run, KEY).agg(
+        F.max("_m").alias("_last"), *[F.min(F.when(is_stop, F.col(c))).alias(c) for c in ("stationShortCode", "type", "scheduledTime")])
+    latest = F.max("_last").over(Window.partitionBy(*run))
+    return keys.withColumn("_latest", latest).where(F.col("stationShortCode").isNotNull() & (F.col("_last") < F.col("_latest"))).select(
         "trainNumber", "departureDate", KEY, "stationShortCode", "type", "scheduledTime")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trackside.operators.runs import RUN, run_order_columns
 from trackside.operators.standardize import KEY
+from trackside.session import stored
 
 # Training uses departure dates before this day; predictions cover the rest.
 TRAIN_BEFORE = _dt.date(2026, 3, 12)
@@ -23,11 +24,10 @@ PRIOR_ROWS = 50
 def arrival_examples(rows: DataFrame) -> DataFrame:
     """Passed arrival rows with the delay of the previous passed row of their run (if any)."""
     passed = rows.where(F.col("actualTime").isNotNull() & F.col("differenceInMinutes").isNotNull())
-    in_run = passed.where(F.col("trainNumber").isNotNull() & F.col("departureDate").isNotNull())
-    prev = in_run.withColumn("prev_delay", F.lag("differenceInMinutes").over(
-        Window.partitionBy(*RUN).orderBy(*run_order_columns()))).select(KEY, "prev_delay")
-    arrivals = passed.where(F.col("type") == "ARRIVAL")
-    return arrivals.join(prev, KEY, "left").withColumn(
+    # Rows outside any run have no previous row; each gets a window of its own, so that they never meet in one task.
+    alone = F.when(F.col("trainNumber").isNull() | F.col("departureDate").isNull(), F.col(KEY))
+    previous = F.lag("differenceInMinutes").over(Window.partitionBy(*RUN, alone).orderBy(*run_order_columns()))
+    return passed.withColumn("prev_delay", previous).where(F.col("type") == "ARRIVAL").withColumn(
         "is_train", F.coalesce(F.col("departureDate") < F.lit(TRAIN_BEFORE), F.lit(False)))
 
 
@@ -44,6 +44,8 @@ def delay_forecast(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     ex = arrival_examples(rows).withColumn("has_prev", F.col("prev_delay").isNotNull()).withColumn(
         "base", F.coalesce(F.col("prev_delay"), F.lit(0)).cast("double"))
     ex = ex.withColumn("residual", F.col("differenceInMinutes") - F.col("base"))
+    # Read three times below, so the examples are kept rather than derived from the feed each time.
+    ex = stored(ex.select(KEY, "trainCategory", "has_prev", "base", "residual", "is_train"), "delay-examples")
     train = ex.where(F.col("is_train"))
     med = F.percentile_approx("residual", 0.5, accuracy)
     per_group = train.groupBy("trainCategory", "has_prev").agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackside.feeds import FeedSpec, TRAINS
 from trackside.functions.formats import date_violation, floor_seconds, strict_date, strict_utc_timestamp, \
@@ -124,21 +125,33 @@ FORMAT_CHECKS = {
 }
 
 
+def _value_text(events: DataFrame, column: str) -> Column:
+    """A column's value as text, such that different values have different texts."""
+    if isinstance(events.schema[column].dataType, (T.ArrayType, T.StructType)):
+        return F.when(F.col(column).isNotNull(), F.to_json(F.struct(column), {"ignoreNullFields": "false"}))
+    return F.col(column).cast("string")
+
+
 def column_profile(events: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column: rows, nulls, exact distinct non-null values and format errors."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        aggs.append(_count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-        check = FORMAT_CHECKS.get(c)
-        fe = _count_if(check(c)) if check else F.lit(None).cast("bigint")
-        aggs.append(fe.alias(f"_f{i}"))
-    wide = events.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("nulls"),
-                     F.col(f"_d{i}").cast("bigint").alias("distinct_values"),
-                     F.col(f"_f{i}").cast("bigint").alias("format_errors"))
+    """Per column: rows, nulls, exact distinct non-null values and format errors; a table without rows gives zeros.
+
+    Rows are turned into (column, value) pairs, which are counted before they are shuffled: what moves grows with
+    the distinct values, and each distinct value is checked for its format once.
+    """
+    cells = events.select(F.inline(F.array(*[F.struct(F.lit(i).alias("_c"), _value_text(events, c).alias("_v"))
+                                             for i, c in enumerate(columns)])))
+    counted = cells.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+
+    def total(i: int, condition: Column | None = None, value: Column | None = None) -> Column:
+        mine = F.col("_c") == i if condition is None else (F.col("_c") == i) & condition
+        return F.coalesce(F.sum(F.when(mine, F.col("_n") if value is None else value)), F.lit(0))
+
+    missing = F.col("_v").isNull()
+    rows = [F.struct(F.lit(c).alias("column_name"), total(i).alias("rows"), total(i, missing).alias("nulls"),
+                     total(i, ~missing, F.lit(1)).alias("distinct_values"),
+                     (total(i, FORMAT_CHECKS[c]("_v")) if c in FORMAT_CHECKS else F.lit(None).cast("bigint")).alias("format_errors"))
             for i, c in enumerate(columns)]
-    return wide.select(F.inline(F.array(*rows)))
+    return counted.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
 
 
 def format_error_samples(events: DataFrame) -> DataFrame:
