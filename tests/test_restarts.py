@@ -1,8 +1,10 @@
 """Topics that grow, jobs that stop half way and replay, and stores that start empty."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpers import GOLDEN, UTC, rows_of, topic_df
@@ -67,22 +69,35 @@ def test_failed_partition_switch_keeps_the_table(spark, workdir):
 
 
 def test_replayed_sessions_count_once(spark, workdir):
-    table, batch = Table(spark, workdir), topic_df(spark, GOLDEN)
+    table, batch = jobs.session_table(spark, workdir), topic_df(spark, GOLDEN)
     for name in ("one", "one"):
         jobs.update_sessions(table, batch, name)
     assert table.read().agg(F.sum("messages")).first()[0] == 5
 
 
+def test_late_and_repeated_messages_join_sessions_once(spark, workdir):
+    """Messages made up for the test: ``(offset, minute)`` of one train in three micro-batches, over midnight."""
+    batches = [[(0, 0), (1, 20), (2, 200), (2, 200)], [(1, 20), (4, 70), (7, 1500), (6, 1490)], [(5, 45), (7, 1500), (3, -20), (8, 225)]]
+    table, start = jobs.session_table(spark, workdir), dt.datetime(2024, 1, 15, 21, tzinfo=UTC)
+    for i, batch in enumerate(batches):
+        parts = [topic_df(spark, ['{"trainNumber":1}'], start_offset=o, base=start + dt.timedelta(minutes=m)) for o, m in batch]
+        jobs.update_sessions(table, reduce(DataFrame.unionByName, parts), f"batch {i}")
+    got = table.read().orderBy("session_start").select(
+        *[(F.unix_seconds(c) - int(start.timestamp())) / 60 for c in ("session_start", "session_end")], "messages").collect()
+    assert [tuple(r) for r in got] == [(-20, 70, 5), (200, 225, 2), (1490, 1500, 2)]
+    assert [tuple(r) for r in Table(spark, f"{workdir}/_offsets").read().select("first", "last").collect()] == [(0, 8)]
+
+
 def test_replayed_windows_forget_replaced_stops(spark, workdir, monkeypatch):
     def stop(minute):
         return ('{"trainNumber":1,"departureDate":"2024-01-15","timeTableRows":[{"stationShortCode":"AAA","type":"ARRIVAL",'
                 f'"scheduledTime":"2024-01-15T10:00:00.000Z","actualTime":"2024-01-15T10:{minute}:00.000Z","differenceInMinutes":3}}]}}')
 
-    zones, windows = Zones(spark, f"{workdir}/zones"), Table(spark, f"{workdir}/windows")
+    zones, windows = Zones(spark, f"{workdir}/zones"), jobs.window_table(spark, f"{workdir}/windows")
     jobs.update_windows(zones, windows, topic_df(spark, [stop("03")]), "one")
     late = topic_df(spark, [stop("33")], start_offset=1, base=RUN_TIME)
     with monkeypatch.context() as m:
-        m.setattr(windows, "replace", lambda *a, **k: (_ for _ in ()).throw(OSError("made to fail")))
+        m.setattr(windows, "replace_partitions", lambda *a, **k: (_ for _ in ()).throw(OSError("made to fail")))
         with pytest.raises(OSError):
             jobs.update_windows(zones, windows, late, "two")
     for _ in range(2):

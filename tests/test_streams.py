@@ -58,7 +58,7 @@ def test_stream_landing_exactly_once(spark, sf001, workdir):
 
 def test_stream_sessions_equal_batch(spark, sf001, workdir):
     topic = _split_topic(spark, sf001, f"{workdir}/src", 3)
-    table = Table(spark, f"{workdir}/sessions")
+    table = jobs.session_table(spark, f"{workdir}/sessions")
     jobs.stream_sessions(table, jobs.topic_stream(spark, f"{workdir}/src/part*", max_files=1), f"{workdir}/ck")
     docs = parse_fields(decode_envelope(topic.dropDuplicates(["partition", "offset"]), keep_position=True),
                         ["trainNumber"]).where(F.col("trainNumber").isNotNull())
@@ -70,7 +70,7 @@ def test_stream_sessions_equal_batch(spark, sf001, workdir):
 def test_stream_windows_equal_batch(spark, sf001, workdir):
     topic = _split_topic(spark, sf001, f"{workdir}/src", 3)
     zones = Zones(spark, f"{workdir}/zones")
-    windows = Table(spark, f"{workdir}/windows")
+    windows = jobs.window_table(spark, f"{workdir}/windows")
     jobs.stream_delay_windows(zones, windows, jobs.topic_stream(spark, f"{workdir}/src/part*", max_files=1),
                               f"{workdir}/ck")
     expected = jobs.passed_windows(standardize(decode_envelope(topic, keep_position=True)))

@@ -139,11 +139,11 @@ class Table:
         name = F.regexp_extract(F.col("_metadata.file_path"), f"/({column}=[^/]*)/[^/]*$", 1)
         return [f"{folder}/{r[0]}" for r in rows.select(name).distinct().collect()]
 
-    def replace_partitions(self, df: DataFrame, values: list) -> None:
+    def replace_partitions(self, df: DataFrame, values: list, applied: str | None = None) -> None:
         """Make ``df`` the whole content of the partitions with these ``values`` (dates, numbers or null).
 
         The table has one partition column. Other partitions keep their files, a listed one without
-        rows in ``df`` ends up empty, and readers switch to all of it at once.
+        rows in ``df`` ends up empty, and readers switch to all of it at once. ``applied`` is as in ``replace``.
         """
         row = self._current()
         version, folder = self._new_folder()
@@ -153,4 +153,4 @@ class Table:
             old = self._partition_folders(row["folder"], df.schema)
         gone = {f"{self.partition_by[0]}={_NULL_PARTITION if v is None else v}" for v in values}
         kept = [f for f in old if f.rsplit("/", 1)[1] not in gone]
-        self._commit(version, folder, df.schema, kept + self._partition_folders(folder, df.schema))
+        self._commit(version, folder, df.schema, kept + self._partition_folders(folder, df.schema), applied)

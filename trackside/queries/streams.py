@@ -52,16 +52,16 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     zones, stream, ck = _setup(spark, data_dir, "stream-windows")
-    windows = Table(spark, f"{zones.root}/windows")
+    windows = jobs.window_table(spark, f"{zones.root}/windows")
     jobs.stream_delay_windows(zones, windows, stream, ck)
-    return windows.read()
+    return windows.read().drop(jobs.WINDOW_DATE)
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     zones, stream, ck = _setup(spark, data_dir, "stream-sessions")
-    table = Table(spark, f"{zones.root}/sessions")
+    table = jobs.session_table(spark, f"{zones.root}/sessions")
     jobs.stream_sessions(table, stream, ck)
-    return table.read()
+    return table.read().drop(jobs.SESSION_DATE)
 
 
 def delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,22 +7,24 @@ import hashlib
 
 from pyspark import StorageLevel
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.feeds import ENVELOPE, TRAINS
-from trackside.functions.formats import floor_seconds
+from trackside.functions.formats import floor_seconds, utc_date
 from trackside.operators.flatten import public, stop_events
-from trackside.operators.messages import parse_fields
+from trackside.operators.messages import offset_ranges, parse_fields, unseen_messages
 from trackside.operators.quality import quality_report
 from trackside.operators.sessions import GAP_SECONDS, as_intervals, merge_sessions
 from trackside.operators.standardize import KEY, standardize_events
 from trackside.plans.store import Table
 from trackside.plans.zones import Zones, append_landing, append_quality, create_or_merge
+from trackside.session import stored
 from trackside.sources.topic import decode_envelope
 
 WINDOW_SECONDS = 15 * 60
+WINDOW_DATE, SESSION_DATE = "window_date", "end_date"
 
 
 def topic_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files: int | None = None,
@@ -99,14 +101,27 @@ def _window_keys(rows: DataFrame) -> DataFrame:
         "stationShortCode", floor_seconds("actualTime", WINDOW_SECONDS).alias("window_start"))
 
 
+def window_table(spark: SparkSession, root: str) -> Table:
+    """A table for the delay windows, stored by the UTC date on which they start."""
+    return Table(spark, root, partition_by=[WINDOW_DATE])
+
+
+def _dates(rows: DataFrame, time: str) -> list[_dt.date | None]:
+    return [r[0] for r in rows.select(utc_date(time)).distinct().collect()]
+
+
+def _on_dates(column: str, dates: list[_dt.date | None]) -> Column:
+    return F.col(column).isin([d for d in dates if d]) | (F.col(column).isNull() & F.lit(None in dates))
+
+
 def update_windows(zones: Zones, windows: Table, batch: DataFrame, name: str) -> None:
     """Merge a micro-batch into the state, then recompute only the windows it touched.
 
     Touched windows are those of the batch's rows and of the rows they replace.
     They are stored under the batch's ``name`` before the merge, since the replaced rows are gone
     afterwards: a batch replayed after a stop in between still finds them. Their counts
-    are recomputed from the new state; every other window is kept. A batch that the windows
-    already hold is skipped.
+    are recomputed from the state's rows of that time; only the dates of touched windows are rewritten.
+    A batch that the windows already hold is skipped. ``windows`` comes from ``window_table``.
     """
     if windows.applied(name):
         return
@@ -123,14 +138,19 @@ def update_windows(zones: Zones, windows: Table, batch: DataFrame, name: str) ->
             pending.replace(touched.distinct(), applied=name)
         touched = pending.read()
         create_or_merge(zones, rows, newer_wins=True)
-        state = public(zones.standard.read())
-        stations = touched.select("stationShortCode").distinct()
-        fresh = passed_windows(state.join(stations, "stationShortCode", "left_semi")).join(
-            touched, ["stationShortCode", "window_start"], "left_semi")
-        if windows.exists():
-            kept = windows.read().join(touched, ["stationShortCode", "window_start"], "left_anti")
-            fresh = kept.unionByName(fresh)
-        windows.replace(fresh, applied=name)
+        first, last = touched.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))).first()
+        end = None if last is None else last + WINDOW_SECONDS * 1_000_000
+        state = public(zones.standard.read()).where(
+            (F.col("actualTime") >= F.timestamp_micros(F.lit(first).cast("long")))
+            & (F.col("actualTime") < F.timestamp_micros(F.lit(end).cast("long"))))
+        fresh = passed_windows(state).join(touched, ["stationShortCode", "window_start"], "left_semi").withColumn(
+            WINDOW_DATE, utc_date("window_start"))
+        if not windows.exists():
+            windows.replace(fresh.hint("rebalance", F.col(WINDOW_DATE)), applied=name)
+            return
+        dates = _dates(touched, "window_start")
+        kept = windows.read().where(_on_dates(WINDOW_DATE, dates)).join(touched, ["stationShortCode", "window_start"], "left_anti")
+        windows.replace_partitions(kept.unionByName(fresh).hint("rebalance", F.col(WINDOW_DATE)), dates, applied=name)
     finally:
         rows.unpersist()
 
@@ -140,33 +160,51 @@ def stream_delay_windows(zones: Zones, windows: Table, stream: DataFrame, checkp
     return run_stream(stream, lambda batch, n: update_windows(zones, windows, batch, batch_name(checkpoint, n)), checkpoint, once)
 
 
+def session_table(spark: SparkSession, root: str) -> Table:
+    """A table for sessions, stored by the UTC date on which they end."""
+    return Table(spark, root, partition_by=[SESSION_DATE])
+
+
 def update_sessions(table: Table, batch: DataFrame, name: str, gap_seconds: int = GAP_SECONDS) -> None:
-    """Merge a micro-batch of messages into the stored sessions of the trains it mentions.
+    """Merge a micro-batch of messages into the stored sessions they prolong or join.
 
-    A replayed batch, known by its ``name``, is skipped: its messages are counted already.
+    A message counts once, however often its topic position arrives: the offsets counted so far are kept as ranges
+    beside the sessions. They are written after the sessions, and a replayed batch, known by its ``name``,
+    repeats only what is missing. ``table`` comes from ``session_table``.
     """
-    if table.applied(name):
-        return
-    docs = parse_fields(decode_envelope(batch, keep_position=True), ["trainNumber"])
-    docs = docs.where(F.col("trainNumber").isNotNull())
-    fresh = as_intervals(docs, "trainNumber", "kafkaMessageTimestamp", gap_seconds)
-    stored = None
-    if table.exists():
-        stored = table.read().select("trainNumber", F.col("session_start").alias("start"),
-                                     F.col("session_end").alias("end"), "messages")
-        affected = stored.join(fresh.select("trainNumber").distinct(), "trainNumber", "left_semi")
-        fresh = fresh.unionByName(affected)
-    merged = merge_sessions(fresh, "trainNumber", gap_seconds).select(
-        "trainNumber", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "messages")
-    if stored is None:
-        table.replace(merged, applied=name)
+    offsets = Table(table.spark, f"{table.root}/_offsets")
+    seen = offsets.read() if offsets.exists() else None
+    if not table.applied(name):
+        docs = parse_fields(decode_envelope(batch, keep_position=True), ["trainNumber"]).drop(TRAINS.text_column)
+        docs = unseen_messages(docs.where(F.col("trainNumber").isNotNull()), seen)
+        _add_sessions(table, as_intervals(docs, "trainNumber", "kafkaMessageTimestamp", gap_seconds), name, gap_seconds)
+    if not offsets.applied(name):
+        offsets.replace(offset_ranges(batch, seen), applied=name)
+
+
+def _add_sessions(table: Table, fresh: DataFrame, name: str, gap_seconds: int) -> None:
+    """Only dates on which a session that meets ``fresh`` ends, before or after, are read whole and rewritten."""
+    def with_date(intervals: DataFrame) -> DataFrame:
+        merged = merge_sessions(intervals, "trainNumber", gap_seconds)
+        return merged.select("trainNumber", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "messages",
+                             utc_date("end").alias(SESSION_DATE)).hint("rebalance", F.col(SESSION_DATE))
+
+    if not table.exists():
+        table.replace(with_date(fresh), applied=name)
         return
-    untouched = table.read().join(merged.select("trainNumber").distinct(), "trainNumber", "left_anti")
-    table.replace(untouched.unionByName(merged), applied=name)
+    fresh, held, gap = stored(fresh, "intervals"), table.read(), F.expr(f"interval {int(gap_seconds)} seconds")
+    since = fresh.agg(F.min(utc_date(F.col("start") - gap))).first()[0]
+    new = fresh.select(F.col("trainNumber").alias("_train"), "start", "end")
+    met = held.where(F.col(SESSION_DATE) >= F.lit(since).cast("date")).join(
+        new, (F.col("trainNumber") == F.col("_train")) & (F.col("session_start") <= F.col("end") + gap)
+        & (F.col("session_end") >= F.col("start") - gap), "left_semi")
+    dates = list({*_dates(fresh, "end"), *_dates(met, "session_end")})
+    there = held.where(_on_dates(SESSION_DATE, dates)).select(
+        "trainNumber", F.col("session_start").alias("start"), F.col("session_end").alias("end"), "messages")
+    table.replace_partitions(with_date(there.unionByName(fresh)), dates, applied=name)
 
 
 def stream_sessions(table: Table, stream: DataFrame, checkpoint: str, once: bool = True,
                     gap_seconds: int = GAP_SECONDS) -> StreamingQuery:
-    """Sessions per train from the stream; copies of one topic position are dropped with streaming state."""
-    unique = stream.dropDuplicates(["partition", "offset"])
-    return run_stream(unique, lambda batch, n: update_sessions(table, batch, batch_name(checkpoint, n), gap_seconds), checkpoint, once)
+    """Sessions per train from the stream; every topic position counts once."""
+    return run_stream(stream, lambda batch, n: update_sessions(table, batch, batch_name(checkpoint, n), gap_seconds), checkpoint, once)
