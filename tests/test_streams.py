@@ -13,6 +13,7 @@ from trackside.operators.sessions import sessions
 from trackside.operators.standardize import standardize
 from trackside.plans.store import Table
 from trackside.plans.zones import Zones
+from trackside.queries import streams
 from trackside.sources.tables import topic_dump
 from trackside.sources.topic import decode_envelope
 from trackside.streaming import alerts, jobs
@@ -93,3 +94,11 @@ def test_alerts_are_corrected_but_never_repeated(spark, workdir):
         seen.append(log.read().count())
     assert seen == [2, 2, 3]
     assert {(r.trainNumber, r.delay_minutes, r.stationShortCode) for r in alerts.current_alerts(log).collect()} == {(1, 15, "AAA"), (2, 90, "AAA")}
+
+
+def test_batches_of_a_backlog_do_not_multiply_with_its_files(spark, sf0001, workdir):
+    topic_dump(spark, sf0001).repartition(9, "offset").write.parquet(f"{workdir}/train_messages.parquet")
+    assert streams.files_per_batch(spark, streams.dump_files(workdir)) == 3
+    assert streams.quality(spark, workdir).select("batch").distinct().count() == 3
+    whole = topic_dump(spark, sf0001)
+    assert _rows(streams.standard(spark, workdir)) == _rows(standardize(decode_envelope(whole, keep_position=True)))

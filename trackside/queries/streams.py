@@ -3,6 +3,9 @@
 The dump files (``train_messages*.parquet``) are read as a file stream; the
 job processes everything available, with its checkpoint under a fresh folder,
 and returns the table it maintains.
+
+Every micro-batch merges into tables that hold all earlier ones, and any file can touch any date. With batches of
+a fixed size the work would grow with the square of the backlog, so a backlog is divided into a fixed number of batches.
 """
 
 from __future__ import annotations
@@ -16,17 +19,23 @@ from trackside.plans.zones import Zones
 from trackside.session import new_work_dir
 from trackside.streaming import alerts, jobs, silence, snapshots
 
-# Files per micro-batch.
-MAX_FILES = 1
+# Micro-batches that a backlog of files is divided into; a batch grows with the backlog.
+BACKLOG_BATCHES = 4
 
 
 def dump_files(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/train_messages*.parquet"
 
 
+def files_per_batch(spark: SparkSession, path: str) -> int:
+    """How many of the files at ``path`` make one micro-batch."""
+    return max(1, -(-len(spark.read.parquet(path).inputFiles()) // BACKLOG_BATCHES))
+
+
 def _setup(spark: SparkSession, data_dir: str, label: str):
     root = new_work_dir(spark, label)
-    stream = jobs.topic_stream(spark, dump_files(data_dir), max_files=MAX_FILES)
+    path = dump_files(data_dir)
+    stream = jobs.topic_stream(spark, path, max_files=files_per_batch(spark, path))
     return Zones(spark, root, partition_standard_by=[PARTITION_COLUMN]), stream, f"{root}/_checkpoint"
 
 
@@ -84,6 +93,7 @@ def snapshots_to_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard table kept by a stream of saved API responses, which also fills the topic, landing and quality tables."""
     root = new_work_dir(spark, "stream-snapshots")
     target = snapshots.Ingestion(spark, root)
-    stream = snapshots.snapshot_stream(spark, f"{data_dir.rstrip('/')}/api_snapshots*.parquet", MAX_FILES)
+    path = f"{data_dir.rstrip('/')}/api_snapshots*.parquet"
+    stream = snapshots.snapshot_stream(spark, path, files_per_batch(spark, path))
     snapshots.stream_snapshots(target, stream, f"{root}/_checkpoint")
     return target.zones.read_standard()
