@@ -8,6 +8,7 @@ import pytest
 
 from trackside.feeds import TRAINS
 from trackside.operators.quality import column_profile, quality_report
+from trackside.plans.zones import standardize_messages
 from trackside.queries import analytics, common, ingest, quality
 
 
@@ -27,6 +28,16 @@ def test_latest_per_key_limits_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
 
 
+def _merged(spark, data_dir):
+    return standardize_messages(common.messages(spark, data_dir))
+
+
+@pytest.mark.parametrize("job", [_merged])
+def test_messages_are_dealt_out_before_their_events_are_sorted(spark, sf0001, job):
+    steps = re.findall(r"^\(\d+\) (\w+)", _plan(job(spark, sf0001)), flags=re.M)
+    assert steps.index("Exchange") < steps.index("Generate") < steps.index("Sort")
+
+
 def test_documents_are_parsed_once(spark, sf0001):
     assert _plan(common.standard(spark, sf0001)).count("from_json(") == 1
     assert _report_plan(spark, sf0001).count("from_json(") == 1

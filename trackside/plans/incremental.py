@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from trackside.feeds import FeedSpec, TRAINS
 from trackside.operators.flatten import stop_events
 from trackside.operators.quality import quality_report
-from trackside.operators.standardize import standardize_events
 from trackside.plans.store import Table
-from trackside.plans.zones import Zones, append_landing, append_quality, create_or_merge
+from trackside.plans.zones import Zones, append_landing, append_quality, create_or_merge, standardize_messages
 from trackside.sources.topic import decode_envelope, offset_range_filter
 
 
@@ -81,13 +80,12 @@ def incremental_run(zones: Zones, topic: DataFrame, width: int | None = None, sp
         run_id = f"batch-{batch:06d}"
         part = topic.where(offset_range_filter(ranges, only_listed=True))
         append_landing(zones, decode_envelope(part, keep_position=True), run_id)
-        events = stop_events(zones.read_landed_run(run_id), spec, positions=True)
-        append_quality(zones, quality_report(events, _dt.datetime.now(_dt.timezone.utc), spec), run_id)
-        create_or_merge(zones, standardize_events(events, spec, keep_helpers=True), newer_wins=True)
+        landed = zones.read_landed_run(run_id)
+        append_quality(zones, quality_report(stop_events(landed, spec), _dt.datetime.now(_dt.timezone.utc), spec), run_id)
+        create_or_merge(zones, standardize_messages(landed, spec), newer_wins=True)
         log.commit(batch, ranges)
         ends |= {p: end for p, (_, end) in ranges.items()}
         batch, done = batch + 1, done + 1
     if not zones.standard.exists():
-        nothing = stop_events(decode_envelope(topic.where("false"), keep_position=True), spec, positions=True)
-        create_or_merge(zones, standardize_events(nothing, spec, keep_helpers=True))
+        create_or_merge(zones, standardize_messages(decode_envelope(topic.where("false"), keep_position=True), spec))
     return zones.read_standard()

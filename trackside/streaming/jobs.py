@@ -17,9 +17,9 @@ from trackside.operators.flatten import public, stop_events
 from trackside.operators.messages import offset_ranges, parse_fields, unseen_messages
 from trackside.operators.quality import quality_report
 from trackside.operators.sessions import GAP_SECONDS, as_intervals, merge_sessions
-from trackside.operators.standardize import KEY, standardize_events
+from trackside.operators.standardize import KEY
 from trackside.plans.store import Table
-from trackside.plans.zones import Zones, append_landing, append_quality, create_or_merge
+from trackside.plans.zones import Zones, append_landing, append_quality, create_or_merge, standardize_messages
 from trackside.session import stored
 from trackside.sources.topic import decode_envelope
 
@@ -70,8 +70,7 @@ def stream_landing(zones: Zones, stream: DataFrame, checkpoint: str, once: bool
 def merge_batch(zones: Zones, batch: DataFrame) -> None:
     """Standardize one micro-batch and merge it newer-wins into the standard table."""
     messages = decode_envelope(batch, keep_position=True)
-    rows = standardize_events(stop_events(messages, TRAINS, positions=True), TRAINS, keep_helpers=True)
-    create_or_merge(zones, rows, newer_wins=True)
+    create_or_merge(zones, standardize_messages(messages), newer_wins=True)
 
 
 def stream_standardize(zones: Zones, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -127,8 +126,7 @@ def update_windows(zones: Zones, windows: Table, batch: DataFrame, name: str) ->
         return
     pending = Table(zones.spark, f"{windows.root}/_touched")
     messages = decode_envelope(batch, keep_position=True)
-    rows = standardize_events(stop_events(messages, TRAINS, positions=True), TRAINS, keep_helpers=True)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = standardize_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not pending.applied(name):
             touched = _window_keys(rows)
