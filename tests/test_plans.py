@@ -32,7 +32,7 @@ def _merged(spark, data_dir):
     return standardize_messages(common.messages(spark, data_dir))
 
 
-@pytest.mark.parametrize("job", [_merged])
+@pytest.mark.parametrize("job", [_merged, common.standard])
 def test_messages_are_dealt_out_before_their_events_are_sorted(spark, sf0001, job):
     steps = re.findall(r"^\(\d+\) (\w+)", _plan(job(spark, sf0001)), flags=re.M)
     assert steps.index("Exchange") < steps.index("Generate") < steps.index("Sort")
