@@ -8,8 +8,10 @@ import pytest
 
 from trackside.feeds import TRAINS
 from trackside.operators.quality import column_profile, quality_report
+from trackside.operators.repair import repaired_standard
 from trackside.plans.zones import standardize_messages
 from trackside.queries import analytics, common, ingest, quality, standard
+from trackside.sources import tables
 
 
 def _plan(df):
@@ -32,7 +34,11 @@ def _merged(spark, data_dir):
     return standardize_messages(common.messages(spark, data_dir))
 
 
-@pytest.mark.parametrize("job", [_merged, common.standard, standard.latest_events])
+def _repaired(spark, data_dir):
+    return repaired_standard(common.messages(spark, data_dir), tables.load(spark, data_dir, "stations"))
+
+
+@pytest.mark.parametrize("job", [_merged, common.standard, standard.latest_events, _repaired])
 def test_messages_are_dealt_out_before_their_events_are_sorted(spark, sf0001, job):
     steps = re.findall(r"^\(\d+\) (\w+)", _plan(job(spark, sf0001)), flags=re.M)
     assert steps.index("Exchange") < steps.index("Generate") < steps.index("Sort")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from trackside.feeds import DATE_FORMAT, TRAINS
 from trackside.functions.formats import utc_date
 from trackside.functions.keys import key_dates, surrogate_key
-from trackside.operators.flatten import KEY_DATES, OFFSET, PARTITION, POSITION, stop_events
+from trackside.operators.flatten import KEY_DATES, OFFSET, PARTITION, POSITION, spread, stop_events
 from trackside.operators.joins import bounded_broadcast
 from trackside.operators.standardize import KEY, latest_per_key
 
@@ -80,7 +80,7 @@ def repaired_events(messages: DataFrame, stations: DataFrame) -> DataFrame:
     text = F.col(TRAINS.text_column)
     other_name = F.when(text.contains('"TrainNumber"'), F.get_json_object(text, "$.TrainNumber"))
     spec = replace(TRAINS, document=_numbers_as_text(TRAINS.document))
-    events = stop_events(messages.withColumn("_other_name", other_name), spec, positions=True, parsed_flag="_parsed", extra=["_other_name"])
+    events = stop_events(spread(messages, spec).withColumn("_other_name", other_name), spec, positions=True, parsed_flag="_parsed", extra=["_other_name"])
     events = events.withColumn("trainNumber", F.coalesce("trainNumber", F.when(F.col("_parsed"), F.col("_other_name"))))
 
     declared = {**{TRAINS.renames.get(f.name, f.name): f.dataType for f in TRAINS.document.fields if f.name != TRAINS.array_field},
