@@ -9,9 +9,13 @@ import pytest
 from trackside.feeds import TRAINS
 from trackside.operators.quality import column_profile, quality_report
 from trackside.operators.repair import repaired_standard
+from trackside.operators.standardize import standardize_events
+from trackside.plans.backfill import document_events
 from trackside.plans.zones import standardize_messages
 from trackside.queries import analytics, common, ingest, quality, standard
+from trackside.session import stored
 from trackside.sources import tables
+from trackside.sources.snapshots import split_snapshots
 
 
 def _plan(df):
@@ -38,7 +42,12 @@ def _repaired(spark, data_dir):
     return repaired_standard(common.messages(spark, data_dir), tables.load(spark, data_dir, "stations"))
 
 
-@pytest.mark.parametrize("job", [_merged, common.standard, standard.latest_events, _repaired])
+def _documents(spark, data_dir):
+    documents = split_snapshots(tables.load(spark, data_dir, "api_snapshots"))
+    return standardize_events(document_events(stored(documents, "documents")), keep_helpers=True)
+
+
+@pytest.mark.parametrize("job", [_merged, common.standard, standard.latest_events, _repaired, _documents])
 def test_messages_are_dealt_out_before_their_events_are_sorted(spark, sf0001, job):
     steps = re.findall(r"^\(\d+\) (\w+)", _plan(job(spark, sf0001)), flags=re.M)
     assert steps.index("Exchange") < steps.index("Generate") < steps.index("Sort")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.feeds import TRAINS
-from trackside.operators.flatten import OFFSET, stop_events
+from trackside.operators.flatten import OFFSET, spread, stop_events
 from trackside.operators.standardize import standardize_events
 from trackside.plans.zones import Zones, create_or_merge
 from trackside.sources.snapshots import split_snapshots
@@ -17,7 +17,7 @@ def document_events(documents: DataFrame) -> DataFrame:
     messages = documents.select(
         F.col("document").alias(TRAINS.text_column), F.col("requested_at").alias(TRAINS.time_column),
         F.lit(None).cast("int").alias("partition"), F.struct("snapshot_id", "position").alias("offset"))
-    return stop_events(messages, TRAINS, positions=True)
+    return stop_events(spread(messages), TRAINS, positions=True)
 
 
 def merge_documents(zones: Zones, events: DataFrame) -> None:
