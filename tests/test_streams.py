@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import BASE, rows_of, topic_df
@@ -14,7 +16,7 @@ from trackside.operators.standardize import standardize
 from trackside.plans.store import Table
 from trackside.plans.zones import Zones
 from trackside.queries import streams
-from trackside.sources.tables import topic_dump
+from trackside.sources.tables import load, topic_dump
 from trackside.sources.topic import decode_envelope
 from trackside.streaming import alerts, jobs
 
@@ -102,3 +104,13 @@ def test_batches_of_a_backlog_do_not_multiply_with_its_files(spark, sf0001, work
     assert streams.quality(spark, workdir).select("batch").distinct().count() == 3
     whole = topic_dump(spark, sf0001)
     assert _rows(streams.standard(spark, workdir)) == _rows(standardize(decode_envelope(whole, keep_position=True)))
+
+
+@pytest.mark.parametrize("job, source", [
+    (streams.standard, "train_messages"),
+])
+def test_nine_files_take_three_batches(spark, sf001, workdir, monkeypatch, job, source):
+    load(spark, sf001, source).repartition(9).write.parquet(f"{workdir}/{source}.parquet")
+    monkeypatch.setattr(streams, "new_work_dir", lambda *_: f"{workdir}/out")
+    job(spark, workdir)
+    assert sorted(f for f in os.listdir(f"{workdir}/out/_checkpoint/commits") if f.isdigit()) == ["0", "1", "2"]
