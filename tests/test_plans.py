@@ -11,8 +11,9 @@ from trackside.operators.quality import column_profile, quality_report
 from trackside.operators.repair import repaired_standard
 from trackside.operators.standardize import standardize_events
 from trackside.plans.backfill import document_events
+from trackside.plans.store import Table
 from trackside.plans.zones import standardize_messages
-from trackside.queries import analytics, common, ingest, quality, standard
+from trackside.queries import analytics, common, ingest, quality, standard, zones
 from trackside.session import stored
 from trackside.sources import tables
 from trackside.sources.snapshots import split_snapshots
@@ -53,6 +54,16 @@ def test_messages_are_dealt_out_before_their_events_are_sorted(spark, sf0001, jo
     assert steps.index("Exchange") < steps.index("Generate") < steps.index("Sort")
 
 
+@pytest.mark.parametrize("job", [
+    zones.first_load,
+])
+def test_standard_rows_are_built_from_dealt_out_messages(spark, sf0001, monkeypatch, job):
+    plans, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda table, df, *args: (plans.append(_plan(df)), write(table, df, *args)))
+    plans.append(_plan(job(spark, sf0001)))
+    assert "hashpartitioning(_owner" in re.split(r"^\(\d+\) Generate", plans[0], flags=re.M)[0]
+
+
 def test_documents_are_parsed_once(spark, sf0001):
     assert _plan(common.standard(spark, sf0001)).count("from_json(") == 1
     assert _report_plan(spark, sf0001).count("from_json(") == 1
