@@ -112,6 +112,7 @@ def test_batches_of_a_backlog_do_not_multiply_with_its_files(spark, sf0001, work
     (streams.sessions, "train_messages"),
     (streams.delay_alerts, "train_messages"),
     (streams.snapshots_to_zones, "api_snapshots"),
+    (streams.quality, "train_messages"),
 ])
 def test_nine_files_take_three_batches(spark, sf001, workdir, monkeypatch, job, source):
     load(spark, sf001, source).repartition(9).write.parquet(f"{workdir}/{source}.parquet")
