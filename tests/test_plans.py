@@ -55,6 +55,7 @@ def test_messages_are_dealt_out_before_their_events_are_sorted(spark, sf0001, jo
 
 
 @pytest.mark.parametrize("job", [
+    zones.partitioned_merge,
     ingest.quarantine,
     zones.first_load,
     zones.merged_batches,
