@@ -62,6 +62,7 @@ def test_messages_are_dealt_out_before_their_events_are_sorted(spark, sf0001, jo
     zones.stale_merge,
     zones.newer_wins_merge,
     zones.landing_rebuild,
+    zones.replayed_run,
     zones.full_run,
 ])
 def test_standard_rows_are_built_from_dealt_out_messages(spark, sf0001, monkeypatch, job):
